@@ -179,3 +179,15 @@ DEDUP_WEIGHTED_RECORDS_SQL = r"""
 SELECT record_id, arrival_seq, key, weight, event_ts, arrival_ts FROM weighted_records
 QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY arrival_seq) = 1
 """
+
+# 10-second tumbling processing-time windows per key with records and report lines.
+IDLE_WINDOW_SQL = _KEPT + rf"""
+, w AS (
+  SELECT key, time_bucket(INTERVAL 10 SECOND, arrival_ts, {_EPOCH}) AS window_start,
+         time_bucket(INTERVAL 10 SECOND, arrival_ts, {_EPOCH}) + INTERVAL 10 SECOND AS window_end,
+         coalesce(sum(weight), 0)::BIGINT AS window_sum, count(*)::BIGINT AS records
+  FROM kept GROUP BY ALL)
+SELECT key, window_start, window_end, window_sum, records,
+       {_time_report("window_start", "window_end")} AS report
+FROM w
+"""
