@@ -192,12 +192,20 @@ def late_flags(first: DataFrame, buckets=None, late_after_us: int = LATE_AFTER_U
                          (behind > F.lit(late_after_us)).alias("late"))
 
 
-def late_arrival_flags(spark: SparkSession, tables: str,
+def late_arrival_flags(spark: SparkSession, tables: str, output: str | None = None,
                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Flags for records whose event time is over 60 s behind the latest seen."""
+    """Flags for records whose event time is over 60 s behind the latest seen.
+
+    The flags are written once to ``<output>/flags``; the late records are
+    then written from that table to the side output ``<output>/late``.
+    """
+    out = output or run_folder(spark, "late_arrival_flags")
     raw = _raw(spark, tables)
     buckets = plan_buckets(raw, F.col("arrival_seq"), rows_per_bucket)
-    return late_flags(first_deliveries(raw), buckets)
+    late_flags(first_deliveries(raw), buckets).write.mode("overwrite").parquet(f"{out}/flags")
+    flags = spark.read.parquet(f"{out}/flags")
+    flags.where("late").write.mode("overwrite").parquet(f"{out}/late")
+    return flags
 
 
 COUNT_SESSION_GAP = 10

@@ -242,10 +242,83 @@ def word_count_upserts(spark: SparkSession, lines: DataFrame, table: str, checkp
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def console_pairs(df: DataFrame, first: str, second: str, num_rows: int = 20) -> StreamingQuery:
+def console_lines(df: DataFrame, line: str, checkpoint: str | None = None, num_rows: int = 1000,
+                  trigger: str = "processingTime", interval: str = "1 second") -> StreamingQuery:
+    """Print the text column ``line`` of a stream to the console, untruncated."""
+    w = (df.select(line).writeStream.format("console").option("truncate", "false")
+         .option("numRows", str(num_rows)).outputMode("append"))
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime=interval)
+    return w.start()
+
+
+def console_pairs(df: DataFrame, first: str, second: str, checkpoint: str | None = None,
+                  trigger: str = "processingTime") -> StreamingQuery:
     """Print ``(first,second)`` lines of a stream to the console."""
-    return (df.select(pair_text(first, second).alias("line")).writeStream.format("console")
-            .option("truncate", "false").option("numRows", str(num_rows)).outputMode("append").start())
+    return console_lines(df.select(pair_text(first, second).alias("line")), "line", checkpoint, trigger=trigger)
+
+
+def sliding_token_counts(lines: DataFrame, sep: str, token: str = "word", ts: str = "arrived_at",
+                         size_s: float = 5, slide_s: float = 1) -> DataFrame:
+    """Token counts of a stream of stamped lines per sliding processing-time window.
+
+    Each window is emitted once, when the clock passes its end, also while
+    no lines arrive; the count per token is the state. Emits
+    ``window_start``, ``window_end``, ``token``, ``cnt`` and the console line
+    ``(token,cnt)``.
+    """
+    toks = (lines.select(F.unix_micros(F.col(ts).cast("timestamp")).alias("_kf_ts"),
+                         F.explode(split_tokens("value", sep)).alias(token))
+            .withColumn("_kf_one", F.lit(1)))
+    wins = stateful.clocked_windows(toks, token, "_kf_ts", "_kf_one", size_s, slide_s, out="cnt")
+    wins = stateful.from_micros(wins, {"start_us": "window_start", "end_us": "window_end"})
+    return wins.select("window_start", "window_end", token, "cnt", pair_text(token, "cnt").alias("line"))
+
+
+def clocked_window_fan_out(kept: DataFrame, sums_path: str, reports_path: str, checkpoint: str,
+                           size_s: float, slide_s: float | None = None, ts: str = "arrival_ts",
+                           interval: str = "1 second") -> StreamingQuery:
+    """Processing-time windows computed once and delivered as sums and as report lines."""
+    rows = stateful.with_micros(kept.select("key", ts, "weight"), ts, "_kf_ts").drop(ts)
+    wins = stateful.clocked_windows(rows, "key", "_kf_ts", "weight", size_s, slide_s)
+    wins = stateful.from_micros(wins, {"start_us": "window_start", "end_us": "window_end"})
+    wins = wins.withColumn("report", time_report("key", "window_sum", "window_start", "window_end"))
+    writer = fan_out({"sums": parquet_output(sums_path, ["key", "window_start", "window_end", "window_sum"]),
+                      "reports": parquet_output(reports_path, ["key", "window_start", "report"])})
+    return (wins.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval).start())
+
+
+def topic_to_lists(spark: SparkSession, records: DataFrame, client_factory, query_name: str, checkpoint: str,
+                   quarantine: str, list_key: str = "l_words", trigger: str = "availableNow") -> StreamingQuery:
+    """Push every decodable value of a log stream onto the head of ``list_key``.
+
+    Each micro-batch sets aside null and undecodable values (with their
+    partition, offset and raw bytes) under ``<quarantine>/batch=<id>``, then
+    pushes the rest in (timestamp, partition, offset) order through
+    :func:`keyflow.sinks.lists.push_lists`, whose per-chunk markers make a
+    replayed batch a no-op.
+    """
+    from keyflow.functions.text import decode_utf8
+    from keyflow.sinks.lists import push_lists
+    push = push_lists(client_factory, query_name, ["timestamp", "partition", "offset"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["topic", "partition", "offset"]).withColumn("value_text", decode_utf8("value"))
+        batch.persist()
+        try:
+            (batch.where(F.col("value_text").isNull()).select("partition", "offset", "value")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+            push(batch.where(F.col("value_text").isNotNull())
+                 .select(F.lit(list_key).alias("list_key"), F.col("value_text").alias("value"),
+                         "timestamp", "partition", "offset"), batch_id)
+        finally:
+            batch.unpersist()
+
+    w = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime="1 second")
+    return w.start()
 
 
 def running_word_count_stream(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:

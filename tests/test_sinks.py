@@ -116,3 +116,11 @@ def test_offsets_resume_and_lag(spark):
     assert lag == {("g", 0): (3, 7, 3), ("g", 1): (9, 11, 2), ("g", 2): (None, 1, 1),
                    ("h", 0): (None, 7, 5), ("h", 1): (2, 11, 3), ("h", 2): (None, 1, 1)}
     assert starting_offsets_json([("t", 0, 3), ("t", 1, 9)]) == '{"t": {"0": 3, "1": 9}}'
+
+
+def test_late_records_side_output(spark, data_dir, scratch):
+    import os
+    from keyflow.plans.records import late_arrival_flags
+    flags = late_arrival_flags(spark, os.path.join(data_dir, "sf0.001"), output=scratch)
+    late = spark.read.parquet(f"{scratch}/late")
+    assert late.count() == flags.where("late").count() > 0

@@ -213,3 +213,51 @@ def test_running_word_count_stream_matches_batch(spark, scratch):
     want = sorted(tuple(r) for r in running_word_counts(word_occurrences(df)).collect())
     assert got == want
     assert ("a", 4) in {(w, c) for _, _, _, w, c in got}
+
+
+def test_sliding_token_counts_stream_matches_batch(spark, scratch):
+    from keyflow.functions.tokens import WHITESPACE
+    from keyflow.plans.feeds import sliding_counts
+    from keyflow.functions.tokens import split_tokens
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    lines = [("a b", 0.2), ("b\tb", 1.7), ("", 2.0), ("a\r", 6.5), (" a", 30.0)]
+    df = spark.createDataFrame([(v, base + dt.timedelta(seconds=s)) for v, s in lines], "value string, arrived_at timestamp")
+    df.limit(2).coalesce(1).write.parquet(f"{scratch}/in/p0")
+    df.subtract(df.limit(2)).coalesce(1).write.parquet(f"{scratch}/in/p1")
+    stream = stream_table(spark, f"{scratch}/in", df.schema, max_files_per_trigger=1)
+    q = jobs.start_files(jobs.sliding_token_counts(stream, WHITESPACE), f"{scratch}/out", f"{scratch}/ck",
+                         trigger="processingTime", interval="200 milliseconds")
+    jobs.run_until_drained(q, timeout_s=120)
+    out = spark.read.parquet(f"{scratch}/out")
+    got = sorted((r["window_start"], r["word"], r["cnt"]) for r in out.collect())
+    toks = df.select("arrived_at", F.explode(split_tokens("value", WHITESPACE)).alias("word"))
+    want = sorted((r["window_start"], r["word"], r["cnt"]) for r in sliding_counts(toks, "arrived_at", "word").collect())
+    assert got == want
+    assert "(b,2)" in {r["line"] for r in out.collect()}
+
+
+def test_console_pairs_print(spark, scratch):
+    df = spark.createDataFrame([("a", 1)], "key string, weight int")
+    df.write.parquet(f"{scratch}/in/p0")
+    q = jobs.console_pairs(stream_table(spark, f"{scratch}/in", df.schema), "key", "weight",
+                           checkpoint=f"{scratch}/ck", trigger="availableNow")
+    jobs.finish(q)
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 1
+
+
+def test_topic_to_lists_quarantines_and_pushes(spark, scratch):
+    import json
+    from tests.test_sinks import FileListClient
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    vals = [b"x", b"y z", None, b"\xc3\x28", b"x", b"w"]
+    rows = [(None, v, "test", 0, i, base + dt.timedelta(seconds=i), 0) for i, v in enumerate(vals)]
+    rows.append(rows[1])
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    df = spark.createDataFrame(rows, schema)
+    df.coalesce(1).write.parquet(f"{scratch}/in/p0")
+    store = f"{scratch}/store.json"
+    q = jobs.topic_to_lists(spark, stream_table(spark, f"{scratch}/in", df.schema), lambda: FileListClient(store),
+                            "t2l", f"{scratch}/ck", f"{scratch}/quarantine")
+    jobs.finish(q)
+    assert json.load(open(store))["lists"] == {"l_words": ["w", "x", "y z", "x"]}
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
