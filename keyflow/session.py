@@ -9,7 +9,6 @@ local mode (tests, laptops).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,19 +61,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/keyflow-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or not ("://" in path)
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+    Used where a result feeds several branches of one plan (or several
+    actions) and would otherwise be recomputed, shuffles included, for each.
+    It cuts the lineage too, so a lost executor costs a re-read rather than a
+    recomputation.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.scan import Buckets, prefix_aggregate
+from keyflow.session import materialize
 
 CHUNK = 500
 
@@ -41,6 +42,7 @@ def list_contents(snapshot: DataFrame, pushes: DataFrame, list_key: str, order:
     down by the number of pushes; other lists are unchanged.
     """
     snap = snapshot.select("list_key", "position", "value").distinct()
+    pushes = materialize(pushes.select(*order, value), "list-pushes")
     n_new = pushes.count()
     new = prefix_aggregate(pushes.select(*order, F.col(value).alias("value")), [], order, F.lit(1),
                            how="count", out="position", inclusive=False, descending=True,
