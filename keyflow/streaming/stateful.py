@@ -49,12 +49,26 @@ def _sorter(order: list[str]):
     return sort
 
 
+# Keyed state is grouped by a stable hash of the key into this many groups.
+# Each group's state maps its keys to their counters. The Python path of
+# keyed state costs about a millisecond per group and micro-batch, so one
+# group per key would make that cost grow with the number of keys; the group
+# count bounds it instead. It must not change between restarts of a query.
+KEY_GROUPS = 1024
+
+
+def _grouped(stream: DataFrame, key: str, key_groups: int | None):
+    if key_groups is None:
+        return stream.groupBy(key)
+    return stream.withColumn("_kf_group", F.pmod(F.xxhash64(key), F.lit(key_groups)).cast("int")).groupBy("_kf_group")
+
+
 def running_totals(stream: DataFrame, key: str, order: str, value: str, out: str = "running_sum",
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, key_groups: int | None = KEY_GROUPS) -> DataFrame:
     """For every row, its key's total of ``value`` so far (nulls add nothing).
 
-    One output row per input row, in append mode; the total per key is the
-    state and never expires.
+    One output row per input row, in append mode; each key's total is kept
+    in state and never expires.
     """
     keep = keep or [c for c in stream.columns if c != value]
     fields = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
@@ -62,27 +76,33 @@ def running_totals(stream: DataFrame, key: str, order: str, value: str, out: str
 
     sort = _sorter([order])
 
-    def fn(k, pdfs, state):
+    def fn(group, pdfs, state):
         pdf = sort(pdfs)
         if pdf is None:
             return
-        total = state.get[0] if state.exists else 0
-        run = total + pdf[value].fillna(0).astype("int64").cumsum()
-        state.update((int(run.iloc[-1]),))
+        totals = json.loads(state.get[0]) if state.exists else {}
+        keys = pdf[key].to_numpy()
+        carry = pdf[key].map(totals).fillna(0).astype("int64").to_numpy()
+        within = pdf[value].fillna(0).astype("int64").groupby(keys, sort=False).cumsum().to_numpy()
+        run = carry + within
+        last = pd.Series(run).groupby(keys, sort=False).last()
+        totals.update({k: int(v) for k, v in last.items()})
+        state.update((json.dumps(totals),))
         res = pdf[keep].copy()
-        res[out] = run.to_numpy()
+        res[out] = run
         yield res
 
-    return stream.groupBy(key).applyInPandasWithState(
-        fn, schema, "total bigint", "append", GroupStateTimeout.NoTimeout)
+    return _grouped(stream, key, key_groups).applyInPandasWithState(
+        fn, schema, "totals string", "append", GroupStateTimeout.NoTimeout)
 
 
 def count_windows(stream: DataFrame, key: str, order: str, value: str, size: int,
-                  slide: int | None = None, out: str = "window_sum") -> DataFrame:
+                  slide: int | None = None, out: str = "window_sum",
+                  key_groups: int | None = KEY_GROUPS) -> DataFrame:
     """Count windows per key: at every n divisible by ``slide``, the sum of the
     key's last ``size`` values at most (rows numbered n = 1, 2, ...).
 
-    The state is the key's counter and its last ``size - 1`` values, so an
+    Each key's counter and last ``size - 1`` values are kept in state, so an
     open window survives a stop and restart.
     """
     slide = slide or size
@@ -90,27 +110,34 @@ def count_windows(stream: DataFrame, key: str, order: str, value: str, size: int
 
     sort = _sorter([order])
 
-    def fn(k, pdfs, state):
+    def fn(group, pdfs, state):
         pdf = sort(pdfs)
         if pdf is None:
             return
-        n0, recent = (state.get[0], json.loads(state.get[1])) if state.exists else (0, [])
-        raw = [None if pd.isna(v) else int(v) for v in pdf[value]]
-        vals = np.array([0 if v is None else v for v in recent + raw], dtype=np.int64)
-        csum = np.concatenate([[0], np.cumsum(vals)])
-        m = len(raw)
-        pos = len(recent) + np.arange(m)
-        n = n0 + 1 + np.arange(m)
-        lo = np.maximum(0, pos - size + 1)
-        sums = csum[pos + 1] - csum[lo]
-        fire = n % slide == 0
-        tail = (recent + raw)[-(size - 1):] if size > 1 else []
-        state.update((int(n0 + m), json.dumps(tail)))
-        if fire.any():
-            yield pd.DataFrame({key: k[0], "n": n[fire], out: sums[fire]})
-
-    return stream.groupBy(key).applyInPandasWithState(
-        fn, schema, "n bigint, recent string", "append", GroupStateTimeout.NoTimeout)
+        st = json.loads(state.get[0]) if state.exists else {}
+        col = pdf[value]
+        keys_out, n_out, sums_out = [], [], []
+        for k, idx in pdf.groupby(key, sort=False).indices.items():
+            n0, recent = st.get(k, (0, []))
+            raw = [None if pd.isna(v) else int(v) for v in col.iloc[idx]]
+            vals = np.array([0 if v is None else v for v in recent + raw], dtype=np.int64)
+            csum = np.concatenate([[0], np.cumsum(vals)])
+            m = len(raw)
+            pos = len(recent) + np.arange(m)
+            n = n0 + 1 + np.arange(m)
+            sums = csum[pos + 1] - csum[np.maximum(0, pos - size + 1)]
+            fire = n % slide == 0
+            st[k] = (int(n0 + m), (recent + raw)[-(size - 1):] if size > 1 else [])
+            if fire.any():
+                keys_out.extend([k] * int(fire.sum()))
+                n_out.append(n[fire])
+                sums_out.append(sums[fire])
+        state.update((json.dumps(st),))
+        if keys_out:
+            yield pd.DataFrame({key: keys_out, "n": np.concatenate(n_out), out: np.concatenate(sums_out)})
+
+    return _grouped(stream, key, key_groups).applyInPandasWithState(
+        fn, schema, "st string", "append", GroupStateTimeout.NoTimeout)
 
 
 def clocked_windows(stream: DataFrame, key: str, ts_us: str, value: str, size_s: float,
@@ -222,25 +249,30 @@ def clocked_sessions(stream: DataFrame, key: str, ts_us: str, value: str, gap_s:
 
 
 def running_counts(stream: DataFrame, key: str, order: list[str], keep: list[str],
-                   out: str = "running_cnt") -> DataFrame:
+                   out: str = "running_cnt", key_groups: int | None = KEY_GROUPS) -> DataFrame:
     """For every row, the number of rows of its key so far along ``order``."""
     fields = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
     schema = ", ".join([f"`{c}` {fields[c]}" for c in keep] + [f"`{out}` bigint"])
 
     sort = _sorter(order)
 
-    def fn(k, pdfs, state):
+    def fn(group, pdfs, state):
         pdf = sort(pdfs)
         if pdf is None:
             return
-        seen = state.get[0] if state.exists else 0
+        seen = json.loads(state.get[0]) if state.exists else {}
+        keys = pdf[key].to_numpy()
+        run = (pdf[key].map(seen).fillna(0).astype("int64").to_numpy()
+               + pdf.groupby(key, sort=False).cumcount().to_numpy() + 1)
+        last = pd.Series(run).groupby(keys, sort=False).last()
+        seen.update({k: int(v) for k, v in last.items()})
+        state.update((json.dumps(seen),))
         res = pdf[keep].copy()
-        res[out] = seen + np.arange(1, len(pdf) + 1)
-        state.update((int(seen + len(pdf)),))
+        res[out] = run
         yield res
 
-    return stream.groupBy(key).applyInPandasWithState(
-        fn, schema, "seen bigint", "append", GroupStateTimeout.NoTimeout)
+    return _grouped(stream, key, key_groups).applyInPandasWithState(
+        fn, schema, "seen string", "append", GroupStateTimeout.NoTimeout)
 
 
 def with_micros(df: DataFrame, ts: str, out: str) -> DataFrame:
