@@ -140,112 +140,162 @@ def count_windows(stream: DataFrame, key: str, order: str, value: str, size: int
         fn, schema, "st string", "append", GroupStateTimeout.NoTimeout)
 
 
+def _clock_functions():
+    """``(clock, advance)`` for per-key processing clocks kept in group state.
+
+    A key's clock is its latest ingest stamp plus the wall time since it was
+    seen. Built per operator so that the state functions shipped to Python
+    workers carry them by value.
+    """
+    def clock(entry: dict, now: int) -> int:
+        return entry["base"] + max(0, now - entry["wall"])
+
+    def advance(entry: dict, stamp: int, now: int) -> int:
+        moved = stamp if entry["base"] is None else max(clock(entry, now), stamp)
+        entry["base"], entry["wall"] = moved, now
+        return moved
+
+    return clock, advance
+
+
 def clocked_windows(stream: DataFrame, key: str, ts_us: str, value: str, size_s: float,
-                    slide_s: float | None = None, out: str = "window_sum") -> DataFrame:
+                    slide_s: float | None = None, out: str = "window_sum",
+                    key_groups: int | None = KEY_GROUPS) -> DataFrame:
     """Tumbling or sliding processing-time windows that emit once the clock passes
     their end, even when no more rows arrive.
 
     ``ts_us`` is the ingest stamp in epoch microseconds. A key's clock is its
-    latest stamp; while the key is idle, the clock advances with wall time: a
-    processing-time timeout is set to the time left until the earliest open
-    window ends, and when it fires that window closes. Emits ``key``,
-    ``start_us``, ``end_us``, the sum and ``records``.
+    latest stamp plus the wall time elapsed since that stamp was seen, so an
+    idle key's windows still close. A processing-time timeout is set to the
+    time left until the earliest open window of the group ends, so a
+    micro-batch runs then even if no data comes. Emits ``key``, ``start_us``,
+    ``end_us``, the sum and ``records``.
     """
     size = int(size_s * 1_000_000)
     slide = int((slide_s or size_s) * 1_000_000)
     schema = f"`{key}` string, start_us bigint, end_us bigint, `{out}` bigint, records bigint"
 
     sort = _sorter([ts_us])
+    _clock, _advance = _clock_functions()
 
     def starts_of(t: int) -> list[int]:
         last_start = t - (t % slide)
         return [s for s in range(last_start, t - size, -slide) if s <= t < s + size]
 
-    def fn(k, pdfs, state):
-        st = json.loads(state.get[0]) if state.exists else {"open": {}, "clock": None}
-        opened = {int(s): v for s, v in st["open"].items()}
-        clock = st["clock"]
+    def fn(group, pdfs, state):
+        now = int(state.getCurrentProcessingTimeMs()) * 1000
+        keys = json.loads(state.get[0]) if state.exists else {}
         emitted = []
 
-        def close_until(now: int) -> None:
-            for s in sorted(opened):
-                if s + size <= now:
-                    total, cnt = opened.pop(s)
-                    emitted.append((k[0], s, s + size, total, cnt))
-
-        if state.hasTimedOut:
-            if opened:
-                clock = max(clock, min(s + size for s in opened))
-                close_until(clock)
-        else:
-            pdf = sort(pdfs)
-            if pdf is not None:
-                for t, v in zip(pdf[ts_us].astype("int64"), pdf[value]):
-                    t = int(t)
-                    clock = t if clock is None else max(clock, t)
-                    close_until(clock)
+        def close(k: str, entry: dict, clock: int) -> None:
+            for start in sorted(int(x) for x in entry["open"]):
+                if start + size <= clock:
+                    total, cnt = entry["open"].pop(str(start))
+                    emitted.append((k, start, start + size, total, cnt))
+
+        pdf = None if state.hasTimedOut else sort(pdfs)
+        if pdf is not None:
+            col_t, col_v = pdf[ts_us].to_numpy(), pdf[value]
+            for k, idx in pdf.groupby(key, sort=False).indices.items():
+                entry = keys.setdefault(k, {"open": {}, "base": None, "wall": now})
+                for i in idx:
+                    t = int(col_t[i])
+                    clock = _advance(entry, t, now)
+                    close(k, entry, clock)
+                    v = col_v.iloc[i]
                     w = 0 if pd.isna(v) else int(v)
-                    for s in starts_of(t):
-                        if s + size > clock:
-                            cur = opened.setdefault(s, [0, 0])
+                    for start in starts_of(t):
+                        if start + size > clock:
+                            cur = entry["open"].setdefault(str(start), [0, 0])
                             cur[0] += w
                             cur[1] += 1
-        if opened:
-            state.update((json.dumps({"open": {str(s): v for s, v in opened.items()}, "clock": clock}),))
-            wait_ms = max(1, (min(s + size for s in opened) - clock + 999) // 1000)
-            state.setTimeoutDuration(int(wait_ms))
+        waits = []
+        for k in list(keys):
+            entry = keys[k]
+            clock = _clock(entry, now)
+            close(k, entry, clock)
+            if entry["open"]:
+                waits.append(min(int(x) for x in entry["open"]) + size - clock)
+            else:
+                del keys[k]
+        if keys:
+            state.update((json.dumps(keys),))
+            state.setTimeoutDuration(int(max(1, (min(waits) + 999) // 1000)))
         elif state.exists:
             state.remove()
         if emitted:
             yield pd.DataFrame(emitted, columns=[key, "start_us", "end_us", out, "records"])
 
-    return stream.groupBy(key).applyInPandasWithState(
+    return _grouped(stream, key, key_groups).applyInPandasWithState(
         fn, schema, "st string", "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
 def clocked_sessions(stream: DataFrame, key: str, ts_us: str, value: str, gap_s: float,
-                     out: str = "weight_sum") -> DataFrame:
+                     out: str = "weight_sum", key_groups: int | None = KEY_GROUPS) -> DataFrame:
     """Per-key processing-time sessions that close after ``gap_s`` without a row.
 
     A row more than the gap after the key's previous row closes the open
-    session and starts a new one; a processing-time timeout of the gap closes
-    the open session of an idle key. Emits ``key``, ``start_us``, ``end_us``
-    (last stamp plus the gap), the sum and ``records``.
+    session and starts a new one; a row exactly one gap after joins. A
+    session also closes once the key's clock (as in :func:`clocked_windows`)
+    passes its last row by more than the gap, so idle keys close on time.
+    Emits ``key``, ``start_us``, ``end_us`` (last stamp plus the gap), the
+    sum and ``records``.
     """
     gap = int(gap_s * 1_000_000)
     schema = f"`{key}` string, start_us bigint, end_us bigint, `{out}` bigint, records bigint"
 
     sort = _sorter([ts_us])
+    _clock, _advance = _clock_functions()
 
-    def fn(k, pdfs, state):
-        cur = list(state.get) if state.exists else None
+    def fn(group, pdfs, state):
+        now = int(state.getCurrentProcessingTimeMs()) * 1000
+        keys = json.loads(state.get[0]) if state.exists else {}
         emitted = []
-        if state.hasTimedOut:
-            if cur:
-                emitted.append((k[0], cur[0], cur[1] + gap, cur[2], cur[3]))
+
+        def emit(k: str, sess: list) -> None:
+            emitted.append((k, sess[0], sess[1] + gap, sess[2], sess[3]))
+
+        pdf = None if state.hasTimedOut else sort(pdfs)
+        if pdf is not None:
+            col_t, col_v = pdf[ts_us].to_numpy(), pdf[value]
+            for k, idx in pdf.groupby(key, sort=False).indices.items():
+                entry = keys.setdefault(k, {"sess": None, "base": None, "wall": now})
+                for i in idx:
+                    t = int(col_t[i])
+                    _advance(entry, t, now)
+                    v = col_v.iloc[i]
+                    w = 0 if pd.isna(v) else int(v)
+                    sess = entry["sess"]
+                    if sess is not None and t - sess[1] > gap:
+                        emit(k, sess)
+                        sess = None
+                    if sess is None:
+                        sess = [t, t, 0, 0]
+                    sess[1] = max(sess[1], t)
+                    sess[2] += w
+                    sess[3] += 1
+                    entry["sess"] = sess
+        waits = []
+        for k in list(keys):
+            entry = keys[k]
+            sess = entry["sess"]
+            if sess is not None and _clock(entry, now) > sess[1] + gap:
+                emit(k, sess)
+                sess = entry["sess"] = None
+            if sess is None:
+                del keys[k]
+            else:
+                waits.append(sess[1] + gap - _clock(entry, now) + 1)
+        if keys:
+            state.update((json.dumps(keys),))
+            state.setTimeoutDuration(int(max(1, (min(waits) + 999) // 1000)))
+        elif state.exists:
             state.remove()
-        else:
-            pdf = sort(pdfs)
-            if pdf is not None:
-                for t, v in zip(pdf[ts_us].astype("int64"), pdf[value]):
-                    t, w = int(t), (0 if pd.isna(v) else int(v))
-                    if cur is not None and t - cur[1] > gap:
-                        emitted.append((k[0], cur[0], cur[1] + gap, cur[2], cur[3]))
-                        cur = None
-                    if cur is None:
-                        cur = [t, t, 0, 0]
-                    cur[1] = max(cur[1], t)
-                    cur[2] += w
-                    cur[3] += 1
-            if cur is not None:
-                state.update(tuple(cur))
-                state.setTimeoutDuration(max(1, gap // 1000))
         if emitted:
             yield pd.DataFrame(emitted, columns=[key, "start_us", "end_us", out, "records"])
 
-    return stream.groupBy(key).applyInPandasWithState(
-        fn, schema, "start_us bigint, last_us bigint, total bigint, cnt bigint", "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
+    return _grouped(stream, key, key_groups).applyInPandasWithState(
+        fn, schema, "st string", "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
 def running_counts(stream: DataFrame, key: str, order: list[str], keep: list[str],
