@@ -116,9 +116,13 @@ def resume_from_committed_offsets(spark: SparkSession, tables: str, output: str
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
-    """Committed offset, log end and unread records per group and partition."""
-    records = _records(spark, tables, None).select("topic", "partition", "offset").distinct()
-    return lag_per_partition(records, read_table(spark, tables, "committed_offsets"))
+    """Committed offset, log end and unread records per group and partition.
+
+    Copies of a record share its id, so one distinct over the id columns
+    counts each record once.
+    """
+    ids = read_table(spark, tables, TABLE).select("topic", "partition", "offset").distinct()
+    return lag_per_partition(ids, read_table(spark, tables, "committed_offsets"))
 
 
 def dedup_topic_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
