@@ -7,6 +7,11 @@ Jobs:
 * ``run JOB TABLES [OUTPUT]`` - run a job of :mod:`keyflow.plans` over the
   Parquet tables in TABLES and write its result as Parquet to OUTPUT, or
   print a sample when OUTPUT is omitted.
+* ``stream APP --checkpoint DIR (--socket HOST:PORT | --files DIR | --kafka
+  SERVERS --topic TOPIC)`` - run a streaming app of
+  :mod:`keyflow.streaming.apps` and print its lines to the console; the app
+  ``topic-to-list`` pushes a topic's values onto a Redis list instead
+  (``--redis HOST:PORT``).
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import functions as F
+
 from keyflow.session import build_session
 
 
@@ -40,9 +47,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("tables")
     run.add_argument("output", nargs="?")
+    st = sub.add_parser("stream", help="run a streaming app until stopped")
+    st.add_argument("app")
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--socket")
+    st.add_argument("--files")
+    st.add_argument("--kafka")
+    st.add_argument("--topic", default="test")
+    st.add_argument("--redis", default="localhost:6379")
     args = parser.parse_args(argv)
 
     spark = build_session("keyflow-" + args.cmd)
+    if args.cmd == "stream":
+        return _stream(spark, args)
     if args.cmd == "word-count":
         from keyflow.plans.words import write_word_counts
         from keyflow.sources.files import read_lines
@@ -60,5 +77,39 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream(spark, args) -> int:
+    from keyflow.sources.files import stream_lines, stream_socket
+    from keyflow.sources.topic import stream_topic
+    from keyflow.streaming import apps, jobs
+    if args.app == "topic-to-list":
+        from keyflow.sinks.lists import RedisListClient
+        host, port = args.redis.rsplit(":", 1)
+        records = stream_topic(spark, args.kafka, args.topic)
+        q = jobs.topic_to_lists(spark, records, lambda: RedisListClient(host, int(port)), "topic-to-list",
+                                f"{args.checkpoint}/push", f"{args.checkpoint}/quarantine", trigger="processingTime")
+        q.awaitTermination()
+        return 0
+    if args.app not in apps.APPS:
+        print(f"unknown app {args.app}; known: topic-to-list, {', '.join(sorted(apps.APPS))}", file=sys.stderr)
+        return 2
+    kind, build = apps.APPS[args.app]
+    if args.kafka:
+        records = stream_topic(spark, args.kafka, args.topic)
+        source = {"records": records, "weighted": apps.weighted_records(records),
+                  "lines": records.select(F.col("value").cast("string").alias("value"))}[kind]
+    else:
+        if args.socket:
+            host, port = args.socket.rsplit(":", 1)
+            lines = stream_socket(spark, host, int(port))
+        else:
+            lines = stream_lines(spark, args.files)
+        if kind == "records":
+            print(f"{args.app} reads a topic: give --kafka", file=sys.stderr)
+            return 2
+        source = apps.weighted_lines(lines) if kind == "weighted" else lines
+    jobs.console_lines(build(source), "line", checkpoint=args.checkpoint).awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

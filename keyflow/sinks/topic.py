@@ -14,6 +14,15 @@ def write_topic(df: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
+def start_topic_stream(df: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Publish a stream's ``key`` and ``value`` to a broker topic, exactly once per batch
+    as far as the connector allows (its writes are at least once; keys let consumers
+    deduplicate)."""
+    return (df.select("key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())
+
+
 def append_log(df: DataFrame, path: str, topic: str, partitions: int = LOG_PARTITIONS) -> None:
     """Append ``key``/``value`` records to the log folder ``path`` as topic ``topic``.
 

@@ -96,11 +96,12 @@ def running_totals(stream: DataFrame, key: str, order: str, value: str, out: str
         fn, schema, "totals string", "append", GroupStateTimeout.NoTimeout)
 
 
-def count_windows(stream: DataFrame, key: str, order: str, value: str, size: int,
+def count_windows(stream: DataFrame, key: str, order: str | list[str], value: str, size: int,
                   slide: int | None = None, out: str = "window_sum",
                   key_groups: int | None = KEY_GROUPS) -> DataFrame:
     """Count windows per key: at every n divisible by ``slide``, the sum of the
-    key's last ``size`` values at most (rows numbered n = 1, 2, ...).
+    key's last ``size`` values at most (rows numbered n = 1, 2, ... along
+    ``order``, one column or several).
 
     Each key's counter and last ``size - 1`` values are kept in state, so an
     open window survives a stop and restart.
@@ -108,7 +109,7 @@ def count_windows(stream: DataFrame, key: str, order: str, value: str, size: int
     slide = slide or size
     schema = f"`{key}` string, n bigint, `{out}` bigint"
 
-    sort = _sorter([order])
+    sort = _sorter([order] if isinstance(order, str) else list(order))
 
     def fn(group, pdfs, state):
         pdf = sort(pdfs)
