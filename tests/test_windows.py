@@ -160,3 +160,17 @@ def test_reports_ignore_session_zone(spark):
 def test_single_bucket_plan(ordered):
     assert plan_buckets(ordered, F.col("seq"), 100) == Buckets()
     assert len(plan_buckets(ordered, F.col("seq"), 2).splits) >= 3
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_split_scan_keeps_null_order_values(spark, descending):
+    rows = [("k", None, 5), ("k", 1, 1), ("k", 2, 2), ("k", 3, 3), ("k", None, 7), ("k", 4, 4)]
+    df = spark.createDataFrame(rows, "key string, seq long, w long")
+    for rpb in (1_000_000, 1):
+        buckets = plan_buckets(df, F.col("seq"), rpb)
+        out = prefix_aggregate(df, ["key"], ["seq"], "w", how="count", out="n", buckets=buckets,
+                               bucket_value=F.col("seq"), descending=descending)
+        got = sorted(r["n"] for r in out.collect())
+        assert got == [1, 2, 3, 4, 5, 6]
+        firsts = {r["seq"] for r in out.collect() if r["n"] <= 2}
+        assert firsts == ({None} if not descending else {4, 3})
