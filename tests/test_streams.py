@@ -260,3 +260,21 @@ def test_topic_to_lists_quarantines_and_pushes(spark, scratch):
     jobs.finish(q)
     assert json.load(open(store))["lists"] == {"l_words": ["w", "x", "y z", "x"]}
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
+
+
+def test_clocked_window_fan_out_matches_batch(spark, scratch):
+    from keyflow.operators.windows import time_window_sum
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    pts = [("a", 1, 0.5), ("a", 2, 3.0), ("b", 3, 4.0), ("a", 4, 9.9), ("a", 5, 22.0)]
+    df = spark.createDataFrame([(k, w, base + dt.timedelta(seconds=s)) for k, w, s in pts],
+                               "key string, weight int, arrival_ts timestamp")
+    df.coalesce(1).write.parquet(f"{scratch}/in/p0")
+    q = jobs.clocked_window_fan_out(stream_table(spark, f"{scratch}/in", df.schema), f"{scratch}/sums",
+                                    f"{scratch}/reports", f"{scratch}/ck", 10, 5, interval="200 milliseconds")
+    jobs.run_until_drained(q, timeout_s=120)
+    sums = sorted((r["key"], r["window_start"], r["window_sum"]) for r in jobs.read_batches(spark, f"{scratch}/sums").collect())
+    want = sorted((r["key"], r["window_start"], r["window_sum"])
+                  for r in time_window_sum(df, ["key"], "arrival_ts", "weight", "10 seconds", "5 seconds").collect())
+    assert sums == want
+    reports = [r["report"] for r in jobs.read_batches(spark, f"{scratch}/reports").collect()]
+    assert len(reports) == len(want) and all(x.startswith("key:") and "  window_end :" in x for x in reports)
