@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.scan import plan_buckets, prefix_aggregate
@@ -89,3 +90,21 @@ def test_hot_key_is_spread_over_tasks(spark):
     assert hot.select("task").distinct().count() > 1
     last = hot.orderBy(F.col("seq").desc()).first()
     assert last["run"] == sum(i % 10 for i in range(0, n, 3))
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 1000])
+def test_totals_are_preserved(spark, folder, rows_per_bucket):
+    """Last running total = grouped sum; tumbling windows and sessions keep the total weight."""
+    from keyflow.plans import records
+    grouped = {r["key"]: r["weight_sum"] for r in records.grouped_weight_sum(spark, folder).collect()}
+    running = records.running_weight_sum(spark, folder, rows_per_bucket=rows_per_bucket)
+    latest = Window.partitionBy("key").orderBy(F.col("arrival_seq").desc())
+    last = {r["key"]: r["running_sum"]
+            for r in running.withColumn("rn", F.row_number().over(latest)).where("rn = 1").collect()}
+    assert last == grouped
+    total = sum(grouped.values())
+    tumbling = records.tumbling_time_report(spark, folder).agg(F.sum("window_sum")).first()[0]
+    sessions = records.session_weight_sum(spark, folder, rows_per_bucket=rows_per_bucket).agg(F.sum("weight_sum")).first()[0]
+    assert tumbling == total and sessions == total
+    sliding = records.sliding_time_sum_report(spark, folder).agg(F.sum("window_sum")).first()[0]
+    assert sliding == 2 * total
