@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.line_dedup import remove_repeated_passages
 from keyflow.llm.ngram_join import similar_texts
 from keyflow.llm.packing import pack_pieces, token_pieces
 from keyflow.llm.secrets import BASE_KINDS, scan_secrets
@@ -57,3 +58,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = token_pieces(read_table(spark, folder, "documents"), read_tokenizer())
     listed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(listed).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that repeat earlier ones."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select("doc_id", "text", "removed_chars")
