@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.edit_match import find_items
+from keyflow.llm.language_id import identify_languages, in_share, train_languages
+from keyflow.llm.lattice_score import score_texts
 from keyflow.llm.line_dedup import remove_repeated_passages
 from keyflow.llm.ngram_join import similar_texts
 from keyflow.llm.packing import pack_pieces, token_pieces
 from keyflow.llm.secrets import BASE_KINDS, scan_secrets
 from keyflow.llm.sharding import shard_by_bytes
+from keyflow.llm.vector_join import similar_vectors
 from keyflow.sources.files import read_table
 
 
@@ -63,3 +67,29 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that repeat earlier ones."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).select("doc_id", "text", "removed_chars")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine similarity of 0.9 or more."""
+    return similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of them is held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = in_share("doc_id", 4, 2)
+    known = train_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), known).select(
+        "doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the edits between both."""
+    return find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents; a seventh of them is held out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (~in_share("doc_id", 7, 2)).alias("trains"))
+    return score_texts(docs, "trains", read_tokenizer()).select(
+        "doc_id", in_share("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

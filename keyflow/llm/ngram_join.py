@@ -8,7 +8,6 @@ then share more before their whole sets are compared. The result is exact.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
 from keyflow.llm.shingles import shingle_hashes
+from keyflow.llm.tables import SCHEMA, add_tables, table_row
 from keyflow.operators.sizing import broadcast_if_small
 from keyflow.session import materialize
 
@@ -30,23 +30,6 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[tuple[int, int], np.ndarray] = {}
-    for batch in batches:
-        for block, salt, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            counts = np.frombuffer(zlib.decompress(counts), np.uint32)
-            total[block, salt] = total.get((block, salt), np.uint32(0)) + counts
-    for (block, salt), counts in total.items():
-        yield _block_row(block, salt // 64, counts)
-
-
-def _block_row(block: int, salt: int, counts: np.ndarray) -> pa.RecordBatch:
-    packed = zlib.compress(counts.tobytes(), 1)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int32()), pa.array([salt], pa.int32()), pa.array([packed], pa.binary())],
-        ["block", "salt", "counts"])
-
-
 def shingle_frequencies(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     """How many shingles of all texts fall into each of ``2 ** SLOT_BITS`` slots.
 
@@ -54,8 +37,6 @@ def shingle_frequencies(docs: DataFrame, text_col: str, words: int) -> np.ndarra
     the order of shingles; the join is exact for any order.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         total = np.zeros(1 << SLOT_BITS, np.uint32)
         for batch in batches:
             for _, hashes, (starts, ends) in shingle_hashes(batch.column(0), words):
@@ -64,18 +45,13 @@ def shingle_frequencies(docs: DataFrame, text_col: str, words: int) -> np.ndarra
                 np.add.at(marks, ends[ends > starts], -1)
                 inside = np.cumsum(marks[:-1]).astype(bool)
                 total += np.bincount(_slots(hashes[inside]), minlength=1 << SLOT_BITS).astype(np.uint32)
-        salt = TaskContext.get().partitionId()
         for block, part in enumerate(total.reshape(BLOCKS, -1)):
-            yield _block_row(block, salt, part)
-
-    schema = "block int, salt int, counts binary"
-    found = docs.select(text_col).mapInArrow(count, schema)
-    found = found.repartition(256, "block", F.col("salt") % 64).withColumn("salt", F.col("salt") % 64)
-    merged = found.mapInArrow(_add_blocks, schema).repartition(BLOCKS, "block").mapInArrow(_add_blocks, schema)
-    table = np.zeros((BLOCKS, (1 << SLOT_BITS) // BLOCKS), np.uint64)
-    for row in merged.collect():
-        table[row.block] += np.frombuffer(zlib.decompress(row.counts), np.uint32)
-    return np.minimum(table.reshape(-1), 65535).astype(np.uint16)
+            yield table_row(str(block), part)
+
+    parts = add_tables(docs.select(text_col).mapInArrow(count, SCHEMA))
+    empty = np.zeros((1 << SLOT_BITS) // BLOCKS, np.uint64)
+    whole = np.concatenate([parts.get(str(block), empty) for block in range(BLOCKS)])
+    return np.minimum(whole, 65535).astype(np.uint16)
 
 
 def _prefixes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
