@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.llm.columns import with_computed
+
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -33,7 +35,7 @@ def fold_messages(events: DataFrame) -> DataFrame:
     folded = log.distinct().groupBy("conv_id", "message").agg(F.sort_array(F.collect_list("event")).alias("log"))
     last = F.array_max(F.transform(F.filter("log", lambda e: e["kind"] != "delta"), lambda e: e["seq"]))
     live = F.filter("log", lambda e: F.col("_last").isNull() | (e["seq"] >= F.col("_last")))
-    return folded.withColumn("_last", last).select(
+    return with_computed(folded, "_last", last).select(
         "conv_id", F.col("log")[0]["seq"].alias("seq"), F.col("log")[0]["role"].alias("role"),
         F.array_join(F.transform(live, lambda e: e["text"]), "").alias("text"))
 
@@ -80,7 +82,9 @@ def conversation_digests(events: DataFrame) -> DataFrame:
     said = F.array_join(F.transform("_turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learnt = F.array_join(F.transform(
         "loss_spans", lambda s: unescape(F.substring(F.col("formatted"), s["start"] + 1, s["end"] - s["start"]))), "")
-    return render_conversations(events).withColumn("_turns", turns).withColumn("_learnt", learnt).select(
+    rendered = with_computed(render_conversations(events).withColumnRenamed("formatted", "_whole"), "formatted", F.col("_whole"))
+    read = with_computed(with_computed(rendered, "_turns", turns), "_learnt", learnt)
+    return read.select(
         "conv_id", F.size("_turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
         F.length("_learnt").cast("long").alias("loss_chars"), F.sha2(F.col("_learnt").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
@@ -118,6 +118,22 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return shared.where(100 * F.col("same") >= percent * (F.col("total") - F.col("same"))).select("a", "b")
 
 
+def _worth_comparing(pairs: DataFrame, about: DataFrame, percent: int, hits: Column) -> DataFrame:
+    """The pairs ``(a, b)`` that share enough of their prefixes to be similar.
+
+    Similar sets have ``percent * (n_a + n_b) / (100 + percent)`` shingles in common. Beyond the prefixes
+    there are at most as many as the larger rest of a set, so the prefixes must share the others.
+    """
+    def side(name: str) -> DataFrame:
+        rest = F.ceil(F.col("n") * percent / 100) - F.col("need")
+        return about.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), rest.alias(f"rest_{name}"))
+
+    sized = pairs.join(side("a"), "a").join(side("b"), "b")
+    common = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - 1e-6)
+    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sized.where(fits & (hits >= common - F.greatest("rest_a", "rest_b"))).select("a", "b")
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                   percent: int = 80) -> DataFrame:
     """Group texts linked by a Jaccard similarity of ``percent`` or more of their word shingles.
@@ -135,7 +151,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     signed = materialize(_prefixes(docs, id_col, text_col, words, percent), "prefixes")
     first = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     nodes = signed.select("id", "n", "need", "prefix").join(first, "id")
-    entries = nodes.select("node", "n", "need", F.explode("prefix").alias("token"))
+    about = nodes.select("node", "n", "need")
+    entries = nodes.select("node", F.explode("prefix").alias("token"))
     heads = entries.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("head")).where("sets > 1")
     shared = materialize(entries.join(heads.select("token", "head"), "token"), "shared")
 
@@ -145,24 +162,23 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         ids = first.join(wanted, "node")
         return source.join(broadcast_if_small(materialize(ids, "wanted")), "id").select("node", "text")
 
-    nearest = (shared.where("node <> head").groupBy("node", "head").count()
-               .groupBy("node").agg(F.max(F.struct("count", "head")).alias("best")))
-    tried = materialize(nearest.select(F.col("best.head").alias("a"), F.col("node").alias("b")), "tried")
+    nearest = (shared.where("node <> head").groupBy("node", "head").agg(F.count("*").alias("hits"))
+               .groupBy("node").agg(F.max(F.struct("hits", "head")).alias("best")))
+    likely = _worth_comparing(nearest.select(F.col("best.head").alias("a"), F.col("node").alias("b"), "best.hits"),
+                              about, percent, F.col("hits") * 2)
+    tried = materialize(likely, "tried")
     close = materialize(_links(tried, texts, words, percent), "links")
     groups = connected_components(close)
 
-    labelled = shared.join(groups, "node", "left").select(
-        "token", "node", "n", "need", F.coalesce("component", "node").alias("part"))
+    labelled = shared.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("part"))
     open_tokens = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     left = materialize(labelled.join(open_tokens.select("token"), "token"), "open")
     x, y = left.alias("x"), left.alias("y")
     pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.part") != F.col("y.part"))
-                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-             .agg(F.count("*").alias("hits"), F.min(F.least("x.need", "y.need")).alias("need"))
-             .where("hits >= need").select("a", "b").join(tried, ["a", "b"], "left_anti"))
-    more = _links(materialize(pairs, "pairs"), texts, words, percent)
+                    & (F.col("x.part") != F.col("y.part")))
+             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("hits")))
+    rest = _worth_comparing(pairs, about, percent, F.col("hits")).join(tried, ["a", "b"], "left_anti")
+    more = _links(materialize(rest, "pairs"), texts, words, percent)
     linked = connected_components(close.union(more))
 
     least = (first.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))

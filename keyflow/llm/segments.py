@@ -37,7 +37,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def row_slices(bounds: np.ndarray, most_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def row_slices(bounds: np.ndarray, most_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of whole rows holding about ``most_bytes`` each; a longer row is a range of its own."""
     first, rows = 0, len(bounds) - 1
     while first < rows:
@@ -68,7 +68,7 @@ def hash_segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """A 64-bit hash of ``data[start:end]`` for each segment; equal bytes give equal hashes anywhere."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
