@@ -144,8 +144,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     fewer than ``words`` words has its whole sequence as its one shingle. Equal texts always link. Other
     columns of ``docs`` are ignored. An empty table gives an empty result.
 
-    Sets are collapsed to distinct ones first. Each is then compared with the partner that shares most of
-    its prefix, which joins large groups of near copies with one comparison each. Only sets still in
+    Sets are collapsed to distinct ones first. Each is then compared with two partners that share much of its
+    prefix, which joins large groups of near copies with few comparisons. Only sets still in
     different groups are compared pair by pair.
     """
     signed = materialize(_prefixes(docs, id_col, text_col, words, percent), "prefixes")
@@ -153,8 +153,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     nodes = signed.select("id", "n", "need", "prefix").join(first, "id")
     about = nodes.select("node", "n", "need")
     entries = nodes.select("node", F.explode("prefix").alias("token"))
-    heads = entries.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("head")).where("sets > 1")
-    shared = materialize(entries.join(heads.select("token", "head"), "token"), "shared")
+    heads = entries.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = materialize(entries.join(heads.select("token"), "token"), "shared")
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
@@ -162,15 +162,19 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         ids = first.join(wanted, "node")
         return source.join(broadcast_if_small(materialize(ids, "wanted")), "id").select("node", "text")
 
-    nearest = (shared.where("node <> head").groupBy("node", "head").agg(F.count("*").alias("hits"))
-               .groupBy("node").agg(F.max(F.struct("hits", "head")).alias("best")))
-    likely = _worth_comparing(nearest.select(F.col("best.head").alias("a"), F.col("node").alias("b"), "best.hits"),
-                              about, percent, F.col("hits") * 2)
-    tried = materialize(likely, "tried")
-    close = materialize(_links(tried, texts, words, percent), "links")
-    groups = connected_components(close)
+    close, tried, labelled = None, None, shared.withColumn("part", F.col("node"))
+    for pick in (F.min, F.max):
+        heads = labelled.groupBy("token").agg(pick(F.struct("node", "part")).alias("head"))
+        nearest = (labelled.join(heads, "token").where("part <> head.part")
+                   .groupBy("node", F.col("head.node").alias("head")).agg(F.count("*").alias("hits"))
+                   .groupBy("node").agg(F.max(F.struct("hits", "head")).alias("best")))
+        stars = nearest.select(F.least("best.head", "node").alias("a"), F.greatest("best.head", "node").alias("b"), "best.hits")
+        likely = materialize(_worth_comparing(stars, about, percent, F.col("hits") * 8).distinct(), "tried")
+        found = materialize(_links(likely, texts, words, percent), "links")
+        tried, close = (likely, found) if tried is None else (tried.union(likely), close.union(found))
+        groups = connected_components(close)
+        labelled = shared.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("part"))
 
-    labelled = shared.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("part"))
     open_tokens = labelled.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     left = materialize(labelled.join(open_tokens.select("token"), "token"), "open")
     x, y = left.alias("x"), left.alias("y")
