@@ -19,8 +19,6 @@ from keyflow.functions.tokens import SPACE, split_tokens
 from keyflow.sinks.tables import merge_into
 from keyflow.streaming import stateful
 
-DEFAULT_TIMEOUT_S = 900
-
 
 def start_files(df: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
                 interval: str = "1 second", name: str | None = None) -> StreamingQuery:
@@ -32,27 +30,27 @@ def start_files(df: DataFrame, path: str, checkpoint: str, trigger: str = "avail
     return w.outputMode("append").start()
 
 
-def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to end; raise its error, or stop it on timeout."""
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to end and raise its error; stop it after ``timeout_s``, if given."""
     done = query.awaitTermination(timeout_s)
-    if not done:
+    if timeout_s is not None and not done:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def run_until_drained(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def run_until_drained(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Let a processing-time query run until its input is read and its state is empty.
 
     Used for jobs whose state closes on the processing clock: once a batch
     reads no rows and no key holds an open window or session, everything has
     been emitted, and the query is stopped.
     """
-    deadline = time.time() + timeout_s
+    deadline = None if timeout_s is None else time.time() + timeout_s
     read_any = False
     try:
-        while time.time() < deadline:
+        while deadline is None or time.time() < deadline:
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
             progress = query.lastProgress
@@ -242,11 +240,17 @@ def word_count_upserts(spark: SparkSession, lines: DataFrame, table: str, checkp
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def console_lines(df: DataFrame, line: str, checkpoint: str | None = None, num_rows: int = 1000,
+def console_lines(df: DataFrame, line: str, checkpoint: str | None = None,
                   trigger: str = "processingTime", interval: str = "1 second") -> StreamingQuery:
-    """Print the text column ``line`` of a stream to the console, untruncated."""
-    w = (df.select(line).writeStream.format("console").option("truncate", "false")
-         .option("numRows", str(num_rows)).outputMode("append"))
+    """Print every row of the text column ``line`` of a stream, whole, to the console.
+
+    Rows come to the driver one partition at a time.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.toLocalIterator():
+            print(row[0], flush=True)
+
+    w = df.select(line).writeStream.foreachBatch(show).outputMode("append")
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime=interval)

@@ -278,3 +278,10 @@ def test_clocked_window_fan_out_matches_batch(spark, scratch):
     assert sums == want
     reports = [r["report"] for r in jobs.read_batches(spark, f"{scratch}/reports").collect()]
     assert len(reports) == len(want) and all(x.startswith("key:") and "  window_end :" in x for x in reports)
+
+
+def test_console_prints_every_line(spark, scratch, capsys):
+    spark.range(3000).selectExpr("concat('line ', id) AS line").write.parquet(f"{scratch}/in")
+    lines = stream_table(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema)
+    jobs.finish(jobs.console_lines(lines, "line", f"{scratch}/chk", trigger="availableNow"))
+    assert sorted(capsys.readouterr().out.split("\n")[:-1]) == sorted(f"line {i}" for i in range(3000))
