@@ -147,33 +147,24 @@ def sliding_time_sum_report(spark: SparkSession, tables: str) -> DataFrame:
     return sums.withColumn("report", time_report("key", "window_sum", "window_start", "window_end"))
 
 
-def _sessions(spark: SparkSession, tables: str, ts: str, rows_per_bucket: int,
-              sum_col: str, count_col: str | None) -> DataFrame:
-    raw = _raw(spark, tables)
-    buckets = plan_buckets(raw, F.unix_micros(F.col(ts)), rows_per_bucket)
-    kept = kept_records(raw)
-    if ts == "event_ts":
-        kept = kept.where(F.col("event_ts").isNotNull())
-    return session_sum(kept, ["key"], ts, "weight", SESSION_GAP_SECONDS, sum_col=sum_col,
-                       count_col=count_col, buckets=buckets)
+def _sessions(spark: SparkSession, tables: str, ts: str, sum_col: str, count_col: str | None) -> DataFrame:
+    kept = kept_records(_raw(spark, tables)).where(F.col(ts).isNotNull())
+    return session_sum(kept, ["key"], ts, "weight", SESSION_GAP_SECONDS, sum_col=sum_col, count_col=count_col)
 
 
-def session_time_sum(spark: SparkSession, tables: str,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def session_time_sum(spark: SparkSession, tables: str) -> DataFrame:
     """Event-time sessions per key, closed by more than 10 s without a record."""
-    return _sessions(spark, tables, "event_ts", rows_per_bucket, "window_sum", "records")
+    return _sessions(spark, tables, "event_ts", "window_sum", "records")
 
 
-def session_weight_sum(spark: SparkSession, tables: str,
-                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def session_weight_sum(spark: SparkSession, tables: str) -> DataFrame:
     """Processing-time sessions per key with a 10-second gap: weight sum and records."""
-    return _sessions(spark, tables, "arrival_ts", rows_per_bucket, "weight_sum", "records")
+    return _sessions(spark, tables, "arrival_ts", "weight_sum", "records")
 
 
-def session_report(spark: SparkSession, tables: str,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def session_report(spark: SparkSession, tables: str) -> DataFrame:
     """Processing-time sessions per key with a report line each."""
-    sess = _sessions(spark, tables, "arrival_ts", rows_per_bucket, "window_sum", None)
+    sess = _sessions(spark, tables, "arrival_ts", "window_sum", None)
     return sess.withColumn("report", time_report("key", "window_sum", "session_start", "session_end"))
 
 

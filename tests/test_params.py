@@ -28,10 +28,8 @@ def kept(spark, folder):
     return kept_records(spark.read.parquet(f"{folder}/weighted_records.parquet")).cache()
 
 
-@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 2000])
-def test_half_hour_sessions(spark, folder, kept, rows_per_bucket):
-    buckets = plan_buckets(kept, F.unix_micros("arrival_ts"), rows_per_bucket)
-    got = spark_rows(session_sum(kept, ["key"], "arrival_ts", "weight", 1800, buckets=buckets))
+def test_half_hour_sessions(spark, folder, kept):
+    got = spark_rows(session_sum(kept, ["key"], "arrival_ts", "weight", 1800))
     sql = KEPT + r"""
     , f AS (SELECT key, weight, arrival_ts AS t,
                    CASE WHEN lag(arrival_ts) OVER w IS NULL OR arrival_ts - lag(arrival_ts) OVER w > INTERVAL 30 MINUTE
@@ -104,7 +102,7 @@ def test_totals_are_preserved(spark, folder, rows_per_bucket):
     assert last == grouped
     total = sum(grouped.values())
     tumbling = records.tumbling_time_report(spark, folder).agg(F.sum("window_sum")).first()[0]
-    sessions = records.session_weight_sum(spark, folder, rows_per_bucket=rows_per_bucket).agg(F.sum("weight_sum")).first()[0]
+    sessions = records.session_weight_sum(spark, folder).agg(F.sum("weight_sum")).first()[0]
     assert tumbling == total and sessions == total
     sliding = records.sliding_time_sum_report(spark, folder).agg(F.sum("window_sum")).first()[0]
     assert sliding == 2 * total

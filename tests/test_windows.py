@@ -42,11 +42,8 @@ def test_sliding_five_every_one(spark):
     assert got == [(6, 11, 1), (7, 12, 1), (8, 13, 2), (9, 14, 2), (10, 15, 2), (11, 16, 1), (12, 17, 1)]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 1])
-def test_session_window(timed, rows_per_bucket):
-    buckets = plan_buckets(timed, F.unix_micros("ts"), rows_per_bucket)
-    got = _windows(session_sum(timed, ["key"], "ts", "value", 10, buckets=buckets),
-                   "session_start", "session_end")
+def test_session_window(timed):
+    got = _windows(session_sum(timed, ["key"], "ts", "value", 10), "session_start", "session_end")
     assert got == [(0, 30, 10), (30.001, 40.001, 5)]
 
 
@@ -54,11 +51,19 @@ def test_session_ties_and_gap_edge(spark):
     rows = [("k", 1, _ts(100)), ("k", 2, _ts(100)), ("k", 4, _ts(110)), ("k", 8, _ts(120.5)),
             ("j", 1, _ts(100))]
     df = spark.createDataFrame(rows, "key string, value long, ts timestamp")
-    for rpb in (1_000_000, 2):
-        buckets = plan_buckets(df, F.unix_micros("ts"), rpb)
-        got = sorted((r["key"], r["session_start"].timestamp(), r["window_sum"], r["records"])
-                     for r in session_sum(df, ["key"], "ts", "value", 10, buckets=buckets).collect())
-        assert got == [("j", 100, 1, 1), ("k", 100, 7, 3), ("k", 120.5, 8, 1)]
+    got = sorted((r["key"], r["session_start"].timestamp(), r["window_sum"], r["records"])
+                 for r in session_sum(df, ["key"], "ts", "value", 10).collect())
+    assert got == [("j", 100, 1, 1), ("k", 100, 7, 3), ("k", 120.5, 8, 1)]
+
+
+def test_sessions_with_many_tied_times(spark):
+    """Each key has 50 rows at each of its times, which lie 10 s (joins) or 11 s (does not) apart."""
+    rows = spark.range(40).selectExpr("id AS k").crossJoin(spark.range(50).select(F.lit(1).alias("value"))).crossJoin(
+        spark.createDataFrame([(0,), (10,), (21,), (31,), (42,)], "at int"))
+    timed = rows.selectExpr("concat('k', k) AS key", "value", "timestamp_seconds(k * 3 + at) AS ts")
+    got = sorted((r["key"], r["session_start"].timestamp(), r["session_end"].timestamp(), r["window_sum"])
+                 for r in session_sum(timed.repartition(13), ["key"], "ts", "value", 10).collect())
+    assert got == sorted((f"k{k}", k * 3 + a, k * 3 + b, n) for k in range(40) for a, b, n in [(0, 20, 100), (21, 41, 100), (42, 52, 50)])
 
 
 # Records as key:value in arrival order.
