@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--files")
     st.add_argument("--kafka")
     st.add_argument("--topic", default="test")
+    st.add_argument("--starting", default="latest", choices=["latest", "earliest"],
+                    help="where a first run starts in the topic; later runs go on from their checkpoint")
     st.add_argument("--redis", default="localhost:6379")
     args = parser.parse_args(argv)
 
@@ -84,7 +86,7 @@ def _stream(spark, args) -> int:
     if args.app == "topic-to-list":
         from keyflow.sinks.lists import RedisListClient
         host, port = args.redis.rsplit(":", 1)
-        records = stream_topic(spark, args.kafka, args.topic)
+        records = stream_topic(spark, args.kafka, args.topic, args.starting)
         q = jobs.topic_to_lists(spark, records, lambda: RedisListClient(host, int(port)), "topic-to-list",
                                 f"{args.checkpoint}/push", f"{args.checkpoint}/quarantine", trigger="processingTime")
         q.awaitTermination()
@@ -94,7 +96,7 @@ def _stream(spark, args) -> int:
         return 2
     kind, build = apps.APPS[args.app]
     if args.kafka:
-        records = stream_topic(spark, args.kafka, args.topic)
+        records = stream_topic(spark, args.kafka, args.topic, args.starting)
         source = {"records": records, "weighted": apps.weighted_records(records),
                   "lines": records.select(F.col("value").cast("string").alias("value"))}[kind]
     else:

@@ -8,11 +8,10 @@ column ``line`` to print, so any of them can be sent to the console with
   folder); each line is stamped with the processing time at ingest;
 * records - a message-log stream in the consumer schema.
 
-A line's weight is the seeded stand-in for a random draw, taken from a
-stable id of the record (partition and offset for log records; ingest time,
-source partition and text for lines), so a replayed record gets the same
-weight. Lines of one micro-batch and source partition keep their arrival
-order: the state functions sort stably on the order columns.
+A record's weight is the seeded stand-in for a random draw, taken from its
+place in the log or, for lines, from the time, source partition and position
+at which it was read, so equal lines draw anew and a replayed one draws the
+same. Lines of one source partition keep their order.
 """
 
 from __future__ import annotations
@@ -20,12 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.reports import count_report, pair_text, time_report
+from keyflow.functions.reports import count_report, pair_text
 from keyflow.functions.text import decode_utf8
 from keyflow.functions.tokens import SPACE, WHITESPACE, split_tokens
 from keyflow.functions.weights import seeded_weight
 from keyflow.streaming import stateful
-from keyflow.streaming.jobs import sliding_token_counts
+from keyflow.streaming.clocked import with_ticks
+from keyflow.streaming.jobs import clocked_session_lines, clocked_window_reports, sliding_token_counts
 
 
 # Columns that order weighted rows within a micro-batch.
@@ -33,23 +33,32 @@ ORDER = ["arrived_us", "source_part", "source_pos"]
 
 
 def stamp_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``arrived_at`` (processing time at ingest) and their source partition."""
-    return lines.select("value", F.current_timestamp().alias("arrived_at"),
-                        F.spark_partition_id().alias("source_part"))
+    """Lines with ``arrived_at``, the processing time at ingest."""
+    return lines.select("value", F.current_timestamp().alias("arrived_at"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """``lines`` with their position within their source partition of a micro-batch."""
+    def number(batches):
+        first = 0
+        for batch in batches:
+            yield batch.assign(source_pos=range(first, first + len(batch)))
+            first += len(batch)
+
+    return lines.mapInPandas(number, "value string, source_part int, source_pos long")
 
 
 def weighted_lines(lines: DataFrame) -> DataFrame:
     """Each whole line as a key with a seeded weight from 0 to 9."""
-    stamped = (stamp_lines(lines).withColumn("arrived_us", F.unix_micros("arrived_at"))
-               .withColumn("source_pos", F.lit(0).cast("bigint")))
-    rid = F.concat_ws(":", F.col("arrived_us").cast("string"), F.col("source_part").cast("string"), "value")
-    return stamped.select(F.col("value").alias("key"), "arrived_at", *ORDER, seeded_weight(rid).alias("weight"))
+    rows = _numbered(lines.select("value", F.spark_partition_id().alias("source_part")))
+    rows = rows.withColumn("arrived_at", F.current_timestamp()).withColumn("arrived_us", F.unix_micros("arrived_at"))
+    return rows.select(F.col("value").alias("key"), "arrived_at", *ORDER, seeded_weight(F.concat_ws(":", *ORDER)).alias("weight"))
 
 
 def weighted_records(records: DataFrame) -> DataFrame:
     """Each decodable log value as a key with a weight seeded by its position in the log."""
     rid = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    return (records.select(decode_utf8("value").alias("key"), F.col("timestamp").alias("arrived_at"),
+    return (records.select(decode_utf8("value").alias("key"), F.current_timestamp().alias("arrived_at"),
                            F.unix_micros("timestamp").alias("arrived_us"), F.col("partition").alias("source_part"),
                            F.col("offset").alias("source_pos"), seeded_weight(rid).alias("weight"))
             .where(F.col("key").isNotNull()))
@@ -57,12 +66,12 @@ def weighted_records(records: DataFrame) -> DataFrame:
 
 def sliding_word_count(lines: DataFrame) -> DataFrame:
     """Whitespace tokens per 5-second window every second, ``(word,count)`` lines."""
-    return sliding_token_counts(stamp_lines(lines), WHITESPACE)
+    return sliding_token_counts(with_ticks(stamp_lines(lines), "arrived_at"), WHITESPACE)
 
 
 def sliding_number_frequency(lines: DataFrame) -> DataFrame:
     """Number texts per 5-second window every second, ``(value,count)`` lines."""
-    return sliding_token_counts(stamp_lines(lines), WHITESPACE, token="value")
+    return sliding_token_counts(with_ticks(stamp_lines(lines), "arrived_at"), WHITESPACE, token="value")
 
 
 def running_word_count(records: DataFrame) -> DataFrame:
@@ -81,27 +90,36 @@ def tumbling_count_report(weighted: DataFrame) -> DataFrame:
     return sums.withColumn("line", count_report("key", "window_sum"))
 
 
+def _both(rows: DataFrame, first, second) -> DataFrame:
+    """Two lines to print for each row."""
+    return rows.withColumn("line", F.explode(F.array(first, second)))
+
+
 def sliding_count_sum(weighted: DataFrame) -> DataFrame:
-    """At every second record of a key, the sum of its last three: ``(key,sum)`` and a report line."""
+    """At every second record of a key, the sum of its last three: a ``(key,sum)`` line and a report line."""
     sums = stateful.count_windows(weighted.select("key", *ORDER, "weight"), "key", ORDER, "weight", 3, 2)
-    return sums.select("key", "n", "window_sum", pair_text("key", "window_sum").alias("line"),
-                       count_report("key", "window_sum").alias("report"))
+    return _both(sums, pair_text("key", "window_sum"), count_report("key", "window_sum"))
+
+
+def _clocked(weighted: DataFrame) -> DataFrame:
+    return with_ticks(weighted.select("key", "arrived_at", "weight"), "arrived_at")
 
 
 def session_sum(weighted: DataFrame, gap_s: float = 10) -> DataFrame:
-    """Processing-time sessions per key closed after ``gap_s`` idle seconds, ``(key,sum)``."""
-    rows = stateful.with_micros(weighted.select("key", "arrived_at", "weight"), "arrived_at", "_kf_ts")
-    sess = stateful.clocked_sessions(rows.drop("arrived_at"), "key", "_kf_ts", "weight", gap_s)
-    sess = stateful.from_micros(sess, {"start_us": "session_start", "end_us": "session_end"})
-    return sess.withColumn("line", pair_text("key", "weight_sum"))
+    """Processing-time sessions per key closed after ``gap_s`` idle seconds: a ``(key,sum)`` line and a report line."""
+    sess = clocked_session_lines(_clocked(weighted), gap_s, "arrived_at")
+    return _both(sess, F.col("line"), F.col("report"))
 
 
 def tumbling_time_report(weighted: DataFrame, size_s: float = 10) -> DataFrame:
     """Processing-time tumbling windows per key, one report line per window."""
-    rows = stateful.with_micros(weighted.select("key", "arrived_at", "weight"), "arrived_at", "_kf_ts")
-    wins = stateful.clocked_windows(rows.drop("arrived_at"), "key", "_kf_ts", "weight", size_s)
-    wins = stateful.from_micros(wins, {"start_us": "window_start", "end_us": "window_end"})
-    return wins.withColumn("line", time_report("key", "window_sum", "window_start", "window_end"))
+    return clocked_window_reports(_clocked(weighted), size_s, ts="arrived_at").withColumnRenamed("report", "line")
+
+
+def sliding_time_sum(weighted: DataFrame, size_s: float = 10, slide_s: float = 5) -> DataFrame:
+    """Processing-time sliding windows per key: a ``(key,sum)`` line and a report line."""
+    wins = clocked_window_reports(_clocked(weighted), size_s, slide_s, "arrived_at")
+    return _both(wins, pair_text("key", "window_sum"), F.col("report"))
 
 
 APPS = {
@@ -112,4 +130,5 @@ APPS = {
     "sliding-count-sum": ("weighted", sliding_count_sum),
     "session-sum": ("weighted", session_sum),
     "tumbling-time-report": ("weighted", tumbling_time_report),
+    "sliding-time-sum": ("weighted", sliding_time_sum),
 }

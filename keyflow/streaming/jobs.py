@@ -2,22 +2,22 @@
 
 Every query has a checkpoint folder, so it can be stopped and restarted (or
 lose executors) without losing or repeating output. Finite replays use the
-``availableNow`` trigger; jobs that must emit while idle use a processing-time
-trigger and are stopped by the caller.
+``availableNow`` trigger. Live jobs use a processing-time trigger and are
+stopped by the caller.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.reports import count_report, pair_text, time_report
 from keyflow.functions.tokens import SPACE, split_tokens
+from keyflow.operators.windows import session_bounds, session_column
 from keyflow.sinks.tables import merge_into
 from keyflow.streaming import stateful
+from keyflow.streaming.clocked import clocked_sessions, clocked_windows
 
 
 def start_files(df: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
@@ -40,71 +40,24 @@ def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def run_until_drained(query: StreamingQuery, timeout_s: int | None = None) -> None:
-    """Let a processing-time query run until its input is read and its state is empty.
+def dedupe_stage(raw: DataFrame, out: str, checkpoint: str, id_col: str = "record_id",
+                 order_col: str = "arrival_seq") -> StreamingQuery:
+    """Write the first arrival of each record of the stream ``raw`` to ``<out>/batch=<id>``.
 
-    Used for jobs whose state closes on the processing clock: once a batch
-    reads no rows and no key holds an open window or session, everything has
-    been emitted, and the query is stopped.
+    A streaming aggregate keeps, for each id, its row with the smallest ``order_col`` and the micro-batches that
+    held it. A record goes out in the first of them alone, so later copies add nothing. Copies are combined before
+    the shuffle and ids are spread over all tasks. State holds one row for each id, so pass only the columns needed.
+    A replayed batch overwrites its own folder; start readers of ``out`` once this query has finished.
     """
-    deadline = None if timeout_s is None else time.time() + timeout_s
-    read_any = False
-    try:
-        while deadline is None or time.time() < deadline:
-            if query.exception() is not None:
-                raise RuntimeError(str(query.exception()))
-            progress = query.lastProgress
-            if progress:
-                read_any = read_any or any(p.get("numInputRows", 0) > 0 for p in query.recentProgress)
-                open_rows = sum(op.get("numRowsTotal", 0) for op in progress.get("stateOperators", []))
-                if read_any and progress.get("numInputRows", 0) == 0 and open_rows == 0:
-                    return
-            time.sleep(0.5)
-        raise TimeoutError(f"stream {query.name or query.id} still had open state after {timeout_s}s")
-    finally:
-        query.stop()
-
-
-def batch_first_copies(raw: DataFrame, folder: str, checkpoint: str, id_col: str = "record_id",
-                       order_col: str = "arrival_seq") -> StreamingQuery:
-    """Write each micro-batch's first copy per id to ``<folder>/batch=<id>`` as one file.
-
-    Within one micro-batch the copy with the smallest ``order_col`` is kept
-    (a batch window with a partial group limit, on the JVM). A replayed batch
-    overwrites its own folder.
-    """
-    from keyflow.operators.dedupe import first_arrival
+    rows = raw.withColumn("_kf_batch", F.current_timestamp())  # the same for all rows of a micro-batch
+    firsts = rows.groupBy(id_col).agg(F.min_by(F.struct(*raw.columns), order_col).alias("row"),
+                                      F.min("_kf_batch").alias("first"), F.max("_kf_batch").alias("last"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (first_arrival(batch, id_col, order_col).coalesce(1).write.mode("overwrite")
-         .parquet(f"{folder}/batch={batch_id:012d}"))
-
-    return (raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
 
-def first_arrivals_across_batches(spark: SparkSession, folder: str, schema, id_col: str = "record_id") -> DataFrame:
-    """Stream of ids not seen in any earlier batch, read one upstream batch at a time.
-
-    Spark's streaming deduplication keeps the first row it sees per id and
-    remembers every id in its state store. Because each upstream batch holds
-    one copy per id, the row kept is the first arrival.
-    """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
-              .option("recursiveFileLookup", "true").parquet(folder))
-    return stream.dropDuplicates([id_col])
-
-
-def dedupe_stage(spark: SparkSession, raw: DataFrame, root: str, out: str, id_col: str = "record_id",
-                 order_col: str = "arrival_seq") -> None:
-    """Append each record's first arrival from the stream ``raw`` to ``out``.
-
-    Two checkpointed queries: per-batch first copies, then cross-batch
-    deduplication. Both run on the JVM; state is one entry per seen id.
-    """
-    finish(batch_first_copies(raw, f"{root}/copies", f"{root}/ck-copies", id_col, order_col))
-    firsts = first_arrivals_across_batches(spark, f"{root}/copies", raw.schema, id_col)
-    finish(start_files(firsts, out, f"{root}/ck-first"))
+    return (firsts.where("first = last").select("row.*").writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def running_sum_stage(kept: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -170,27 +123,17 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_batch", "batch")
 
 
-def clocked_window_stage(kept: DataFrame, out: str, checkpoint: str, size_s: float,
-                         slide_s: float | None = None, ts: str = "arrival_ts",
-                         interval: str = "1 second") -> StreamingQuery:
-    """Processing-time windows with idle emission, appended to ``out`` with report lines."""
-    rows = stateful.with_micros(kept.select("key", ts, "weight"), ts, "_kf_ts").drop(ts)
-    wins = stateful.clocked_windows(rows, "key", "_kf_ts", "weight", size_s, slide_s)
-    wins = stateful.from_micros(wins, {"start_us": "window_start", "end_us": "window_end"})
-    wins = wins.withColumn("report", time_report("key", "window_sum", "window_start", "window_end"))
-    return start_files(wins.select("key", "window_start", "window_end", "window_sum", "records", "report"),
-                       out, checkpoint, trigger="processingTime", interval=interval)
+def clocked_window_reports(rows: DataFrame, size_s: float, slide_s: float | None = None, ts: str = "arrival_ts") -> DataFrame:
+    """Processing-time windows of a stream of records (see :mod:`keyflow.streaming.clocked`) with report lines."""
+    wins = clocked_windows(rows, "key", ts, "weight", size_s, slide_s)
+    return wins.withColumn("report", time_report("key", "window_sum", "window_start", "window_end"))
 
 
-def clocked_session_stage(kept: DataFrame, out: str, checkpoint: str, gap_s: float,
-                          ts: str = "arrival_ts", interval: str = "1 second") -> StreamingQuery:
-    """Processing-time sessions with idle closing, appended to ``out``."""
-    rows = stateful.with_micros(kept.select("key", ts, "weight"), ts, "_kf_ts").drop(ts)
-    sess = stateful.clocked_sessions(rows, "key", "_kf_ts", "weight", gap_s)
-    sess = stateful.from_micros(sess, {"start_us": "session_start", "end_us": "session_end"})
-    sess = sess.withColumn("line", pair_text("key", "weight_sum"))
-    return start_files(sess.select("key", "session_start", "session_end", "weight_sum", "records", "line"),
-                       out, checkpoint, trigger="processingTime", interval=interval)
+def clocked_session_lines(rows: DataFrame, gap_s: float, ts: str = "arrival_ts") -> DataFrame:
+    """Processing-time sessions of a stream of records with ``(key,sum)`` and report lines."""
+    sess = clocked_sessions(rows, "key", ts, "weight", gap_s)
+    return sess.select("*", pair_text("key", "weight_sum").alias("line"),
+                       time_report("key", "weight_sum", "session_start", "session_end").alias("report"))
 
 
 def event_time_windows(raw: DataFrame, size: str, slide: str | None = None, watermark: str = "1 minute",
@@ -210,16 +153,15 @@ def event_time_windows(raw: DataFrame, size: str, slide: str | None = None, wate
                       "window_sum", "records")
 
 
-def event_time_sessions(raw: DataFrame, gap: str = "10 seconds", watermark: str = "1 minute",
+def event_time_sessions(raw: DataFrame, gap_s: float = 10, watermark: str = "1 minute",
                         ts: str = "event_ts") -> DataFrame:
     """Event-time session sums per key with a watermark (append mode)."""
     rows = (raw.where(F.col("key").isNotNull() & F.col(ts).isNotNull())
             .withWatermark(ts, watermark).dropDuplicatesWithinWatermark(["record_id"]))
-    agg = rows.groupBy("key", F.session_window(ts, gap).alias("s")).agg(
+    agg = rows.groupBy("key", session_column(ts, gap_s).alias("s")).agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("window_sum"),
         F.count(F.lit(1)).alias("records"))
-    return agg.select("key", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                      "window_sum", "records")
+    return agg.select("key", *session_bounds("s"), "window_sum", "records")
 
 
 def word_count_upserts(spark: SparkSession, lines: DataFrame, table: str, checkpoint: str,
@@ -267,36 +209,26 @@ def sliding_token_counts(lines: DataFrame, sep: str, token: str = "word", ts: st
                          size_s: float = 5, slide_s: float = 1) -> DataFrame:
     """Token counts of a stream of stamped lines per sliding processing-time window.
 
-    Each window is emitted once, when the clock passes its end, also while
-    no lines arrive; the count per token is the state. Emits
-    ``window_start``, ``window_end``, ``token``, ``cnt`` and the console line
-    ``(token,cnt)``.
+    Each window is emitted once, after its end (see :mod:`keyflow.streaming.clocked`); lines without text only
+    move the clock. Emits ``window_start``, ``window_end``, ``token``, ``cnt`` and the console line ``(token,cnt)``.
     """
-    toks = (lines.select(F.unix_micros(F.col(ts).cast("timestamp")).alias("_kf_ts"),
-                         F.explode(split_tokens("value", sep)).alias(token))
-            .withColumn("_kf_one", F.lit(1)))
-    wins = stateful.clocked_windows(toks, token, "_kf_ts", "_kf_one", size_s, slide_s, out="cnt")
-    wins = stateful.from_micros(wins, {"start_us": "window_start", "end_us": "window_end"})
+    toks = lines.select(ts, F.explode_outer(split_tokens("value", sep)).alias(token))
+    wins = clocked_windows(toks, token, ts, None, size_s, slide_s, out="cnt")
     return wins.select("window_start", "window_end", token, "cnt", pair_text(token, "cnt").alias("line"))
 
 
-def clocked_window_fan_out(kept: DataFrame, sums_path: str, reports_path: str, checkpoint: str,
-                           size_s: float, slide_s: float | None = None, ts: str = "arrival_ts",
-                           interval: str = "1 second") -> StreamingQuery:
+def clocked_window_fan_out(rows: DataFrame, sums_path: str, reports_path: str, checkpoint: str,
+                           size_s: float, slide_s: float | None = None, ts: str = "arrival_ts") -> StreamingQuery:
     """Processing-time windows computed once and delivered as sums and as report lines."""
-    rows = stateful.with_micros(kept.select("key", ts, "weight"), ts, "_kf_ts").drop(ts)
-    wins = stateful.clocked_windows(rows, "key", "_kf_ts", "weight", size_s, slide_s)
-    wins = stateful.from_micros(wins, {"start_us": "window_start", "end_us": "window_end"})
-    wins = wins.withColumn("report", time_report("key", "window_sum", "window_start", "window_end"))
     writer = fan_out({"sums": parquet_output(sums_path, ["key", "window_start", "window_end", "window_sum"]),
                       "reports": parquet_output(reports_path, ["key", "window_start", "report"])})
-    return (wins.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
+    return (clocked_window_reports(rows, size_s, slide_s, ts).writeStream.foreachBatch(writer)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def topic_to_lists(spark: SparkSession, records: DataFrame, client_factory, query_name: str, checkpoint: str,
                    quarantine: str, list_key: str = "l_words", trigger: str = "availableNow") -> StreamingQuery:
-    """Push every decodable value of a log stream onto the head of ``list_key``.
+    """Push every decodable value of a log stream onto the head of ``list_key``, once for each record.
 
     Each micro-batch sets aside null and undecodable values (with their
     partition, offset and raw bytes) under ``<quarantine>/batch=<id>``, then
@@ -309,7 +241,7 @@ def topic_to_lists(spark: SparkSession, records: DataFrame, client_factory, quer
     push = push_lists(client_factory, query_name, ["timestamp", "partition", "offset"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["topic", "partition", "offset"]).withColumn("value_text", decode_utf8("value"))
+        batch = batch.withColumn("value_text", decode_utf8("value"))
         batch.persist()
         try:
             (batch.where(F.col("value_text").isNull()).select("partition", "offset", "value")
@@ -320,7 +252,8 @@ def topic_to_lists(spark: SparkSession, records: DataFrame, client_factory, quer
         finally:
             batch.unpersist()
 
-    w = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    once = records.dropDuplicates(["topic", "partition", "offset"])  # copies of a record are equal
+    w = once.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime="1 second")
     return w.start()
 

@@ -1,5 +1,4 @@
-"""Keyed state for streams: running totals, count windows, and processing-time
-windows and sessions that close while the stream is idle.
+"""Keyed state for streams: running totals, running counts and count windows.
 
 State lives in Spark's checkpointed state store (``applyInPandasWithState``),
 so a stopped query restarted from its checkpoint continues exactly where it
@@ -7,14 +6,9 @@ left off. Rows reach a state function in Arrow batches and unordered, so each
 function sorts a key's rows of one micro-batch by the order column first;
 across micro-batches the order is arrival order.
 
-Spark allows one ``applyInPandasWithState`` per query, and its Python path
-costs about a millisecond per group and batch; deduplication by record id is
-therefore done on the JVM (see :func:`keyflow.streaming.jobs.dedupe_stage`)
-in queries of its own, joined to the keyed state by a file sink whose commit
-log makes each upstream micro-batch visible downstream all at once.
-
-Times enter and leave the state functions as epoch microseconds, so results
-do not depend on the session time zone.
+Spark's Python path for keyed state costs about a millisecond per group and
+batch; deduplication by record id is therefore done on the JVM, in a query of
+its own (see :func:`keyflow.streaming.jobs.dedupe_stage`).
 """
 
 from __future__ import annotations
@@ -141,164 +135,6 @@ def count_windows(stream: DataFrame, key: str, order: str | list[str], value: st
         fn, schema, "st string", "append", GroupStateTimeout.NoTimeout)
 
 
-def _clock_functions():
-    """``(clock, advance)`` for per-key processing clocks kept in group state.
-
-    A key's clock is its latest ingest stamp plus the wall time since it was
-    seen. Built per operator so that the state functions shipped to Python
-    workers carry them by value.
-    """
-    def clock(entry: dict, now: int) -> int:
-        return entry["base"] + max(0, now - entry["wall"])
-
-    def advance(entry: dict, stamp: int, now: int) -> int:
-        moved = stamp if entry["base"] is None else max(clock(entry, now), stamp)
-        entry["base"], entry["wall"] = moved, now
-        return moved
-
-    return clock, advance
-
-
-def clocked_windows(stream: DataFrame, key: str, ts_us: str, value: str, size_s: float,
-                    slide_s: float | None = None, out: str = "window_sum",
-                    key_groups: int | None = KEY_GROUPS) -> DataFrame:
-    """Tumbling or sliding processing-time windows that emit once the clock passes
-    their end, even when no more rows arrive.
-
-    ``ts_us`` is the ingest stamp in epoch microseconds. A key's clock is its
-    latest stamp plus the wall time elapsed since that stamp was seen, so an
-    idle key's windows still close. A processing-time timeout is set to the
-    time left until the earliest open window of the group ends, so a
-    micro-batch runs then even if no data comes. Emits ``key``, ``start_us``,
-    ``end_us``, the sum and ``records``.
-    """
-    size = int(size_s * 1_000_000)
-    slide = int((slide_s or size_s) * 1_000_000)
-    schema = f"`{key}` string, start_us bigint, end_us bigint, `{out}` bigint, records bigint"
-
-    sort = _sorter([ts_us])
-    _clock, _advance = _clock_functions()
-
-    def starts_of(t: int) -> list[int]:
-        last_start = t - (t % slide)
-        return [s for s in range(last_start, t - size, -slide) if s <= t < s + size]
-
-    def fn(group, pdfs, state):
-        now = int(state.getCurrentProcessingTimeMs()) * 1000
-        keys = json.loads(state.get[0]) if state.exists else {}
-        emitted = []
-
-        def close(k: str, entry: dict, clock: int) -> None:
-            for start in sorted(int(x) for x in entry["open"]):
-                if start + size <= clock:
-                    total, cnt = entry["open"].pop(str(start))
-                    emitted.append((k, start, start + size, total, cnt))
-
-        pdf = None if state.hasTimedOut else sort(pdfs)
-        if pdf is not None:
-            col_t, col_v = pdf[ts_us].to_numpy(), pdf[value]
-            for k, idx in pdf.groupby(key, sort=False).indices.items():
-                entry = keys.setdefault(k, {"open": {}, "base": None, "wall": now})
-                for i in idx:
-                    t = int(col_t[i])
-                    clock = _advance(entry, t, now)
-                    close(k, entry, clock)
-                    v = col_v.iloc[i]
-                    w = 0 if pd.isna(v) else int(v)
-                    for start in starts_of(t):
-                        if start + size > clock:
-                            cur = entry["open"].setdefault(str(start), [0, 0])
-                            cur[0] += w
-                            cur[1] += 1
-        waits = []
-        for k in list(keys):
-            entry = keys[k]
-            clock = _clock(entry, now)
-            close(k, entry, clock)
-            if entry["open"]:
-                waits.append(min(int(x) for x in entry["open"]) + size - clock)
-            else:
-                del keys[k]
-        if keys:
-            state.update((json.dumps(keys),))
-            state.setTimeoutDuration(int(max(1, (min(waits) + 999) // 1000)))
-        elif state.exists:
-            state.remove()
-        if emitted:
-            yield pd.DataFrame(emitted, columns=[key, "start_us", "end_us", out, "records"])
-
-    return _grouped(stream, key, key_groups).applyInPandasWithState(
-        fn, schema, "st string", "append", GroupStateTimeout.ProcessingTimeTimeout)
-
-
-def clocked_sessions(stream: DataFrame, key: str, ts_us: str, value: str, gap_s: float,
-                     out: str = "weight_sum", key_groups: int | None = KEY_GROUPS) -> DataFrame:
-    """Per-key processing-time sessions that close after ``gap_s`` without a row.
-
-    A row more than the gap after the key's previous row closes the open
-    session and starts a new one; a row exactly one gap after joins. A
-    session also closes once the key's clock (as in :func:`clocked_windows`)
-    passes its last row by more than the gap, so idle keys close on time.
-    Emits ``key``, ``start_us``, ``end_us`` (last stamp plus the gap), the
-    sum and ``records``.
-    """
-    gap = int(gap_s * 1_000_000)
-    schema = f"`{key}` string, start_us bigint, end_us bigint, `{out}` bigint, records bigint"
-
-    sort = _sorter([ts_us])
-    _clock, _advance = _clock_functions()
-
-    def fn(group, pdfs, state):
-        now = int(state.getCurrentProcessingTimeMs()) * 1000
-        keys = json.loads(state.get[0]) if state.exists else {}
-        emitted = []
-
-        def emit(k: str, sess: list) -> None:
-            emitted.append((k, sess[0], sess[1] + gap, sess[2], sess[3]))
-
-        pdf = None if state.hasTimedOut else sort(pdfs)
-        if pdf is not None:
-            col_t, col_v = pdf[ts_us].to_numpy(), pdf[value]
-            for k, idx in pdf.groupby(key, sort=False).indices.items():
-                entry = keys.setdefault(k, {"sess": None, "base": None, "wall": now})
-                for i in idx:
-                    t = int(col_t[i])
-                    _advance(entry, t, now)
-                    v = col_v.iloc[i]
-                    w = 0 if pd.isna(v) else int(v)
-                    sess = entry["sess"]
-                    if sess is not None and t - sess[1] > gap:
-                        emit(k, sess)
-                        sess = None
-                    if sess is None:
-                        sess = [t, t, 0, 0]
-                    sess[1] = max(sess[1], t)
-                    sess[2] += w
-                    sess[3] += 1
-                    entry["sess"] = sess
-        waits = []
-        for k in list(keys):
-            entry = keys[k]
-            sess = entry["sess"]
-            if sess is not None and _clock(entry, now) > sess[1] + gap:
-                emit(k, sess)
-                sess = entry["sess"] = None
-            if sess is None:
-                del keys[k]
-            else:
-                waits.append(sess[1] + gap - _clock(entry, now) + 1)
-        if keys:
-            state.update((json.dumps(keys),))
-            state.setTimeoutDuration(int(max(1, (min(waits) + 999) // 1000)))
-        elif state.exists:
-            state.remove()
-        if emitted:
-            yield pd.DataFrame(emitted, columns=[key, "start_us", "end_us", out, "records"])
-
-    return _grouped(stream, key, key_groups).applyInPandasWithState(
-        fn, schema, "st string", "append", GroupStateTimeout.ProcessingTimeTimeout)
-
-
 def running_counts(stream: DataFrame, key: str, order: list[str], keep: list[str],
                    out: str = "running_cnt", key_groups: int | None = KEY_GROUPS) -> DataFrame:
     """For every row, the number of rows of its key so far along ``order``."""
@@ -324,15 +160,3 @@ def running_counts(stream: DataFrame, key: str, order: list[str], keep: list[str
 
     return _grouped(stream, key, key_groups).applyInPandasWithState(
         fn, schema, "seen string", "append", GroupStateTimeout.NoTimeout)
-
-
-def with_micros(df: DataFrame, ts: str, out: str) -> DataFrame:
-    """Add ``out``, the epoch microseconds of timestamp column ``ts``."""
-    return df.withColumn(out, F.unix_micros(F.col(ts).cast("timestamp")))
-
-
-def from_micros(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Replace microsecond columns by timestamps: ``{micros_col: new_name}``."""
-    for src, dst in cols.items():
-        df = df.withColumn(dst, F.timestamp_micros(src))
-    return df.drop(*[c for c in cols if c not in cols.values()])

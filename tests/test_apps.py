@@ -6,9 +6,10 @@ import pytest
 
 from keyflow.sources.files import stream_lines, stream_table
 from keyflow.streaming import apps, jobs
+from tests.test_streams import _until
 
 LINES = ["a b", "b", "7", "7", " 7", "a b", "a b", "c"]
-CLOCKED = {"sliding-word-count", "sliding-number-frequency", "session-sum", "tumbling-time-report"}
+CLOCKED = {"sliding-word-count", "sliding-number-frequency", "session-sum", "tumbling-time-report", "sliding-time-sum"}
 
 
 @pytest.mark.parametrize("name", sorted(n for n, (kind, _) in apps.APPS.items() if kind != "records"))
@@ -19,11 +20,13 @@ def test_line_apps(spark, scratch, name):
     source = apps.weighted_lines(lines) if kind == "weighted" else lines
     out = build(source).select("line")
     if name in CLOCKED:
-        q = jobs.start_files(out, f"{scratch}/out", f"{scratch}/ck", trigger="processingTime", interval="200 milliseconds")
-        jobs.run_until_drained(q, timeout_s=120)
+        table = name.replace("-", "_")
+        query = (out.writeStream.format("memory").queryName(table).option("checkpointLocation", f"{scratch}/ck").start())
+        want = {"sliding-word-count": 20, "sliding-number-frequency": 20, "session-sum": 10, "tumbling-time-report": 5, "sliding-time-sum": 20}
+        got = [r["line"] for r in _until(query, lambda: spark.table(table), want[name])]
     else:
         jobs.finish(jobs.start_files(out, f"{scratch}/out", f"{scratch}/ck"))
-    got = [r["line"] for r in spark.read.parquet(f"{scratch}/out").collect()]
+        got = [r["line"] for r in spark.read.parquet(f"{scratch}/out").collect()]
     if name == "sliding-word-count":
         assert "(a,3)" in got and "(b,4)" in got
     elif name == "sliding-number-frequency":
@@ -33,11 +36,22 @@ def test_line_apps(spark, scratch, name):
     elif name == "sliding-count-sum":
         assert sum(1 for g in got if g.startswith("(a b,")) == 1 and sum(1 for g in got if g.startswith("(7,")) == 1
     elif name == "session-sum":
-        assert sorted(g.split(",")[0] for g in got) == ["( 7", "(7", "(a b", "(b", "(c"]
+        assert sorted(g.split(",")[0] for g in got if g[0] == "(") == ["( 7", "(7", "(a b", "(b", "(c"]
+        assert sum(g.startswith("key:") for g in got) == 5
+    elif name == "sliding-time-sum":
+        assert sum(g.startswith("(a b,") for g in got) == 2 and sum(g.startswith("key:a b value: ") for g in got) == 2
     else:
         assert len(got) == 5
 
 
+def test_equal_lines_draw_their_own_weights(spark, scratch):
+    spark.createDataFrame([("same",)] * 60, "value string").coalesce(1).write.text(f"{scratch}/in/p0")
+    jobs.finish(jobs.start_files(apps.weighted_lines(stream_lines(spark, f"{scratch}/in/*")), f"{scratch}/out", f"{scratch}/ck"))
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    assert len({r["weight"] for r in rows}) > 5
+    assert sorted(r["source_pos"] for r in rows) == list(range(60))
+
+
 def test_running_word_count_app(spark, scratch):
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows = [(None, v, "test", 0, i, base + dt.timedelta(seconds=i), 0) for i, v in enumerate([b"a b", b"a", b"\xff"])]

@@ -32,10 +32,7 @@ SCRIPT = textwrap.dedent("""
     s = stream_table(spark, d + "/in", df.schema)
     jobs.finish(jobs.running_sum_stage(s, d + "/run", d + "/ck1"))
     jobs.finish(jobs.count_window_stage(s, d + "/cnt", d + "/ck2", 3, 2))
-    jobs.run_until_drained(jobs.clocked_window_stage(s, d + "/win", d + "/ck3", 2, interval="200 milliseconds"), 120)
-    jobs.run_until_drained(jobs.clocked_session_stage(s, d + "/ses", d + "/ck4", 1.5, interval="200 milliseconds"), 120)
-    print("rows", spark.read.parquet(d + "/run").count(), spark.read.parquet(d + "/cnt").count(),
-          spark.read.parquet(d + "/win").count(), spark.read.parquet(d + "/ses").count())
+    print("rows", spark.read.parquet(d + "/run").count(), spark.read.parquet(d + "/cnt").count())
 """)
 
 
@@ -44,4 +41,4 @@ def test_state_functions_run_without_the_package_on_workers():
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", SCRIPT.format(repo=REPO, scratch=scratch)], cwd=scratch,
                           env=env, capture_output=True, text=True, timeout=600)
-    assert "rows 8 4 8 8" in done.stdout, done.stderr[-3000:]
+    assert "rows 8 4" in done.stdout, done.stderr[-3000:]

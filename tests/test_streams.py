@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keyflow.operators.windows import count_window_sum
 from keyflow.sources.files import stream_lines, stream_table
 from keyflow.streaming import jobs
+from keyflow.streaming.clocked import with_ticks
 
 SCHEMA = "arrival_seq long, record_id long, key string, weight int, event_ts timestamp, arrival_ts timestamp"
 UTC = dt.timezone.utc
@@ -36,21 +37,32 @@ def _arrive(spark, rows, folder, name):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def _replay(spark, scratch, stage, cuts=((0, 3), (3, 8), (8, 12)), restart_after=1):
-    """Deliver FEED in files cut at ``cuts``; restart all queries after ``restart_after`` files."""
-    src, root = f"{scratch}/in", f"{scratch}/run"
+def _dedupe(spark, src, root):
+    """Run the dedupe over what arrived and return its output as a stream."""
     schema = spark.createDataFrame([], SCHEMA).schema
-    goes = [cuts[:restart_after], cuts[restart_after:]]
-    n = 0
-    for go in goes:
-        for lo, hi in go:
-            _arrive(spark, FEED[lo:hi], src, f"part-{n:03d}")
-            n += 1
-        arrivals = stream_table(spark, src, schema, max_files_per_trigger=1)
-        jobs.dedupe_stage(spark, arrivals, root, f"{root}/first")
-        first = spark.readStream.schema(schema).parquet(f"{root}/first").where(F.col("key").isNotNull())
-        stage(first, root)
-    return root
+    jobs.finish(jobs.dedupe_stage(stream_table(spark, src, schema), f"{root}/first", f"{root}/ck-first"))
+    return stream_table(spark, f"{root}/first", schema)
+
+
+def _replay(spark, scratch, stage, cuts=((0, 3), (3, 8), (8, 12))):
+    """Deliver FEED in files cut at ``cuts``; all queries stop and restart after each."""
+    for n, (lo, hi) in enumerate(cuts):
+        _arrive(spark, FEED[lo:hi], f"{scratch}/in", f"part-{n:03d}")
+        stage(_dedupe(spark, f"{scratch}/in", f"{scratch}/run"), f"{scratch}/run")
+    return f"{scratch}/run"
+
+
+LAST = dt.datetime(2100, 1, 1, tzinfo=UTC)
+
+
+def _replay_clocked(spark, scratch, rows, start, parts=6, schema="key string, weight int, arrival_ts timestamp"):
+    """Deliver ``rows`` in many micro-batches with a restart after each, then one that only moves the clock."""
+    types = spark.createDataFrame([], schema).schema
+    cuts = [len(rows) * i // parts for i in range(parts + 1)]
+    last = tuple(LAST if f.dataType.typeName() == "timestamp" else None for f in types.fields)
+    for i, part in enumerate([*(rows[lo:hi] for lo, hi in zip(cuts, cuts[1:])), [last]]):
+        spark.createDataFrame(part, schema).write.parquet(f"{scratch}/in/p{i}")
+        jobs.finish(start(stream_table(spark, f"{scratch}/in", types)))
 
 
 def test_first_arrivals_across_batches(spark, scratch):
@@ -74,7 +86,7 @@ def test_running_totals_survive_restart(spark, scratch):
 ])
 def test_count_windows_survive_restart(spark, scratch, size, slide, want):
     root = _replay(spark, scratch, lambda kept, root: jobs.finish(
-        jobs.count_window_stage(kept, f"{root}/out", f"{root}/ck-out", size, slide)), restart_after=2)
+        jobs.count_window_stage(kept, f"{root}/out", f"{root}/ck-out", size, slide)))
     got = {(r["key"], r["n"]): r["window_sum"] for r in spark.read.parquet(f"{root}/out").collect()}
     assert got == want
 
@@ -93,70 +105,68 @@ def test_stream_equals_batch_on_random_cuts(spark, scratch):
     rnd = random.Random(7)
     spec = [(i, i, rnd.choice("pqrs"), rnd.choice([None, 1, 2, 3, 9])) for i in range(1, 120)]
     rows = _rows(spec)
-    src, root = f"{scratch}/in", f"{scratch}/run"
-    schema = spark.createDataFrame([], SCHEMA).schema
-    cuts = sorted(rnd.sample(range(1, 119), 4))
-    bounds = [0, *cuts, len(rows)]
+    root = f"{scratch}/run"
+    bounds = [0, *sorted(rnd.sample(range(1, 119), 4)), len(rows)]
     for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
-        _arrive(spark, rows[lo:hi], src, f"part-{i:03d}")
-        if i in (1, 3):
-            arrivals = stream_table(spark, src, schema, max_files_per_trigger=1)
-            jobs.dedupe_stage(spark, arrivals, root, f"{root}/first")
-            first = spark.readStream.schema(schema).parquet(f"{root}/first").where(F.col("key").isNotNull())
+        _arrive(spark, rows[lo:hi], f"{scratch}/in", f"part-{i:03d}")
+        if i in (1, 3, 4):
+            first = _dedupe(spark, f"{scratch}/in", root)
             jobs.finish(jobs.count_window_stage(first, f"{root}/out", f"{root}/ck-out", 3, 2))
-    arrivals = stream_table(spark, src, schema, max_files_per_trigger=1)
-    jobs.dedupe_stage(spark, arrivals, root, f"{root}/first")
-    first = spark.readStream.schema(schema).parquet(f"{root}/first").where(F.col("key").isNotNull())
-    jobs.finish(jobs.count_window_stage(first, f"{root}/out", f"{root}/ck-out", 3, 2))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").select("key", "n", "window_sum").collect())
     batch = count_window_sum(spark.createDataFrame(rows, SCHEMA), ["key"], "arrival_seq", "weight", 3, 2)
     assert got == sorted(tuple(r) for r in batch.collect())
 
 
-def test_clocked_windows_emit_while_idle(spark, scratch):
-    """Rows stamped at ingest; the window must close with no later row arriving."""
-    src = f"{scratch}/in"
-    spark.createDataFrame([("k", 1), ("k", 2), ("j", 5)], "key string, weight int").coalesce(1).write.parquet(f"{src}/p0")
-    schema = spark.createDataFrame([], "key string, weight int").schema
-    stream = stream_table(spark, src, schema).withColumn("arrival_ts", F.current_timestamp())
-    started = time.time()
-    q = jobs.clocked_window_stage(stream, f"{scratch}/out", f"{scratch}/ck", 2, interval="200 milliseconds")
-    jobs.run_until_drained(q, timeout_s=120)
-    got = {r["key"]: (r["window_sum"], r["records"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == {"k": (3, 2), "j": (5, 1)}
-    assert time.time() - started < 120
+def _until(query, table, want, timeout_s=120):
+    """Let a live query run until its memory table holds ``want`` rows."""
+    end = time.time() + timeout_s
+    while table().count() < want and time.time() < end and query.exception() is None:
+        time.sleep(0.3)
+    query.stop()
+    return table().collect()
 
 
-def test_clocked_sessions_close_while_idle(spark, scratch):
-    rows = [("k", 1, 0.0), ("k", 2, 5.0), ("k", 4, 20.0), ("j", 7, 1.0)]
-    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
-    df = spark.createDataFrame([(k, w, base + dt.timedelta(seconds=s)) for k, w, s in rows],
-                               "key string, weight int, arrival_ts timestamp")
+def test_clocked_windows_and_sessions_emit_while_idle(spark, scratch):
+    """Rows stamped on arrival; what they opened must close with no later row arriving."""
+    df = spark.createDataFrame([("k", 1), ("k", 2), ("j", 5)], "key string, weight int")
     df.coalesce(1).write.parquet(f"{scratch}/in/p0")
-    stream = stream_table(spark, f"{scratch}/in", df.schema)
-    q = jobs.clocked_session_stage(stream, f"{scratch}/out", f"{scratch}/ck", 10, interval="200 milliseconds")
-    jobs.run_until_drained(q, timeout_s=120)
+    for name, build in [("idle_windows", lambda s: jobs.clocked_window_reports(s, 2).select("key", "window_sum", "records")),
+                        ("idle_sessions", lambda s: jobs.clocked_session_lines(s, 1).select("key", "weight_sum", "records"))]:
+        stamped = stream_table(spark, f"{scratch}/in", df.schema).withColumn("arrival_ts", F.current_timestamp())
+        query = (build(with_ticks(stamped, "arrival_ts")).writeStream.format("memory").queryName(name)
+                 .option("checkpointLocation", f"{scratch}/ck-{name}").start())
+        got = _until(query, lambda: spark.table(name), 2)
+        assert sorted(tuple(r) for r in got) == [("j", 5, 1), ("k", 3, 2)]
+
+
+def test_clocked_sessions_survive_cuts(spark, scratch):
+    """Sessions cut by micro-batches stay whole; a row exactly one gap later joins."""
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    rows = [(k, w, base + dt.timedelta(seconds=s)) for k, w, s in
+            [("k", 1, 0.0), ("j", 7, 1.0), ("k", 2, 5.0), ("k", 3, 15.0), ("k", 4, 25.5), ("k", None, 30.0)]]
+    _replay_clocked(spark, scratch, rows, lambda s: jobs.start_files(
+        jobs.clocked_session_lines(s, 10), f"{scratch}/out", f"{scratch}/ck"))
     got = sorted((r["key"], _since(r["session_start"], base), _since(r["session_end"], base),
-                  r["weight_sum"], r["line"]) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [("j", 1, 11, 7, "(j,7)"), ("k", 0, 15, 3, "(k,3)"), ("k", 20, 30, 4, "(k,4)")]
+                  r["weight_sum"], r["records"], r["line"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("j", 1, 11, 7, 1, "(j,7)"), ("k", 0, 25, 6, 3, "(k,6)"), ("k", 25.5, 40, 4, 2, "(k,4)")]
 
 
-def test_clocked_sliding_windows_match_batch(spark, scratch):
+@pytest.mark.parametrize("size,slide", [(10, 5), (2, 2)])
+def test_clocked_windows_match_batch(spark, scratch, size, slide):
+    """Windows spread over several micro-batches keep all their records."""
     from keyflow.operators.windows import time_window_sum
     base = dt.datetime(2026, 3, 2, tzinfo=UTC)
-    pts = [("a", 1, 0.5), ("a", 2, 3.0), ("b", 3, 4.0), ("a", 4, 9.9), ("a", 5, 22.0), ("b", None, 40.0)]
-    df = spark.createDataFrame([(k, w, base + dt.timedelta(seconds=s)) for k, w, s in pts],
-                               "key string, weight int, arrival_ts timestamp")
-    df.limit(3).coalesce(1).write.parquet(f"{scratch}/in/p0")
-    df.subtract(df.limit(3)).coalesce(1).write.parquet(f"{scratch}/in/p1")
-    stream = stream_table(spark, f"{scratch}/in", df.schema, max_files_per_trigger=1)
-    q = jobs.clocked_window_stage(stream, f"{scratch}/out", f"{scratch}/ck", 10, 5, interval="200 milliseconds")
-    jobs.run_until_drained(q, timeout_s=120)
-    got = sorted((r["key"], r["window_start"], r["window_sum"], r["records"])
-                 for r in spark.read.parquet(f"{scratch}/out").collect())
-    want = sorted((r["key"], r["window_start"], r["window_sum"], r["records"])
-                  for r in time_window_sum(df, ["key"], "arrival_ts", "weight", "10 seconds", "5 seconds").collect())
+    pts = [("a", 1, 0.5), ("a", 2, 1.0), ("b", 3, 1.0), ("a", 4, 1.9), ("a", 5, 2.0), ("b", None, 4.0), ("a", 6, 9.9), ("b", 7, 22.0)]
+    rows = [(k, w, base + dt.timedelta(seconds=s)) for k, w, s in pts]
+    _replay_clocked(spark, scratch, rows, lambda s: jobs.clocked_window_fan_out(
+        s, f"{scratch}/sums", f"{scratch}/reports", f"{scratch}/ck", size, slide), parts=8)
+    got = sorted((r["key"], r["window_start"], r["window_sum"]) for r in jobs.read_batches(spark, f"{scratch}/sums").collect())
+    df = spark.createDataFrame(rows, "key string, weight int, arrival_ts timestamp")
+    want = sorted((r["key"], r["window_start"], r["window_sum"]) for r in
+                  time_window_sum(df, ["key"], "arrival_ts", "weight", f"{size} seconds", f"{slide} seconds").collect())
     assert got == want
+    reports = [r["report"] for r in jobs.read_batches(spark, f"{scratch}/reports").collect()]
+    assert len(reports) == len(want) and all(x.startswith("key:") and "  window_end :" in x for x in reports)
 
 
 def test_word_count_upserts_equal_batch(spark, scratch):
@@ -221,12 +231,8 @@ def test_sliding_token_counts_stream_matches_batch(spark, scratch):
     base = dt.datetime(2026, 3, 2, tzinfo=UTC)
     lines = [("a b", 0.2), ("b\tb", 1.7), ("", 2.0), ("a\r", 6.5), (" a", 30.0)]
     df = spark.createDataFrame([(v, base + dt.timedelta(seconds=s)) for v, s in lines], "value string, arrived_at timestamp")
-    df.limit(2).coalesce(1).write.parquet(f"{scratch}/in/p0")
-    df.subtract(df.limit(2)).coalesce(1).write.parquet(f"{scratch}/in/p1")
-    stream = stream_table(spark, f"{scratch}/in", df.schema, max_files_per_trigger=1)
-    q = jobs.start_files(jobs.sliding_token_counts(stream, WHITESPACE), f"{scratch}/out", f"{scratch}/ck",
-                         trigger="processingTime", interval="200 milliseconds")
-    jobs.run_until_drained(q, timeout_s=120)
+    _replay_clocked(spark, scratch, [tuple(r) for r in df.collect()], lambda s: jobs.start_files(
+        jobs.sliding_token_counts(s, WHITESPACE), f"{scratch}/out", f"{scratch}/ck"), schema="value string, arrived_at timestamp")
     out = spark.read.parquet(f"{scratch}/out")
     got = sorted((r["window_start"], r["word"], r["cnt"]) for r in out.collect())
     toks = df.select("arrived_at", F.explode(split_tokens("value", WHITESPACE)).alias("word"))
@@ -235,13 +241,12 @@ def test_sliding_token_counts_stream_matches_batch(spark, scratch):
     assert "(b,2)" in {r["line"] for r in out.collect()}
 
 
-def test_console_pairs_print(spark, scratch):
+def test_console_pairs_print(spark, scratch, capsys):
     df = spark.createDataFrame([("a", 1)], "key string, weight int")
     df.write.parquet(f"{scratch}/in/p0")
-    q = jobs.console_pairs(stream_table(spark, f"{scratch}/in", df.schema), "key", "weight",
-                           checkpoint=f"{scratch}/ck", trigger="availableNow")
-    jobs.finish(q)
-    assert sum(p["numInputRows"] for p in q.recentProgress) == 1
+    jobs.finish(jobs.console_pairs(stream_table(spark, f"{scratch}/in", df.schema), "key", "weight",
+                                   checkpoint=f"{scratch}/ck", trigger="availableNow"))
+    assert capsys.readouterr().out == "(a,1)\n"
 
 
 def test_topic_to_lists_quarantines_and_pushes(spark, scratch):
@@ -255,31 +260,14 @@ def test_topic_to_lists_quarantines_and_pushes(spark, scratch):
     df = spark.createDataFrame(rows, schema)
     df.coalesce(1).write.parquet(f"{scratch}/in/p0")
     store = f"{scratch}/store.json"
-    q = jobs.topic_to_lists(spark, stream_table(spark, f"{scratch}/in", df.schema), lambda: FileListClient(store),
-                            "t2l", f"{scratch}/ck", f"{scratch}/quarantine")
-    jobs.finish(q)
+    for i in range(2):  # the second time, a copy of a pushed record arrives in a micro-batch of its own
+        jobs.finish(jobs.topic_to_lists(spark, stream_table(spark, f"{scratch}/in", df.schema), lambda: FileListClient(store),
+                                        "t2l", f"{scratch}/ck", f"{scratch}/quarantine"))
+        spark.createDataFrame(rows[:1], schema).write.parquet(f"{scratch}/in/again{i}")
     assert json.load(open(store))["lists"] == {"l_words": ["w", "x", "y z", "x"]}
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
 
 
-def test_clocked_window_fan_out_matches_batch(spark, scratch):
-    from keyflow.operators.windows import time_window_sum
-    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
-    pts = [("a", 1, 0.5), ("a", 2, 3.0), ("b", 3, 4.0), ("a", 4, 9.9), ("a", 5, 22.0)]
-    df = spark.createDataFrame([(k, w, base + dt.timedelta(seconds=s)) for k, w, s in pts],
-                               "key string, weight int, arrival_ts timestamp")
-    df.coalesce(1).write.parquet(f"{scratch}/in/p0")
-    q = jobs.clocked_window_fan_out(stream_table(spark, f"{scratch}/in", df.schema), f"{scratch}/sums",
-                                    f"{scratch}/reports", f"{scratch}/ck", 10, 5, interval="200 milliseconds")
-    jobs.run_until_drained(q, timeout_s=120)
-    sums = sorted((r["key"], r["window_start"], r["window_sum"]) for r in jobs.read_batches(spark, f"{scratch}/sums").collect())
-    want = sorted((r["key"], r["window_start"], r["window_sum"])
-                  for r in time_window_sum(df, ["key"], "arrival_ts", "weight", "10 seconds", "5 seconds").collect())
-    assert sums == want
-    reports = [r["report"] for r in jobs.read_batches(spark, f"{scratch}/reports").collect()]
-    assert len(reports) == len(want) and all(x.startswith("key:") and "  window_end :" in x for x in reports)
-
-
 def test_console_prints_every_line(spark, scratch, capsys):
     spark.range(3000).selectExpr("concat('line ', id) AS line").write.parquet(f"{scratch}/in")
     lines = stream_table(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema)
