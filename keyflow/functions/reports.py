@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Rendering of window bounds: millisecond precision, always in UTC.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # A count window has no time bounds; its report carries the largest 64-bit
 # value (Long.MAX_VALUE) and that value rendered as a UTC date, as text.
 COUNT_WINDOW_SENTINEL = "9223372036854775807,292278994-08-17 07:12:55.807"
@@ -18,8 +17,11 @@ def _col(c: Column | str) -> Column:
 
 def format_utc(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` of a timestamp in UTC, whatever the session zone."""
-    wall = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, TIME_FORMAT)
+    micros = F.unix_micros(_col(ts).cast("timestamp"))
+    # Plain wall-clock arithmetic: formatting functions would go through the session zone and its clock changes.
+    wall = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=(micros / 1_000_000).cast("decimal(18,6)"))
+    millis = F.pmod(F.floor(micros / 1000), F.lit(1000)).cast("string")
+    return F.concat(F.substring(wall.cast("string"), 1, 19), F.lit("."), F.lpad(millis, 3, "0"))
 
 
 def time_report(key: Column | str, total: Column | str,
