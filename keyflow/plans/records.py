@@ -59,12 +59,20 @@ def running_weights(kept: DataFrame, buckets=None) -> DataFrame:
     return out.select("arrival_seq", "record_id", "key", F.col("running_sum").cast("bigint"))
 
 
+def _running_sum(raw: DataFrame, rows_per_bucket: int) -> DataFrame:
+    return running_weights(kept_records(raw), plan_buckets(raw, F.col("arrival_seq"), rows_per_bucket))
+
+
 def running_weight_sum(spark: SparkSession, tables: str,
                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running per-key weight total for every record, in arrival order."""
-    raw = _raw(spark, tables)
-    buckets = plan_buckets(raw, F.col("arrival_seq"), rows_per_bucket)
-    return running_weights(kept_records(raw), buckets)
+    return _running_sum(_raw(spark, tables), rows_per_bucket)
+
+
+def hot_key_running_weight_sum(spark: SparkSession, tables: str,
+                               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Running per-key weight totals of ``hot_key_records``, where one key has a third of the records."""
+    return _running_sum(read_table(spark, tables, "hot_key_records"), rows_per_bucket)
 
 
 def _count_windows(spark: SparkSession, tables: str, slide: int, rows_per_bucket: int) -> DataFrame:

@@ -191,3 +191,6 @@ SELECT key, window_start, window_end, window_sum, records,
        {_time_report("window_start", "window_end")} AS report
 FROM w
 """
+
+# The same running totals over the feed in which one key dominates.
+HOT_KEY_RUNNING_WEIGHT_SUM_SQL = RUNNING_WEIGHT_SUM_SQL.replace("weighted_records", "hot_key_records")
