@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["text_lines", "socket_lines", "weighted_records", "topic_records",
-          "committed_offsets", "list_snapshot"]
+          "committed_offsets", "list_snapshot", "hot_key_records"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
