@@ -135,6 +135,20 @@ def test_repeated_passages_go(spark, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_short_passages_go_up_to_their_ends(spark):
+    # Texts made up for this test: 50 to 80 words in one to four sentences, and Chinese characters without spaces.
+    draw, rows, want = random.Random(8), [], {}
+    for i in range(0, 80, 2):
+        words, sentences = prose(500 + i, 50 + i % 31).split(), 1 + i // 2 % 4
+        passage = ". ".join(" ".join(words[k::sentences]) for k in range(sentences)) + ". "
+        if i >= 72:
+            passage = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(200))
+        around = [[f"{prose(1000 + 4 * i + k, 30)} " for k in pair] for pair in ((0, 1), (2, 3))]
+        rows += [(i + k, passage.join(pair), "s", 1, "h", 2) for k, pair in enumerate(around)]
+        want |= {i: rows[-2][1], i + 1: "".join(around[1])}
+    assert {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
