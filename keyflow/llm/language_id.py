@@ -15,7 +15,6 @@ from keyflow.llm.tables import SCHEMA, add_tables, table_row
 
 SLOT_BITS = 18  # of the table of letter trigrams
 STEPS = 8
-MOST_LANGUAGES = 3  # in one text
 FARTHEST = 20.0  # natural log by which one word may speak against a language
 
 # Bytes of words: a-z, with A-Z folded to them, and all bytes of letters beyond ASCII. The rest separates.
@@ -76,7 +75,7 @@ def language_shares(likely: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The share of each language in each text; languages that don't pay for themselves get 0.
 
     ``likely`` has the likelihood of each word in each language, ``starts`` each text's first word. All
-    languages are fitted first. The likeliest one, two and three are then fitted anew, and the set with the
+    languages are fitted first. The likeliest one, two and so on up to all are then fitted anew, and the set with the
     best likelihood less ``log(words) / 2`` for each further language and share is chosen.
     """
     sizes = np.diff(np.append(starts, len(likely)))
@@ -84,7 +83,7 @@ def language_shares(likely: np.ndarray, starts: np.ndarray) -> np.ndarray:
     shares, _ = _fit(likely, starts, sizes, np.full((len(starts), count), 1 / count), STEPS)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, chosen = np.full(len(starts), -np.inf), shares
-    for most in range(1, min(MOST_LANGUAGES, count) + 1):
+    for most in range(1, count + 1):
         some = np.where(rank < most, shares + 1e-6, 0)
         some, fit = _fit(likely, starts, sizes, some / some.sum(axis=1, keepdims=True), 1 if most == 1 else 3)
         fit -= (most - 1) * np.log(sizes + 1.0)

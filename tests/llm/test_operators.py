@@ -10,6 +10,7 @@ import pytest
 from keyflow.llm.chat import conversation_digests
 from keyflow.llm.edit_match import find_items, least_errors
 from keyflow.llm.jobs import document_languages, read_tokenizer
+from keyflow.llm.language_id import language_shares
 from keyflow.llm.lattice_score import score_texts, spellings_log10
 from keyflow.llm.line_dedup import remove_repeated_passages
 from keyflow.llm.ngram_join import similar_texts
@@ -67,6 +68,14 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert sum(known[r.doc_id] == r.lang_pred for r in found) >= 0.97 * len(found)
 
 
+def test_all_languages_of_a_text_are_selected():
+    likely = np.full((250, 6), 1e-6)
+    likely[np.arange(250), np.arange(250) % 5] = 1
+    likely[200:] = [1, *[1e-6] * 5]
+    shares = language_shares(likely, np.array([0, 200]))
+    assert (shares > 0).sum(axis=1).tolist() == [5, 1] and shares[0, :5] == pytest.approx(0.2, abs=0.01)
+
+
 def test_secrets_owned_and_copied(spark, empty):
     # Credentials made up for this test.
     shared, own = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
