@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from keyflow.llm.edit_match import find_items
 from keyflow.llm.language_id import identify_languages, in_share, train_languages
 from keyflow.llm.lattice_score import score_texts
+from keyflow.llm.licenses import find_licenses
 from keyflow.llm.line_dedup import remove_repeated_passages
+from keyflow.llm.manifest import audit_rows, row_digest
 from keyflow.llm.ngram_join import similar_texts
 from keyflow.llm.packing import pack_pieces, token_pieces
 from keyflow.llm.secrets import BASE_KINDS, scan_secrets
 from keyflow.llm.sharding import shard_by_bytes
+from keyflow.llm.text_search import search_texts
 from keyflow.llm.vector_join import similar_vectors
 from keyflow.sources.files import read_table
 
@@ -93,3 +97,32 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (~in_share("doc_id", 7, 2)).alias("trains"))
     return score_texts(docs, "trains", read_tokenizer()).select(
         "doc_id", in_share("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices of each document; the ``base`` columns are about names alone."""
+    names, places = F.filter("places", lambda x: x["name"]), F.col("places")
+
+    def labels(found):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+
+    return find_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+        F.array_min(F.transform(names, lambda x: x["start"])).alias("first_word"),
+        F.array_max(F.transform(names, lambda x: x["start"])).alias("last_word"),
+        labels(names).alias("base_labels"), labels(places).alias("labels"),
+        F.coalesce(F.array_max(F.transform(places, lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash-tree manifest of all documents by language, and the audit of a copy in which a third were put in lower case."""
+    docs = read_table(spark, folder, "documents")
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copied = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, row_digest("doc_id", "source", "lang", "n_chars", changed))
+    digests = docs.select("doc_id", "lang", row_digest("doc_id", "source", "lang", "n_chars", "text").alias("digest"), copied.alias("copied"))
+    return audit_rows(digests, "lang", "doc_id", "digest", "copied")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that match its terms best."""
+    return search_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 20)
