@@ -1,98 +1,81 @@
-"""Keyed state for streams: running totals, running counts and count windows.
+"""Keyed state for streams: running totals, count windows, time windows, sessions and user window functions.
 
-State lives in Spark's checkpointed state store (``applyInPandasWithState``),
-so a stopped query restarted from its checkpoint continues exactly where it
-left off. Rows reach a state function in Arrow batches and unordered, so each
-function sorts a key's rows of one micro-batch by the order column first;
-across micro-batches the order is arrival order.
+Every key has a state entry of its own (``transformWithState``), so a micro-batch writes the state of the keys it
+touches and no other. State lives in RocksDB below Spark's checkpoint: a stopped query goes on where it left off,
+and keys at rest take disk, not memory.
 
-Spark's Python path for keyed state costs about a millisecond per group and
-batch; deduplication by record id is therefore done on the JVM, in a query of
-its own (see :func:`keyflow.streaming.jobs.dedupe_stage`).
+A key's rows of one micro-batch arrive unordered and are sorted first; across micro-batches the order is that of
+arrival. A key's rows of one micro-batch are handled by one task, so limit what a source reads at once
+(``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) where one key can hold much of it.
+
+The processors are defined inside functions, so that Spark ships them by value and workers need only PySpark.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import StructType
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
+def _with_state(stream: DataFrame, key: str, processor: StatefulProcessor, schema: str, time_mode: str = "None") -> DataFrame:
+    conf = stream.sparkSession.conf
+    if conf.get(PROVIDER, None) != ROCKSDB:  # the only store that has state by key for Python
+        conf.set(PROVIDER, ROCKSDB)
+    return stream.groupBy(key).transformWithState(processor, schema, "Append", time_mode)
 
-def _sorter(order: list[str]):
-    """A function concatenating a key's Arrow batches and sorting them by ``order``.
 
-    It is built per operator so that the state functions shipped to Python
-    workers carry it by value and need only pandas there.
-    """
-    cols = list(order)
+def _types(df: DataFrame, columns: list[str]) -> list[str]:
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return [f"`{c}` {kinds[c]}" for c in columns]
 
-    def sort(pdfs):
-        parts = [p for p in pdfs if len(p)]
-        if not parts:
-            return None
-        return pd.concat(parts, ignore_index=True).sort_values(cols, kind="stable")
 
-    return sort
+def _order_key(order: str | list[str]) -> Callable:
+    columns = [order] if isinstance(order, str) else list(order)
+    return lambda row: [row[c] for c in columns]
 
 
-# Keyed state is grouped by a stable hash of the key into this many groups.
-# Each group's state maps its keys to their counters. The Python path of
-# keyed state costs about a millisecond per group and micro-batch, so one
-# group per key would make that cost grow with the number of keys; the group
-# count bounds it instead. It must not change between restarts of a query.
-KEY_GROUPS = 1024
+def running_totals(stream: DataFrame, key: str, order: str | list[str], value: str | None, out: str = "running_sum",
+                   keep: list[str] | None = None) -> DataFrame:
+    """For every row, its key's total of ``value`` so far (nulls add nothing), or its number of rows without one.
 
+    One output row per input row, with the columns ``keep``. A key's total never expires.
+    """
+    keep = keep or [c for c in stream.columns if c != value]
+    position, result = _order_key(order), Row(*keep, out)
 
-def _grouped(stream: DataFrame, key: str, key_groups: int | None):
-    if key_groups is None:
-        return stream.groupBy(key)
-    return stream.withColumn("_kf_group", F.pmod(F.xxhash64(key), F.lit(key_groups)).cast("int")).groupBy("_kf_group")
+    class Totals(StatefulProcessor):
+        def init(self, handle):
+            self.total = handle.getValueState("total", "total long")
 
+        def handleInputRows(self, key, rows, timers):
+            stored = self.total.get()
+            total = stored[0] if stored else 0
+            for row in sorted(rows, key=position):
+                total += 1 if value is None else row[value] or 0
+                yield result(*[row[c] for c in keep], total)
+            self.total.update((total,))
 
-def running_totals(stream: DataFrame, key: str, order: str, value: str, out: str = "running_sum",
-                   keep: list[str] | None = None, key_groups: int | None = KEY_GROUPS) -> DataFrame:
-    """For every row, its key's total of ``value`` so far (nulls add nothing).
+        def close(self):
+            pass
 
-    One output row per input row, in append mode; each key's total is kept
-    in state and never expires.
-    """
-    keep = keep or [c for c in stream.columns if c != value]
-    fields = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
-    schema = ", ".join([f"`{c}` {fields[c]}" for c in keep] + [f"`{out}` bigint"])
-
-    sort = _sorter([order])
-
-    def fn(group, pdfs, state):
-        pdf = sort(pdfs)
-        if pdf is None:
-            return
-        totals = json.loads(state.get[0]) if state.exists else {}
-        keys = pdf[key].to_numpy()
-        carry = pdf[key].map(totals).fillna(0).astype("int64").to_numpy()
-        within = pdf[value].fillna(0).astype("int64").groupby(keys, sort=False).cumsum().to_numpy()
-        run = carry + within
-        last = pd.Series(run).groupby(keys, sort=False).last()
-        totals.update({k: int(v) for k, v in last.items()})
-        state.update((json.dumps(totals),))
-        res = pdf[keep].copy()
-        res[out] = run
-        yield res
-
-    return _grouped(stream, key, key_groups).applyInPandasWithState(
-        fn, schema, "totals string", "append", GroupStateTimeout.NoTimeout)
+    return _with_state(stream, key, Totals(), ", ".join([*_types(stream, keep), f"`{out}` long"]))
+
+
+def running_counts(stream: DataFrame, key: str, order: list[str], keep: list[str], out: str = "running_cnt") -> DataFrame:
+    """For every row, the number of rows of its key so far along ``order``."""
+    return running_totals(stream, key, order, None, out, keep)
 
 
 def count_windows(stream: DataFrame, key: str, order: str | list[str], value: str, size: int,
-                  slide: int | None = None, out: str = "window_sum",
-                  key_groups: int | None = KEY_GROUPS) -> DataFrame:
+                  slide: int | None = None, out: str = "window_sum") -> DataFrame:
     """Count windows per key: at every n divisible by ``slide``, the sum of the
     key's last ``size`` values at most (rows numbered n = 1, 2, ... along
     ``order``, one column or several).
@@ -101,62 +84,148 @@ def count_windows(stream: DataFrame, key: str, order: str | list[str], value: st
     open window survives a stop and restart.
     """
     slide = slide or size
-    schema = f"`{key}` string, n bigint, `{out}` bigint"
-
-    sort = _sorter([order] if isinstance(order, str) else list(order))
-
-    def fn(group, pdfs, state):
-        pdf = sort(pdfs)
-        if pdf is None:
-            return
-        st = json.loads(state.get[0]) if state.exists else {}
-        col = pdf[value]
-        keys_out, n_out, sums_out = [], [], []
-        for k, idx in pdf.groupby(key, sort=False).indices.items():
-            n0, recent = st.get(k, (0, []))
-            raw = [None if pd.isna(v) else int(v) for v in col.iloc[idx]]
-            vals = np.array([0 if v is None else v for v in recent + raw], dtype=np.int64)
-            csum = np.concatenate([[0], np.cumsum(vals)])
-            m = len(raw)
-            pos = len(recent) + np.arange(m)
-            n = n0 + 1 + np.arange(m)
-            sums = csum[pos + 1] - csum[np.maximum(0, pos - size + 1)]
-            fire = n % slide == 0
-            st[k] = (int(n0 + m), (recent + raw)[-(size - 1):] if size > 1 else [])
-            if fire.any():
-                keys_out.extend([k] * int(fire.sum()))
-                n_out.append(n[fire])
-                sums_out.append(sums[fire])
-        state.update((json.dumps(st),))
-        if keys_out:
-            yield pd.DataFrame({key: keys_out, "n": np.concatenate(n_out), out: np.concatenate(sums_out)})
-
-    return _grouped(stream, key, key_groups).applyInPandasWithState(
-        fn, schema, "st string", "append", GroupStateTimeout.NoTimeout)
-
-
-def running_counts(stream: DataFrame, key: str, order: list[str], keep: list[str],
-                   out: str = "running_cnt", key_groups: int | None = KEY_GROUPS) -> DataFrame:
-    """For every row, the number of rows of its key so far along ``order``."""
-    fields = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
-    schema = ", ".join([f"`{c}` {fields[c]}" for c in keep] + [f"`{out}` bigint"])
-
-    sort = _sorter(order)
-
-    def fn(group, pdfs, state):
-        pdf = sort(pdfs)
-        if pdf is None:
-            return
-        seen = json.loads(state.get[0]) if state.exists else {}
-        keys = pdf[key].to_numpy()
-        run = (pdf[key].map(seen).fillna(0).astype("int64").to_numpy()
-               + pdf.groupby(key, sort=False).cumcount().to_numpy() + 1)
-        last = pd.Series(run).groupby(keys, sort=False).last()
-        seen.update({k: int(v) for k, v in last.items()})
-        state.update((json.dumps(seen),))
-        res = pdf[keep].copy()
-        res[out] = run
-        yield res
-
-    return _grouped(stream, key, key_groups).applyInPandasWithState(
-        fn, schema, "seen string", "append", GroupStateTimeout.NoTimeout)
+    position, result = _order_key(order), Row(key, "n", out)
+
+    class CountWindows(StatefulProcessor):
+        def init(self, handle):
+            self.last = handle.getValueState("last", "n long, recent array<long>")
+
+        def handleInputRows(self, key, rows, timers):
+            stored = self.last.get()
+            n, recent = (stored[0], list(stored[1])) if stored else (0, [])
+            for row in sorted(rows, key=position):
+                n, recent = n + 1, [*recent, row[value] or 0][-size:]
+                if n % slide == 0:
+                    yield result(key[0], n, sum(recent))
+            self.last.update((n, recent))
+
+        def close(self):
+            pass
+
+    return _with_state(stream, key, CountWindows(), ", ".join([*_types(stream, [key]), "n long", f"`{out}` long"]))
+
+
+class Shape(NamedTuple):
+    """A kind of window: ``by`` is ``time``, ``session`` or ``count``.
+
+    ``size`` is in seconds or rows, for a session the gap; ``slide`` is as long as ``size`` unless given.
+    """
+
+    kind: str
+    by: str
+    size: float
+    slide: float | None = None
+
+
+def keyed_windows(stream: DataFrame, key: str, ts: str, order: str | list[str], value: str | None, shapes: list[Shape],
+                  function: Callable | None = None, fields: list[str] | None = None, schema: str | None = None) -> DataFrame:
+    """Several kinds of windows per key over one pass of a stream, each handed on once, when it has ended.
+
+    ``ts`` is the time at which a row was taken in; it never decreases along ``order``. A window ends when the clock,
+    the latest ``ts`` of any row, has passed its end. Rows without a key only move the clock (see
+    :func:`keyflow.streaming.clocked.with_ticks`). Count windows fire at every row whose number is divisible by the slide.
+
+    Without ``function``, gives the sums of ``value``: ``kind, key, window_start, window_end, n, window_sum``. Time windows
+    have no ``n``, count windows no bounds.
+
+    With ``function``, the windows' rows are kept in state, and ``function(window, rows)`` is called for each window
+    that ends. ``window`` is a dict of ``kind``, ``key``, ``start``, ``end`` (microseconds since 1970) and ``n``; ``rows``
+    is a list of dicts of ``fields`` in order. It returns any number of tuples, the output rows of type ``schema``.
+    """
+    us = 1_000_000
+    timed = [(i, round(s.size * us), round((s.slide or s.size) * us)) for i, s in enumerate(shapes) if s.by == "time"]
+    gaps = [(i, round(s.size * us)) for i, s in enumerate(shapes) if s.by == "session"]
+    counted = [(i, int(s.size), int(s.slide or s.size)) for i, s in enumerate(shapes) if s.by == "count"]
+    kinds, most = [s.kind for s in shapes], max([int(s.size) for s in shapes if s.by == "count"], default=0)
+    position, kept = _order_key(order), list(fields or [])
+    record = ", ".join(["_at long", "_n long", *_types(stream, kept)])
+    schema = schema or f"kind string, {_types(stream, [key])[0]}, start long, until long, n long, window_sum long"
+    result, shapes_by = Row(*StructType.fromDDL(schema).names), [s.by for s in shapes]
+
+    class Windows(StatefulProcessor):
+        def init(self, handle):
+            self.handle = handle
+            self.open = handle.getValueState("open", "n long, timer long, recent array<long>, shape array<int>, start array<long>, "
+                                                     "until array<long>, total array<long>")
+            self.records = handle.getListState("records", record) if function else None
+
+        def load(self):
+            n, timer, recent, *windows = self.open.get() or (0, 0, [], [], [], [], [])
+            self.n, self.timer, self.recent = n, timer, list(recent)
+            self.windows = {(shape, start): [until, total] for shape, start, until, total in zip(*windows)}
+            self.rows = [tuple(r) for r in self.records.get()] if function else []
+
+        def save(self):
+            """Keep what open windows need, and wake up when the first of them ends."""
+            if self.windows:
+                ends = min(until // 1000 + 1 for until, _ in self.windows.values())
+                if not self.timer:
+                    self.handle.registerTimer(ends)
+                    self.timer = ends
+            shape, start = zip(*self.windows) if self.windows else ((), ())
+            until, total = zip(*self.windows.values()) if self.windows else ((), ())
+            self.open.update((self.n, self.timer, self.recent, list(shape), list(start), list(until), list(total)))
+            if function:
+                first = min(start, default=None)
+                needed = [r for r in self.rows if r[1] > self.n - most + 1 or first is not None and r[0] >= first]
+                self.records.put(needed) if needed else self.records.clear()
+
+        def give(self, key, shape, start, end, n, total, rows):
+            if not function:
+                yield result(kinds[shape], key, start, end, n, total)
+                return
+            window = {"kind": kinds[shape], "key": key, "start": start, "end": end, "n": n}
+            for values in function(window, [dict(zip(kept, r[2:])) for r in rows]):
+                yield result(*values)
+
+        def ended(self, key, now):
+            """Hand on the windows whose last moment lies before ``now``."""
+            for (shape, start), (until, total) in sorted(self.windows.items()):
+                if until < now:
+                    del self.windows[shape, start]
+                    yield from self.give(key, shape, start, until + (shapes_by[shape] == "time"), None, total,
+                                         [r for r in self.rows if start <= r[0] <= until])
+
+        def handleInputRows(self, key, rows, timers):
+            if key[0] is None:
+                return
+            self.load()
+            for row in sorted(rows, key=position):
+                now, amount = row["_at"], (row[value] or 0) if value else 0
+                yield from self.ended(key[0], now)
+                self.n += 1
+                if function:
+                    self.rows.append((now, self.n, *[row[c] for c in kept]))
+                # A window's last moment is the one before its end; that of a session lies a whole gap after its last row.
+                for shape, size, slide in timed:
+                    for start in range(now // slide * slide, now - size, -slide):
+                        self.windows.setdefault((shape, start), [start + size - 1, 0])[1] += amount
+                for shape, gap in gaps:
+                    start = next((s for i, s in self.windows if i == shape), now)
+                    session = self.windows.setdefault((shape, start), [now + gap, 0])
+                    session[0], session[1] = now + gap, session[1] + amount
+                if most:
+                    self.recent = [*self.recent, amount][-most:]
+                for shape, size, slide in counted:
+                    if self.n % slide == 0:
+                        yield from self.give(key[0], shape, None, None, self.n, sum(self.recent[-size:]), self.rows[-size:])
+            self.save()
+
+        def handleExpiredTimer(self, key, timers, expired):
+            self.load()
+            self.timer = 0
+            yield from self.ended(key[0], expired.getExpiryTimeInMs() * 1000)
+            self.save()
+
+        def close(self):
+            pass
+
+    # The watermark goes by the whole clock. State gets the time as a number, so rows as old as the watermark still count.
+    clocked = stream.withWatermark(ts, "0 seconds").withColumn("_at", F.unix_micros(ts))
+    columns = list(dict.fromkeys([key, "_at", *([order] if isinstance(order, str) else order), *([value] if value else []), *kept]))
+    found = _with_state(clocked.select(*columns), key, Windows(), schema, "EventTime")
+    return found if function else found.select("kind", key, _time("start").alias("window_start"), _time("until").alias("window_end"), "n", "window_sum")
+
+
+def _time(micros: str) -> Column:
+    return F.timestamp_micros(F.col(micros))
