@@ -22,6 +22,7 @@ import sys
 from pyspark.sql import functions as F
 
 from keyflow.session import build_session
+from keyflow.sources.topic import parse_start
 
 
 def _jobs():
@@ -54,8 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--files")
     st.add_argument("--kafka")
     st.add_argument("--topic", default="test")
-    st.add_argument("--starting", default="latest", choices=["latest", "earliest"],
-                    help="where a first run starts in the topic; later runs go on from their checkpoint")
+    st.add_argument("--starting", default="latest", type=parse_start,
+                    help="where a first run starts in the topic: latest, earliest or a time such as 2026-03-05T17:40:00Z; "
+                         "later runs go on from their checkpoint")
     st.add_argument("--redis", default="localhost:6379")
     args = parser.parse_args(argv)
 
@@ -84,11 +86,11 @@ def _stream(spark, args) -> int:
     from keyflow.sources.topic import stream_topic
     from keyflow.streaming import apps, jobs
     if args.app == "topic-to-list":
-        from keyflow.sinks.lists import RedisListClient
+        from keyflow.sinks.lists import RedisListClient, push_lists
         host, port = args.redis.rsplit(":", 1)
         records = stream_topic(spark, args.kafka, args.topic, args.starting)
-        q = jobs.topic_to_lists(spark, records, lambda: RedisListClient(host, int(port)), "topic-to-list",
-                                f"{args.checkpoint}/push", f"{args.checkpoint}/quarantine", trigger="processingTime")
+        push = push_lists(lambda: RedisListClient(host, int(port)), "topic-to-list", ["timestamp", "partition", "offset"])
+        q = jobs.topic_to_lists(records, push, f"{args.checkpoint}/push", f"{args.checkpoint}/quarantine", trigger="processingTime")
         q.awaitTermination()
         return 0
     if args.app not in apps.APPS:
@@ -109,7 +111,8 @@ def _stream(spark, args) -> int:
             print(f"{args.app} reads a topic: give --kafka", file=sys.stderr)
             return 2
         source = apps.weighted_lines(lines) if kind == "weighted" else lines
-    jobs.console_lines(build(source), "line", checkpoint=args.checkpoint).awaitTermination()
+    mode = "update" if args.app in apps.UPDATING else "append"
+    jobs.console_lines(build(source), "line", checkpoint=args.checkpoint, mode=mode).awaitTermination()
     return 0
 
 

@@ -8,7 +8,7 @@ stamps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.tokens import WHITESPACE, split_tokens
@@ -23,6 +23,7 @@ VALID_NUMBERS = ("1", "2", "3", "4", "5", "6", "7", "8", "9", "10")
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 WEIGHT_SEED = 42
+HOUR_US = 3_600_000_000
 
 # Stand-in weights of number-feed lines: md5 of '42:<arrival_id>', first 8 hex digits, mod 10.
 SEEDED_WEIGHT_SQL = r"""
@@ -135,3 +136,42 @@ def number_feed_quarantine(spark: SparkSession, tables: str, output: str | None
     done.where("valid").write.mode("overwrite").parquet(f"{out}/clean")
     done.where("NOT valid").write.mode("overwrite").parquet(f"{out}/quarantine")
     return done
+
+
+def hourly_gains(toks: DataFrame, ts: str, token: str, most: int = 10) -> DataFrame:
+    """Per clock hour in UTC, the ``most`` tokens whose count grew most against the hour before.
+
+    Each count goes out twice, as its hour's own and as the next hour's previous one, so both meet in one aggregate
+    instead of a join. Ranks use only the best rows of each task. Ties go to the larger count, then to the lower token.
+    """
+    hour = (F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(HOUR_US))).alias("hour")
+    counts = toks.groupBy(hour, token).agg(F.count(F.lit(1)).alias("cnt"))
+    none = F.lit(0).cast("bigint")
+    both = counts.select(token, F.inline(F.array(
+        F.struct("hour", F.col("cnt").alias("now"), none.alias("before")),
+        F.struct((F.col("hour") + HOUR_US).alias("hour"), none.alias("now"), F.col("cnt").alias("before")))))
+    grown = (both.groupBy("hour", token).agg(F.sum("now").alias("cnt"), F.sum("before").alias("prev_cnt"))
+             .withColumn("gain", F.col("cnt") - F.col("prev_cnt")).where("gain > 0"))
+    best = Window.partitionBy("hour").orderBy(F.desc("gain"), F.desc("cnt"), token)
+    ranked = grown.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return ranked.select(F.timestamp_micros("hour").alias("hour_start"), "rank", token, "cnt", "prev_cnt", "gain")
+
+
+def trending_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten words of the words feed that gained most in each hour."""
+    lines = read_table(spark, tables, TABLE).where(F.col("feed") == "words")
+    words = lines.select("arrived_at", F.explode(F.split("value", WHITESPACE)).alias("word")).where("word <> ''")
+    return hourly_gains(words, "arrived_at", "word")
+
+
+# Per hour, the ten words of the words feed whose count grew most against the hour before.
+TRENDING_WORDS_SQL = rf"""
+WITH words AS (
+  SELECT date_trunc('hour', arrived_at) AS hour, unnest(regexp_split_to_array(value, '{_WS}')) AS word
+  FROM socket_lines WHERE feed = 'words'),
+counts AS (SELECT hour, word, count(*) AS cnt FROM words WHERE word <> '' GROUP BY ALL)
+SELECT a.hour AS hour_start, row_number() OVER (PARTITION BY a.hour ORDER BY a.cnt - coalesce(b.cnt, 0) DESC, a.cnt DESC, a.word)::INT AS rank,
+       a.word, a.cnt, coalesce(b.cnt, 0) AS prev_cnt, a.cnt - coalesce(b.cnt, 0) AS gain
+FROM counts a LEFT JOIN counts b ON b.word = a.word AND b.hour = a.hour - INTERVAL 1 HOUR
+WHERE a.cnt > coalesce(b.cnt, 0) QUALIFY rank <= 10
+"""

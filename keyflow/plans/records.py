@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from keyflow.functions.reports import count_report, time_report
 from keyflow.operators.dedupe import first_arrival
 from keyflow.operators.scan import ROWS_PER_BUCKET, plan_buckets, prefix_aggregate
+from keyflow.operators.sessions import apply_to_sessions
 from keyflow.operators.windows import (count_window_contents, count_window_sum, session_sum,
                                        time_window_sum, window_contents)
 from keyflow.session import run_folder
-from keyflow.sinks.tables import merge_into, read_merged
+from keyflow.sinks.tables import MergedTable
 from keyflow.sources.files import read_table
 
 TABLE = "weighted_records"
+HOT_TABLE = "hot_key_records"
 # Window settings of the record jobs.
 TUMBLING = "10 seconds"
 SLIDING_SIZE, SLIDING_SLIDE = "10 seconds", "5 seconds"
@@ -72,7 +74,7 @@ def running_weight_sum(spark: SparkSession, tables: str,
 def hot_key_running_weight_sum(spark: SparkSession, tables: str,
                                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running per-key weight totals of ``hot_key_records``, where one key has a third of the records."""
-    return _running_sum(read_table(spark, tables, "hot_key_records"), rows_per_bucket)
+    return _running_sum(read_table(spark, tables, HOT_TABLE), rows_per_bucket)
 
 
 def _count_windows(spark: SparkSession, tables: str, slide: int, rows_per_bucket: int) -> DataFrame:
@@ -207,6 +209,53 @@ def late_arrival_flags(spark: SparkSession, tables: str, output: str | None = No
     return flags
 
 
+def session_contents(spark: SparkSession, tables: str) -> DataFrame:
+    """What a user function receives for each processing-time session of the hot-key feed: its records, numbered in order."""
+    def number(session, rows):
+        for pos, row in enumerate(rows, 1):
+            yield row["arrival_seq"], row["record_id"], row["key"], session["start"], session["end"], pos, row["weight"]
+
+    kept = kept_records(read_table(spark, tables, HOT_TABLE)).select("arrival_seq", "record_id", "key", "weight", "arrival_ts")
+    found = apply_to_sessions(kept, ["key"], "arrival_ts", ["arrival_ts", "arrival_seq"], SESSION_GAP_SECONDS, number,
+                              "arrival_seq long, record_id long, key string, session_start long, session_end long, pos long, weight int")
+    return found.withColumns({c: F.timestamp_micros(c) for c in ("session_start", "session_end")})
+
+
+# Watermark delays that the delay report compares, in seconds.
+DELAYS_S = (0, 10, 60, 120, 7200, 21600)
+
+
+def watermark_losses(first: DataFrame, delays_s: tuple[int, ...] = DELAYS_S, size_s: int = 10, buckets=None) -> DataFrame:
+    """What windows of ``size_s`` seconds of event time lose to late records under each watermark delay.
+
+    ``first`` has each record once. How far the latest event time had passed the end of a record's window when it
+    arrived tells at once under which delays it is lost, so one pass over the records judges all delays. Records are
+    then added up per window and the windows into one row for each delay.
+    """
+    timed = first.where(F.col("key").isNotNull() & F.col("event_ts").isNotNull()).withColumn("_kf_e", F.unix_micros("event_ts"))
+    marked = prefix_aggregate(timed, [], ["arrival_seq"], "_kf_e", how="max", out="_kf_mark", inclusive=False,
+                              buckets=buckets, bucket_value=F.col("arrival_seq"))
+    start = F.floor(F.col("_kf_e") / (size_s * 1_000_000))
+    passed = F.col("_kf_mark") - (start + 1) * size_s * 1_000_000
+    rows = marked.select("key", start.alias("start"), "weight", passed.alias("passed"))
+    lost = {d: F.col("passed") >= d * 1_000_000 for d in delays_s}
+    windows = rows.groupBy("key", "start").agg(
+        F.count(F.lit(1)).alias("records"), *[F.count_if(lost[d]).alias(f"lost_{d}") for d in delays_s],
+        *[F.sum(F.when(lost[d], F.col("weight"))).alias(f"weight_{d}") for d in delays_s])
+    by_delay = F.array(*[F.struct(
+        F.lit(d).alias("delay_s"), F.coalesce(F.sum(f"lost_{d}"), F.lit(0)).alias("lost_records"),
+        F.coalesce(F.sum(f"weight_{d}"), F.lit(0)).cast("bigint").alias("lost_weight"), F.count_if(F.col(f"lost_{d}") > 0).alias("short_windows"),
+        F.count_if(F.col(f"lost_{d}") == F.col("records")).alias("lost_windows")) for d in delays_s])
+    return windows.agg(by_delay.alias("delays")).select(F.inline("delays"))
+
+
+def watermark_delay_report(spark: SparkSession, tables: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Records and 10-second windows that would be lost under watermark delays from none to six hours."""
+    raw = _raw(spark, tables)
+    buckets = plan_buckets(raw, F.col("arrival_seq"), rows_per_bucket)
+    return watermark_losses(first_deliveries(raw), buckets=buckets)
+
+
 COUNT_SESSION_GAP = 10
 
 
@@ -247,19 +296,22 @@ def count_session_window(spark: SparkSession, tables: str,
 DEDUP_COLUMNS = ["record_id", "arrival_seq", "key", "weight", "event_ts", "arrival_ts"]
 
 
-def write_first_deliveries(spark: SparkSession, raw: DataFrame, output: str) -> None:
+def write_first_deliveries(raw: DataFrame, output: str) -> None:
     """Merge the first delivery of each record of ``raw`` into the table at ``output``.
 
     Rerunning over the same or an overlapping input leaves the table as it
     is; an earlier delivery seen later replaces a stored later one, never the
     other way round.
     """
-    merge_into(spark, first_deliveries(raw).select(*DEDUP_COLUMNS), output, ["record_id"],
-               order="arrival_seq")
+    _first_deliveries_table(output).merge(raw.select(*DEDUP_COLUMNS))
+
+
+def _first_deliveries_table(output: str) -> MergedTable:
+    return MergedTable(output, ("record_id",), "arrival_seq")
 
 
 def dedup_weighted_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A clean copy of the record feed with every record once, at its first arrival."""
     out = output or run_folder(spark, "dedup_weighted_records")
-    write_first_deliveries(spark, _raw(spark, tables), out)
-    return read_merged(spark, out).select(*DEDUP_COLUMNS)
+    write_first_deliveries(_raw(spark, tables), out)
+    return _first_deliveries_table(out).read(spark).select(*DEDUP_COLUMNS)

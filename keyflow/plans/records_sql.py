@@ -194,3 +194,33 @@ FROM w
 
 # The same running totals over the feed in which one key dominates.
 HOT_KEY_RUNNING_WEIGHT_SUM_SQL = RUNNING_WEIGHT_SUM_SQL.replace("weighted_records", "hot_key_records")
+
+# What 10-second event-time windows lose to late records under several watermark delays.
+WATERMARK_DELAY_SQL = _KEPT + rf"""
+, timed AS (
+  SELECT key, weight, time_bucket(INTERVAL 10 SECOND, event_ts, {_EPOCH}) AS start,
+         max(event_ts) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM kept WHERE event_ts IS NOT NULL),
+judged AS (
+  SELECT d AS delay_s, key, start, weight, coalesce(start + INTERVAL 10 SECOND <= mark - to_seconds(d), FALSE) AS lost
+  FROM timed, (VALUES (0), (10), (60), (120), (7200), (21600)) delays(d)),
+windows AS (
+  SELECT delay_s, count(*) FILTER (lost) AS lost, sum(weight) FILTER (lost) AS weight, count(*) AS records
+  FROM judged GROUP BY delay_s, key, start)
+SELECT delay_s, sum(lost)::BIGINT AS lost_records, coalesce(sum(weight), 0)::BIGINT AS lost_weight,
+       count(*) FILTER (lost > 0) AS short_windows, count(*) FILTER (lost = records) AS lost_windows
+FROM windows GROUP BY delay_s
+"""
+
+# Each record of the hot-key feed with its processing-time session and place in it.
+SESSION_CONTENTS_SQL = r"""
+WITH kept AS (
+  SELECT * FROM (SELECT * FROM hot_key_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY arrival_seq) = 1)
+  WHERE key IS NOT NULL),
+gaps AS (SELECT *, coalesce(arrival_ts - lag(arrival_ts) OVER w > INTERVAL 10 SECOND, FALSE) AS cut
+         FROM kept WINDOW w AS (PARTITION BY key ORDER BY arrival_ts, arrival_seq)),
+numbered AS (SELECT *, count(*) FILTER (cut) OVER (PARTITION BY key ORDER BY arrival_ts, arrival_seq) AS session FROM gaps)
+SELECT arrival_seq, record_id, key, min(arrival_ts) OVER s AS session_start, max(arrival_ts) OVER s + INTERVAL 10 SECOND AS session_end,
+       row_number() OVER (PARTITION BY key, session ORDER BY arrival_ts, arrival_seq) AS pos, weight
+FROM numbered WINDOW s AS (PARTITION BY key, session)
+"""

@@ -17,7 +17,7 @@ from keyflow.operators.offsets import next_commits, records_after_commits
 from keyflow.operators.scan import ROWS_PER_BUCKET, plan_buckets, prefix_aggregate
 from keyflow.session import run_folder
 from keyflow.sinks.lists import list_contents
-from keyflow.sinks.tables import merge_into, read_merged
+from keyflow.sinks.tables import MergedTable
 from keyflow.sinks.topic import append_log
 from keyflow.sources.files import read_table
 from keyflow.sources.topic import RECORD_COLUMNS, distinct_records, read_log
@@ -88,15 +88,10 @@ def running_word_count(spark: SparkSession, tables: str,
     return running_word_counts(word_occurrences(distinct_records(raw)), buckets)
 
 
-def topic_to_list(spark: SparkSession, tables: str,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def topic_to_list(spark: SparkSession, tables: str) -> DataFrame:
     """The lists after pushing every test-topic value onto the head of ``l_words``."""
-    raw = read_table(spark, tables, TABLE).where(F.col("topic") == TOPIC)
-    buckets = plan_buckets(raw, F.unix_micros("timestamp"), rows_per_bucket)
-    pushes = tagged_values(distinct_records(raw))
-    snapshot = read_table(spark, tables, "list_snapshot")
-    return list_contents(snapshot, pushes, LIST_KEY, ["timestamp", "partition", "offset"],
-                         buckets=buckets, bucket_value=F.unix_micros("timestamp"))
+    pushes = tagged_values(_records(spark, tables))
+    return list_contents(read_table(spark, tables, "list_snapshot"), pushes, ["timestamp", "partition", "offset"])
 
 
 def resume_from_committed_offsets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -128,9 +123,38 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
 def dedup_topic_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A clean copy of the whole log with every record once, merged by its id."""
     out = output or run_folder(spark, "dedup_topic_records")
-    merge_into(spark, _records(spark, tables, None).select(*RECORD_COLUMNS), out,
-               ["topic", "partition", "offset"])
-    return read_merged(spark, out).select(*RECORD_COLUMNS)
+    table = MergedTable(out, ("topic", "partition", "offset"))
+    table.merge(read_table(spark, tables, TABLE).select(*RECORD_COLUMNS))
+    return table.read(spark).select(*RECORD_COLUMNS)
+
+
+def latest_values(records: DataFrame) -> DataFrame:
+    """Records with a key, as rows for a table of the latest record per partition and key."""
+    return records.where(F.col("key").isNotNull()).select("partition", "key", "value", "offset", "timestamp")
+
+
+def latest_value_table(path: str) -> MergedTable:
+    """The table of the latest record per partition and key.
+
+    A record without a value deletes its key. Such records are kept in the table, so that an older piece of the log
+    that comes later can't bring the key back; :func:`current_values` leaves them out.
+    """
+    return MergedTable(path, ("partition", "key"), "offset", newest=True)
+
+
+def current_values(table: DataFrame) -> DataFrame:
+    """The rows of keys that have a value."""
+    return table.where(F.col("value").isNotNull())
+
+
+def latest_value_per_key(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The test topic's current value per partition and key, merged into the table at ``output``.
+
+    Run it again with further pieces of the log to keep the table up to date. Pieces may overlap and come in any order.
+    """
+    table = latest_value_table(output or run_folder(spark, "latest_value_per_key"))
+    table.merge(latest_values(read_table(spark, tables, TABLE).where(F.col("topic") == TOPIC)))
+    return current_values(table.read(spark)).select("partition", "key", "value", "offset", "timestamp")
 
 
 ROUND_TRIP_TOPIC = "test-copy"

@@ -92,3 +92,11 @@ SELECT key, value, count(*)::BIGINT AS cnt
 FROM (SELECT DISTINCT "partition", "offset", key, value FROM topic_records WHERE topic = 'test')
 GROUP BY key, value
 """
+
+# The latest record with a value per partition and key of the test topic.
+LATEST_VALUE_SQL = r"""
+SELECT partition, key, value, "offset", timestamp FROM (
+  SELECT * FROM topic_records WHERE topic = 'test' AND key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) = 1)
+WHERE value IS NOT NULL
+"""

@@ -1,10 +1,11 @@
 """Pushing values onto the head of named lists in a key-value store.
 
-Two forms are offered:
+Lists are rows ``(list_key, position, value)`` with position 0 at the head. Three forms are offered:
 
-* :func:`list_contents` computes, as a table, what the lists hold after the
-  pushes: ``(list_key, position, value)`` with position 0 at the head.
-* :func:`push_lists` is a ``foreachBatch`` sink that performs the pushes.
+* :func:`list_contents` computes what the lists hold after pushing a table of values.
+* :class:`ListTable` keeps lists as a table. Streams push to it in parallel, and it remembers the record that each
+  element came from, so a record is in a list once, however often its micro-batch is delivered.
+* :func:`push_lists` is a ``foreachBatch`` sink that pushes to a key-value store.
   Each list is written by one task, in push order, in chunks; every chunk is
   pushed together with a progress marker by an atomic client call, and
   chunks whose marker is already present are skipped. A retried task or a
@@ -14,13 +15,14 @@ Two forms are offered:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.scan import Buckets, prefix_aggregate
-from keyflow.session import materialize
+from keyflow.operators.ordering import number_by_range
+from keyflow.sinks.tables import MergedTable
 
 CHUNK = 500
 
@@ -31,28 +33,44 @@ class ListClient(Protocol):
         was recorded; record it in the same atomic step. True if pushed."""
 
 
-def list_contents(snapshot: DataFrame, pushes: DataFrame, list_key: str, order: list[str],
-                  value: str = "value", buckets: Buckets | None = None,
-                  bucket_value=None) -> DataFrame:
-    """The lists after pushing ``pushes`` (in ``order``) onto the head of ``list_key``.
+def list_contents(snapshot: DataFrame, pushes: DataFrame, order: list[str]) -> DataFrame:
+    """The lists of ``snapshot`` after pushing the values of ``pushes`` (``list_key, value``) onto their heads in ``order``.
 
-    The last value pushed ends at position 0. A new element's position is the
-    number of elements pushed after it, a running count in descending push
-    order (split by ``buckets`` when large). Old elements of the list move
-    down by the number of pushes; other lists are unchanged.
+    The last value pushed ends at position 0, old elements follow the new ones, and lists without pushes are unchanged.
+    ``order`` must tell all pushes to a list apart. Pushes are numbered in ranges of the order, so a long list is no
+    task's alone.
     """
-    snap = snapshot.select("list_key", "position", "value").distinct()
-    pushes = materialize(pushes.select(*order, value), "list-pushes")
-    n_new = pushes.count()
-    new = prefix_aggregate(pushes.select(*order, F.col(value).alias("value")), [], order, F.lit(1),
-                           how="count", out="position", inclusive=False, descending=True,
-                           buckets=buckets, bucket_value=bucket_value)
-    new = new.select(F.lit(list_key).alias("list_key"), F.col("position").cast("bigint"), "value")
-    target = F.col("list_key") == F.lit(list_key)
-    old = snap.where(target).select("list_key", (F.col("position") + F.lit(n_new)).alias("position"),
-                                    "value")
-    other = snap.where(~target)
-    return new.unionByName(old).unionByName(other)
+    new = number_by_range(pushes.select("list_key", "value", *order), ["list_key"], order)
+    pushed = new.groupBy("list_key").agg(F.count(F.lit(1)).alias("pushed"))
+    old = snapshot.select("list_key", "position", "value").distinct().join(pushed, "list_key", "left")
+    return new.select("list_key", (F.col("size") - 1 - F.col("pos")).alias("position"), "value").unionByName(
+        old.select("list_key", (F.col("position") + F.coalesce("pushed", F.lit(0))).alias("position"), "value"))
+
+
+@dataclass(frozen=True)
+class ListTable:
+    """Lists kept in the folder ``path``, with the record that each element came from (columns ``record``)."""
+
+    path: str
+    record: tuple[str, ...] = ("topic", "partition", "offset")
+    order: tuple[str, ...] = ("timestamp", "partition", "offset")
+
+    @property
+    def _pushes(self) -> MergedTable:
+        return MergedTable(self.path, ("list_key", *self.record), "batch")
+
+    def push(self, batch: DataFrame, batch_id: int) -> None:
+        """Push ``list_key, value`` of a micro-batch in order; a ``foreachBatch`` function.
+
+        Pushing a batch again, after a push in part or in full, changes nothing. A record that an earlier batch
+        brought keeps its place.
+        """
+        columns = dict.fromkeys(["list_key", "value", *self.record, *self.order])
+        self._pushes.merge(batch.select(*columns, F.lit(batch_id).cast("long").alias("batch")))
+
+    def read(self, spark: SparkSession, snapshot: DataFrame) -> DataFrame:
+        """All lists: the elements of ``snapshot``, there before the first push, and those pushed since."""
+        return list_contents(snapshot, self._pushes.read(spark), ["batch", *self.order])
 
 
 def push_lists(client_factory: Callable[[], ListClient], query_name: str, order: list[str],

@@ -7,6 +7,8 @@ partition int, offset bigint, timestamp timestamp, timestampType int``;
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,31 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
     return reader.load().select(*RECORD_COLUMNS)
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
+def parse_start(text: str) -> str | dt.datetime:
+    """Where reading starts: ``latest``, ``earliest`` or an ISO 8601 time, in UTC unless it names a zone."""
+    if text in ("latest", "earliest"):
+        return text
+    time = dt.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
+def start_options(starting: str | dt.datetime) -> dict[str, str]:
+    """The Kafka source's options for a start at ``latest``, ``earliest``, a JSON offset map or a time.
+
+    With a time, each partition starts at its first record of that time or later. One without such a record starts
+    at its end.
+    """
+    if isinstance(starting, dt.datetime):
+        return {"startingTimestamp": str(round(starting.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+    return {"startingOffsets": starting}
+
+
+def stream_topic(spark: SparkSession, servers: str, topic: str, starting: str | dt.datetime = "latest",
                  max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
-    """A topic as a stream; offsets are tracked in the query's checkpoint."""
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting))
+    """A topic as a stream; ``starting`` (see :func:`start_options`) is for a first run, later ones follow the checkpoint."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    for k, v in start_options(starting).items():
+        reader = reader.option(k, v)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in options.items():
@@ -50,3 +72,16 @@ def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFr
 def distinct_records(df: DataFrame) -> DataFrame:
     """Each record once: copies delivered twice are equal in every field."""
     return df.distinct()
+
+
+def start_offsets(log: DataFrame, starting: dt.datetime) -> DataFrame:
+    """For each partition of a captured log, the smallest offset (``first``) of a record stamped ``starting`` or later.
+
+    Partitions without such a record have no row.
+    """
+    return log.where(F.col("timestamp") >= F.lit(starting)).groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+
+
+def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records of a log, or of a stream of it, from the offsets ``starts`` on, whatever their timestamps."""
+    return records.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("first")).drop("first")

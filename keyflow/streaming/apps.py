@@ -25,7 +25,8 @@ from keyflow.functions.tokens import SPACE, WHITESPACE, split_tokens
 from keyflow.functions.weights import seeded_weight
 from keyflow.streaming import stateful
 from keyflow.streaming.clocked import with_ticks
-from keyflow.streaming.jobs import clocked_session_lines, clocked_window_reports, sliding_token_counts
+from keyflow.streaming.jobs import (clocked_session_lines, clocked_window_reports, feed_windows, record_lines,
+                                    sliding_token_counts)
 
 
 # Columns that order weighted rows within a micro-batch.
@@ -122,7 +123,25 @@ def sliding_time_sum(weighted: DataFrame, size_s: float = 10, slide_s: float = 5
     return _both(wins, pair_text("key", "window_sum"), F.col("report"))
 
 
+def all_windows(weighted: DataFrame) -> DataFrame:
+    """All kinds of windows over the same weighed lines: a ``(key,sum)`` line and a report line for each."""
+    rows = with_ticks(weighted.select("key", "arrived_at", *ORDER, "weight"), "arrived_at")
+    return _both(feed_windows(rows, "arrived_at", ORDER), pair_text("key", "window_sum"), F.col("report"))
+
+
+def live_word_count(records: DataFrame) -> DataFrame:
+    """Words of the log with their counts so far, ``(word,count)`` lines whenever a count changes."""
+    words = record_lines(records).select(F.explode(split_tokens("value", SPACE)).alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.withColumn("line", pair_text("word", "cnt"))
+
+
+# Apps whose lines replace earlier ones: a count goes out again when it has changed.
+UPDATING = {"live-word-count"}
+
 APPS = {
+    "all-windows": ("weighted", all_windows),
+    "live-word-count": ("records", live_word_count),
     "sliding-word-count": ("lines", sliding_word_count),
     "sliding-number-frequency": ("lines", sliding_number_frequency),
     "running-word-count": ("records", running_word_count),

@@ -8,14 +8,15 @@ stopped by the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.reports import count_report, pair_text, time_report
+from keyflow.functions.text import decode_utf8
 from keyflow.functions.tokens import SPACE, split_tokens
 from keyflow.operators.windows import session_bounds, session_column
-from keyflow.sinks.tables import merge_into
+from keyflow.sinks.tables import MergedTable
 from keyflow.streaming import stateful
 from keyflow.streaming.clocked import clocked_sessions, clocked_windows
 
@@ -118,6 +119,18 @@ def count_window_fan_out(kept: DataFrame, sums_path: str, reports_path: str, che
             .trigger(availableNow=True).start())
 
 
+def print_lines(*lines: Column):
+    """A fan-out output that prints the text columns ``lines`` of each row to the console, one below the other.
+
+    Rows come to the driver one partition at a time.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.select(F.concat_ws("\n", *lines)).toLocalIterator():
+            print(row[0], flush=True)
+
+    return sink
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Rows written by :func:`parquet_output`, without the batch columns."""
     return spark.read.parquet(path).drop("_batch", "batch")
@@ -164,35 +177,37 @@ def event_time_sessions(raw: DataFrame, gap_s: float = 10, watermark: str = "1 m
     return agg.select("key", *session_bounds("s"), "window_sum", "records")
 
 
-def word_count_upserts(spark: SparkSession, lines: DataFrame, table: str, checkpoint: str,
-                       sep: str = SPACE) -> StreamingQuery:
+def word_count_table(path: str) -> MergedTable:
+    """The table that :func:`word_count_upserts` keeps: a word's largest count is its latest."""
+    return MergedTable(path, ("word",), "cnt", newest=True)
+
+
+def word_count_upserts(lines: DataFrame, table: str, checkpoint: str, sep: str = SPACE, console: bool = False) -> StreamingQuery:
     """Word counts of a stream of lines, kept current in the table at ``table``.
 
     A streaming aggregate holds each word's count in state; every micro-batch
-    upserts the words whose counts changed into the table (update mode), so
-    a restart neither loses nor double counts a line.
+    adds the words whose counts changed to the table (update mode), so
+    a restart neither loses nor double counts a line. With ``console``, these words
+    are also printed as ``(word,count)`` lines.
     """
+    current = word_count_table(table)
+    outputs = {"table": lambda batch, _: current.merge(batch)}
+    if console:
+        outputs["console"] = print_lines(pair_text("word", "cnt"))
     counts = (lines.select(F.explode(split_tokens("value", sep)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch, table, ["word"], replace=True)
-
-    return (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    return (counts.writeStream.outputMode("update").foreachBatch(fan_out(outputs))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def console_lines(df: DataFrame, line: str, checkpoint: str | None = None,
-                  trigger: str = "processingTime", interval: str = "1 second") -> StreamingQuery:
+def console_lines(df: DataFrame, line: str, checkpoint: str | None = None, trigger: str = "processingTime",
+                  interval: str = "1 second", mode: str = "append") -> StreamingQuery:
     """Print every row of the text column ``line`` of a stream, whole, to the console.
 
     Rows come to the driver one partition at a time.
     """
-    def show(batch: DataFrame, batch_id: int) -> None:
-        for row in batch.toLocalIterator():
-            print(row[0], flush=True)
-
-    w = df.select(line).writeStream.foreachBatch(show).outputMode("append")
+    w = df.select(line).writeStream.foreachBatch(print_lines(F.col(line))).outputMode(mode)
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime=interval)
@@ -226,20 +241,18 @@ def clocked_window_fan_out(rows: DataFrame, sums_path: str, reports_path: str, c
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def topic_to_lists(spark: SparkSession, records: DataFrame, client_factory, query_name: str, checkpoint: str,
-                   quarantine: str, list_key: str = "l_words", trigger: str = "availableNow") -> StreamingQuery:
+def topic_to_lists(records: DataFrame, push, checkpoint: str, quarantine: str, list_key: str = "l_words",
+                   trigger: str = "availableNow") -> StreamingQuery:
     """Push every decodable value of a log stream onto the head of ``list_key``, once for each record.
 
+    ``push`` takes a micro-batch and its id: :meth:`keyflow.sinks.lists.ListTable.push`, which keeps the lists as a
+    table, or what :func:`keyflow.sinks.lists.push_lists` gives for a key-value store.
+
     Each micro-batch sets aside null and undecodable values (with their
     partition, offset and raw bytes) under ``<quarantine>/batch=<id>``, then
-    pushes the rest in (timestamp, partition, offset) order through
-    :func:`keyflow.sinks.lists.push_lists`, whose per-chunk markers make a
-    replayed batch a no-op.
+    pushes the rest in (timestamp, partition, offset) order. Both kinds of
+    store know what a batch has pushed already, so a batch may come again.
     """
-    from keyflow.functions.text import decode_utf8
-    from keyflow.sinks.lists import push_lists
-    push = push_lists(client_factory, query_name, ["timestamp", "partition", "offset"])
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("value_text", decode_utf8("value"))
         batch.persist()
@@ -248,7 +261,7 @@ def topic_to_lists(spark: SparkSession, records: DataFrame, client_factory, quer
              .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
             push(batch.where(F.col("value_text").isNotNull())
                  .select(F.lit(list_key).alias("list_key"), F.col("value_text").alias("value"),
-                         "timestamp", "partition", "offset"), batch_id)
+                         "timestamp", "topic", "partition", "offset"), batch_id)
         finally:
             batch.unpersist()
 
@@ -265,10 +278,42 @@ def running_word_count_stream(records: DataFrame, out: str, checkpoint: str) ->
     occurrences are ordered by timestamp, partition, offset and position;
     across micro-batches, by arrival.
     """
-    from keyflow.functions.text import decode_utf8
     occ = (records.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"),
                           decode_utf8("value").alias("text"))
            .select("partition", "offset", "ts_us", F.posexplode(split_tokens("text", SPACE)).alias("pos", "word")))
     counted = stateful.running_counts(occ, "word", ["ts_us", "partition", "offset", "pos"],
                                       ["partition", "offset", "pos", "word"])
     return start_files(counted, out, checkpoint)
+
+
+# The windows over the line feed: 10 seconds of the clock, sessions that end after 10 idle seconds, and three lines.
+FEED_WINDOWS = [
+    stateful.Shape("tumbling_time", "time", 10),
+    stateful.Shape("sliding_time", "time", 10, 5),
+    stateful.Shape("session", "session", 10),
+    stateful.Shape("tumbling_count", "count", 3),
+    stateful.Shape("sliding_count", "count", 3, 2),
+]
+
+
+def feed_windows(weighted: DataFrame, ts: str, order: str | list[str]) -> DataFrame:
+    """All windows of :data:`FEED_WINDOWS` over one stream of ``key, weight`` rows, with report lines.
+
+    A row is weighed once, before it reaches the windows, so it counts the same in all of them.
+    """
+    sums = stateful.keyed_windows(weighted, "key", ts, order, "weight", FEED_WINDOWS)
+    return sums.withColumn("report", F.when(F.col("n").isNull(), time_report("key", "window_sum", "window_start", "window_end"))
+                           .otherwise(count_report("key", "window_sum")))
+
+
+def feed_window_stage(weighted: DataFrame, out: str, checkpoint: str, ts: str, order: str | list[str]) -> StreamingQuery:
+    """:func:`feed_windows` written to ``out`` (see :func:`read_batches`) and printed: ``(key,sum)`` and the report of each window."""
+    both = fan_out({"table": parquet_output(out), "console": print_lines(pair_text("key", "window_sum"), F.col("report"))})
+    return (feed_windows(weighted, ts, order).writeStream.foreachBatch(both).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def record_lines(records: DataFrame) -> DataFrame:
+    """The decodable values of a log stream as lines, each record once."""
+    once = records.select("topic", "partition", "offset", "value").dropDuplicates(["topic", "partition", "offset"])
+    return once.select(decode_utf8("value").alias("value")).where(F.col("value").isNotNull())

@@ -55,7 +55,7 @@ def running_totals(stream: DataFrame, key: str, order: str | list[str], value: s
         def init(self, handle):
             self.total = handle.getValueState("total", "total long")
 
-        def handleInputRows(self, key, rows, timers):
+        def handleInputRows(self, key, rows, timerValues):
             stored = self.total.get()
             total = stored[0] if stored else 0
             for row in sorted(rows, key=position):
@@ -90,7 +90,7 @@ def count_windows(stream: DataFrame, key: str, order: str | list[str], value: st
         def init(self, handle):
             self.last = handle.getValueState("last", "n long, recent array<long>")
 
-        def handleInputRows(self, key, rows, timers):
+        def handleInputRows(self, key, rows, timerValues):
             stored = self.last.get()
             n, recent = (stored[0], list(stored[1])) if stored else (0, [])
             for row in sorted(rows, key=position):
@@ -186,7 +186,7 @@ def keyed_windows(stream: DataFrame, key: str, ts: str, order: str | list[str],
                     yield from self.give(key, shape, start, until + (shapes_by[shape] == "time"), None, total,
                                          [r for r in self.rows if start <= r[0] <= until])
 
-        def handleInputRows(self, key, rows, timers):
+        def handleInputRows(self, key, rows, timerValues):
             if key[0] is None:
                 return
             self.load()
@@ -211,10 +211,10 @@ def keyed_windows(stream: DataFrame, key: str, ts: str, order: str | list[str],
                         yield from self.give(key[0], shape, None, None, self.n, sum(self.recent[-size:]), self.rows[-size:])
             self.save()
 
-        def handleExpiredTimer(self, key, timers, expired):
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
             self.load()
             self.timer = 0
-            yield from self.ended(key[0], expired.getExpiryTimeInMs() * 1000)
+            yield from self.ended(key[0], timerValues.getCurrentWatermarkInMs() * 1000)
             self.save()
 
         def close(self):

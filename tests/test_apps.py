@@ -9,7 +9,7 @@ from keyflow.streaming import apps, jobs
 from tests.test_streams import _until
 
 LINES = ["a b", "b", "7", "7", " 7", "a b", "a b", "c"]
-CLOCKED = {"sliding-word-count", "sliding-number-frequency", "session-sum", "tumbling-time-report", "sliding-time-sum"}
+CLOCKED = {"sliding-word-count", "sliding-number-frequency", "session-sum", "tumbling-time-report", "sliding-time-sum", "all-windows"}
 
 
 @pytest.mark.parametrize("name", sorted(n for n, (kind, _) in apps.APPS.items() if kind != "records"))
@@ -22,7 +22,7 @@ def test_line_apps(spark, scratch, name):
     if name in CLOCKED:
         table = name.replace("-", "_")
         query = (out.writeStream.format("memory").queryName(table).option("checkpointLocation", f"{scratch}/ck").start())
-        want = {"sliding-word-count": 20, "sliding-number-frequency": 20, "session-sum": 10, "tumbling-time-report": 5, "sliding-time-sum": 20}
+        want = {"sliding-word-count": 20, "sliding-number-frequency": 20, "session-sum": 10, "tumbling-time-report": 5, "sliding-time-sum": 20, "all-windows": 46}
         got = [r["line"] for r in _until(query, lambda: spark.table(table), want[name])]
     else:
         jobs.finish(jobs.start_files(out, f"{scratch}/out", f"{scratch}/ck"))
@@ -38,6 +38,8 @@ def test_line_apps(spark, scratch, name):
     elif name == "session-sum":
         assert sorted(g.split(",")[0] for g in got if g[0] == "(") == ["( 7", "(7", "(a b", "(b", "(c"]
         assert sum(g.startswith("key:") for g in got) == 5
+    elif name == "all-windows":  # 5 keys: a tumbling, two sliding windows and a session each; three and four lines fill count windows
+        assert len(got) == 2 * (5 * 4 + 3) and sum("maxTimeStamp" in g for g in got) == 3
     elif name == "sliding-time-sum":
         assert sum(g.startswith("(a b,") for g in got) == 2 and sum(g.startswith("key:a b value: ") for g in got) == 2
     else:

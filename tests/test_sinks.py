@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.offsets import consumer_lag, latest_commits, records_after_commits, starting_offsets_json
 from keyflow.sinks.files import write_delimited
-from keyflow.sinks.lists import list_contents, push_lists
-from keyflow.sinks.tables import merge_into, read_merged
+from keyflow.sinks.lists import ListTable, list_contents, push_lists
+from keyflow.sinks.tables import PIECES, MergedTable
 from keyflow.sinks.topic import append_log
 from keyflow.sources.files import read_lines
 from keyflow.sources.topic import read_log
@@ -17,31 +17,83 @@ REC = "record_id long, arrival_seq long, key string"
 
 
 def test_merge_keeps_earliest_and_is_idempotent(spark, scratch):
-    table = f"{scratch}/t"
+    table = MergedTable(f"{scratch}/t", ("record_id",), "arrival_seq")
     first = spark.createDataFrame([(1, 10, "a"), (2, 20, "b"), (3, 30, None)], REC)
-    merge_into(spark, first, table, ["record_id"], order="arrival_seq", buckets=4)
-    merge_into(spark, first, table, ["record_id"], order="arrival_seq", buckets=4)
+    table.merge(first)
+    table.merge(first)
     overlap = spark.createDataFrame([(2, 5, "b2"), (3, 40, "c"), (4, 41, "d")], REC)
-    merge_into(spark, overlap, table, ["record_id"], order="arrival_seq", buckets=4)
-    got = sorted(tuple(r) for r in read_merged(spark, table).select("record_id", "arrival_seq", "key").collect())
+    table.merge(overlap)
+    got = sorted(tuple(r) for r in table.read(spark).select("record_id", "arrival_seq", "key").collect())
     assert got == [(1, 10, "a"), (2, 5, "b2"), (3, 30, None), (4, 41, "d")]
 
 
 def test_merge_upsert_replaces(spark, scratch):
-    table = f"{scratch}/t"
-    merge_into(spark, spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt long"), table, ["word"],
-               replace=True, buckets=2)
-    merge_into(spark, spark.createDataFrame([("b", 5), ("c", 1)], "word string, cnt long"), table, ["word"],
-               replace=True, buckets=2)
-    got = sorted(tuple(r) for r in read_merged(spark, table).collect())
+    table = MergedTable(f"{scratch}/t", ("word",), "cnt", newest=True)
+    table.merge(spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt long"))
+    table.merge(spark.createDataFrame([("b", 5), ("c", 1)], "word string, cnt long"))
+    got = sorted(tuple(r) for r in table.read(spark).collect())
     assert got == [("a", 1), ("b", 5), ("c", 1)]
 
 
+def test_merge_after_interruptions(spark, scratch):
+    """Pieces and whole copies without their end mark, as a stopped job leaves them, change nothing."""
+    table = MergedTable(f"{scratch}/t", ("record_id",), "arrival_seq")
+    row = spark.createDataFrame([(1, 10, "a")], REC)
+    half = spark.createDataFrame([(9, 9, "half")], REC)
+    unmarked = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    half.write.option(unmarked, "false").parquet(f"{scratch}/t/piece-000000001")
+    table.merge(row)
+    half.write.option(unmarked, "false").parquet(f"{scratch}/t/base-000000002")
+    assert [tuple(r) for r in table.read(spark).collect()] == [(1, 10, "a")]
+    assert len(table.superseded(spark)) == 2
+
+
+def test_merge_keeps_few_pieces(spark, scratch):
+    table = MergedTable(f"{scratch}/t", ("record_id",), "arrival_seq")
+    for i in range(PIECES + 3):
+        table.merge(spark.createDataFrame([(i % 4, 100 - i, str(i)), (50 + i, i, "own")], REC))
+    last = {i % 4: (100 - i, str(i)) for i in range(PIECES + 3)}
+    got = {r.record_id: (r.arrival_seq, r.key) for r in table.read(spark).collect()}
+    assert got == last | {50 + i: (i, "own") for i in range(PIECES + 3)}
+    assert len(table.superseded(spark)) == PIECES + 1  # all pieces that the whole copy stands for
+
+
+def test_latest_values_in_any_order(spark, scratch):
+    """Pieces that come late, again or overlapping neither replace newer values nor bring back deleted keys."""
+    import itertools
+    from keyflow.plans.topics import current_values, latest_value_table, latest_values
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    log = [(b"a", b"1"), (b"b", b"1"), (None, b"x"), (b"a", None), (b"c", b""), (b"b", b"2"), (b"\xff", b"z"), (b"", b"e")]
+    rows = [(0, key, value, i, base - dt.timedelta(seconds=i)) for i, (key, value) in enumerate(log)] + [(1, b"a", b"other", 0, base)]
+    schema = "partition int, key binary, value binary, offset long, timestamp timestamp"
+    pieces = [rows[:4], rows[3:7], rows[5:] + rows[:1]]
+    for number, order in enumerate(itertools.permutations(pieces)):
+        table = latest_value_table(f"{scratch}/{number}")
+        for piece in [*order, order[0]]:
+            table.merge(latest_values(spark.createDataFrame(piece, schema)))
+        got = {(r.partition, bytes(r.key)): (bytes(r.value), r.offset) for r in current_values(table.read(spark)).collect()}
+        assert got == {(0, b"b"): (b"2", 5), (0, b"c"): (b"", 4), (0, b"\xff"): (b"z", 6), (0, b""): (b"e", 7), (1, b"a"): (b"other", 0)}
+
+
+def test_list_table_takes_batches_again(spark, scratch):
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    schema = "list_key string, value string, topic string, partition int, offset long, timestamp timestamp"
+    rows = [("l", f"v{i // 2}", "t", i % 3, i, base + dt.timedelta(seconds=i // 4)) for i in range(12)]
+    lists = ListTable(f"{scratch}/lists")
+    for number, (part, whole) in enumerate([(rows[:2], rows[:5]), (rows[5:6], rows[5:]), (rows[3:4], rows[2:4])]):
+        for batch in (part, whole, whole):  # stopped after some values, pushed, and delivered again
+            lists.push(spark.createDataFrame(batch, schema), number)
+    snapshot = spark.createDataFrame([("l", 0, "old"), ("m", 0, "x")], "list_key string, position long, value string")
+    got = {(r.list_key, r.position): r.value for r in lists.read(spark, snapshot).collect()}
+    order = sorted(rows[:5], key=lambda r: (r[5], r[3], r[4])) + sorted(rows[5:], key=lambda r: (r[5], r[3], r[4]))
+    assert got == {("l", i): v for i, v in enumerate([*(r[1] for r in reversed(order)), "old"])} | {("m", 0): "x"}
+
+
 def test_list_contents(spark):
     snapshot = spark.createDataFrame([("l_words", 0, "old0"), ("l_words", 1, "old1"), ("l_words", 1, "old1"),
                                       ("l_audit", 0, "keep")], "list_key string, position long, value string")
-    pushes = spark.createDataFrame([(0, "x"), (1, "y z"), (2, "x"), (3, "w")], "offset long, value string")
-    got = sorted(tuple(r) for r in list_contents(snapshot, pushes, "l_words", ["offset"]).collect())
+    pushes = spark.createDataFrame([("l_words", i, v) for i, v in enumerate(["x", "y z", "x", "w"])], "list_key string, offset long, value string")
+    got = sorted(tuple(r) for r in list_contents(snapshot, pushes, ["offset"]).collect())
     assert got == [("l_audit", 0, "keep"), ("l_words", 0, "w"), ("l_words", 1, "x"), ("l_words", 2, "y z"),
                    ("l_words", 3, "x"), ("l_words", 4, "old0"), ("l_words", 5, "old1")]
 

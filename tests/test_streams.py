@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators.windows import count_window_sum
+from keyflow.sinks.lists import push_lists
 from keyflow.sources.files import stream_lines, stream_table
 from keyflow.streaming import jobs
+from keyflow.streaming.stateful import Shape, keyed_windows
 from keyflow.streaming.clocked import with_ticks
 
 SCHEMA = "arrival_seq long, record_id long, key string, weight int, event_ts timestamp, arrival_ts timestamp"
@@ -175,10 +177,9 @@ def test_word_count_upserts_equal_batch(spark, scratch):
     for i, (lo, hi) in enumerate([(0, 2), (2, 5), (5, 7)]):
         spark.createDataFrame([(t,) for t in texts[lo:hi]], "value string").coalesce(1).write.text(f"{scratch}/in/p{i}")
         if i != 1:
-            jobs.finish(jobs.word_count_upserts(spark, stream_lines(spark, f"{scratch}/in/*", 1),
+            jobs.finish(jobs.word_count_upserts(stream_lines(spark, f"{scratch}/in/*", 1),
                                                 f"{scratch}/table", f"{scratch}/ck"))
-    from keyflow.sinks.tables import read_merged
-    got = sorted(tuple(r) for r in read_merged(spark, f"{scratch}/table").select("word", "cnt").collect())
+    got = sorted(tuple(r) for r in jobs.word_count_table(f"{scratch}/table").read(spark).select("word", "cnt").collect())
     want = sorted(tuple(r) for r in word_counts(spark.createDataFrame([(t,) for t in texts], "value string")).collect())
     assert got == want
 
@@ -261,8 +262,8 @@ def test_topic_to_lists_quarantines_and_pushes(spark, scratch):
     df.coalesce(1).write.parquet(f"{scratch}/in/p0")
     store = f"{scratch}/store.json"
     for i in range(2):  # the second time, a copy of a pushed record arrives in a micro-batch of its own
-        jobs.finish(jobs.topic_to_lists(spark, stream_table(spark, f"{scratch}/in", df.schema), lambda: FileListClient(store),
-                                        "t2l", f"{scratch}/ck", f"{scratch}/quarantine"))
+        push = push_lists(lambda: FileListClient(store), "t2l", ["timestamp", "partition", "offset"])
+        jobs.finish(jobs.topic_to_lists(stream_table(spark, f"{scratch}/in", df.schema), push, f"{scratch}/ck", f"{scratch}/quarantine"))
         spark.createDataFrame(rows[:1], schema).write.parquet(f"{scratch}/in/again{i}")
     assert json.load(open(store))["lists"] == {"l_words": ["w", "x", "y z", "x"]}
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 2
@@ -273,3 +274,73 @@ def test_console_prints_every_line(spark, scratch, capsys):
     lines = stream_table(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema)
     jobs.finish(jobs.console_lines(lines, "line", f"{scratch}/chk", trigger="availableNow"))
     assert sorted(capsys.readouterr().out.split("\n")[:-1]) == sorted(f"line {i}" for i in range(3000))
+
+
+# Kinds of windows over the made-up feed below, with sizes other than those of the jobs.
+SHAPES = [Shape("time", "time", 4), Shape("sliding", "time", 6, 2), Shape("session", "session", 3), Shape("count", "count", 4, 3)]
+
+
+def _plain_windows(rows):
+    """Each window of SHAPES as (kind, key, start, end, n) and its rows; times are whole seconds."""
+    found = {}
+    for key in {r[1] for r in rows}:
+        own = [r for r in rows if r[1] == key]
+        for kind, size, slide in (("time", 4, 4), ("sliding", 6, 2)):
+            for start in range(-size, 200, slide):
+                if held := [r for r in own if start <= r[3] < start + size]:
+                    found[kind, key, start, start + size, None] = held
+        session = []
+        for row in [*own, None]:
+            if session and (row is None or row[3] - session[-1][3] > 3):
+                found["session", key, session[0][3], session[-1][3] + 3, None] = session
+                session = []
+            session = [*session, row]
+        for n in range(3, len(own) + 1, 3):
+            found["count", key, None, None, n] = own[max(0, n - 4):n]
+    return found
+
+
+def test_windows_of_all_kinds_and_user_functions_survive_restarts(spark, scratch):
+    import random
+    draw, now, rows = random.Random(3), 0, []
+    for i in range(90):
+        now += draw.choice([0, 0, 1, 1, 2, 5])
+        rows.append((i, draw.choice("ab"), draw.choice([None, 1, 2, 5]), now))
+    base = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    stored = [(seq, key, weight, base + dt.timedelta(seconds=at)) for seq, key, weight, at in rows]
+
+    def contents(window, held):
+        yield (window["kind"], window["key"], window["start"], window["end"], window["n"], [r["seq"] for r in held])
+
+    def both(stream):
+        jobs.finish(jobs.start_files(keyed_windows(stream, "key", "arrival_ts", "seq", "weight", SHAPES), f"{scratch}/sums", f"{scratch}/ck1"))
+        return jobs.start_files(keyed_windows(stream, "key", "arrival_ts", "seq", None, SHAPES, contents, ["seq"],
+                                              "kind string, key string, first long, until long, n long, seqs array<long>"), f"{scratch}/rows", f"{scratch}/ck2")
+
+    _replay_clocked(spark, scratch, stored, both, parts=4, schema="seq long, key string, weight int, arrival_ts timestamp")
+    want = _plain_windows(rows)
+
+    def seconds(t):
+        return None if t is None else round(_since(t, base))
+
+    sums = [((r["kind"], r["key"], seconds(r["window_start"]), seconds(r["window_end"]), r["n"]), r["window_sum"])
+            for r in spark.read.parquet(f"{scratch}/sums").collect()]
+    assert len(sums) == len(want) and dict(sums) == {w: sum(r[2] or 0 for r in held) for w, held in want.items()}
+    held = [((r["kind"], r["key"], *(None if t is None else t // 1_000_000 for t in (r["first"], r["until"])), r["n"]), r["seqs"])
+            for r in spark.read.parquet(f"{scratch}/rows").collect()]
+    assert len(held) == len(want) and dict(held) == {w: [r[0] for r in rows] for w, rows in want.items()}
+
+
+def test_start_at_a_time(spark):
+    """Each partition starts at its first record of that time or later and then takes older stamps too."""
+    from keyflow.sources.topic import from_offsets, parse_start, start_offsets, start_options
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    stamps = {0: [0, 5, 12, 9, 20], 1: [1, 2, 3], 2: [30, 1]}
+    log = spark.createDataFrame([("t", p, i * 2, base + dt.timedelta(seconds=s)) for p, all_ in stamps.items() for i, s in enumerate(all_)],
+                                "topic string, partition int, offset long, timestamp timestamp")
+    got = from_offsets(log, start_offsets(log, base + dt.timedelta(seconds=10)))
+    assert sorted((r.partition, r.offset) for r in got.collect()) == [(0, 4), (0, 6), (0, 8), (2, 0), (2, 2)]
+    assert start_options(parse_start("latest")) == {"startingOffsets": "latest"}
+    at = start_options(parse_start("2026-03-02T00:00:00"))
+    assert at == start_options(parse_start("2026-03-02T01:00:00+01:00"))
+    assert at["startingTimestamp"] == "1772409600000" and at["startingOffsetsByTimestampStrategy"] == "latest"
