@@ -99,6 +99,7 @@ def _stream(spark, args) -> int:
     kind, build = apps.APPS[args.app]
     if args.kafka:
         records = stream_topic(spark, args.kafka, args.topic, args.starting)
+        jobs.start_files(jobs.undecodable(records), f"{args.checkpoint}/quarantine", f"{args.checkpoint}/quarantine-log", trigger="processingTime")
         source = {"records": records, "weighted": apps.weighted_records(records),
                   "lines": records.select(F.col("value").cast("string").alias("value"))}[kind]
     else:
@@ -112,7 +113,7 @@ def _stream(spark, args) -> int:
             return 2
         source = apps.weighted_lines(lines) if kind == "weighted" else lines
     mode = "update" if args.app in apps.UPDATING else "append"
-    jobs.console_lines(build(source), "line", checkpoint=args.checkpoint, mode=mode).awaitTermination()
+    jobs.console_lines(build(source), "line", checkpoint=f"{args.checkpoint}/lines", mode=mode).awaitTermination()
     return 0
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +23,21 @@ def latest_commits(commits: DataFrame) -> DataFrame:
             .select("group_id", "topic", "partition", F.col("next_offset").alias("committed_offset")))
 
 
-def records_after_commits(records: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """Records of ``topic`` a restarted ``group`` reads: from its latest commit per
-    partition, or from the earliest offset where it never committed."""
-    points = (latest_commits(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
-              .select("partition", "committed_offset"))
-    joined = records.join(broadcast_if_small(points), "partition", "left")
-    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    return joined.where(keep).drop("committed_offset")
+def resume_points(commits: DataFrame, group: str, topic: str) -> list[tuple[str, int, int]]:
+    """``(topic, partition, offset)`` at which ``group`` goes on, for each partition of ``topic`` that it committed."""
+    own = latest_commits(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
+    return sorted((r.topic, r.partition, r.committed_offset) for r in own.collect())  # one row for each partition
+
+
+def records_after_commits(records: DataFrame, points: list[tuple[str, int, int]]) -> DataFrame:
+    """The records at or after the resume ``points``, and all records of partitions without one.
+
+    The points become a filter, which reaches the scan of a captured log. A broker takes them as its
+    ``startingOffsets`` instead (:func:`starting_offsets_json`).
+    """
+    before = reduce(lambda found, p: found | ((F.col("topic") == p[0]) & (F.col("partition") == p[1]) & (F.col("offset") < p[2])),
+                    points, F.lit(False))
+    return records.where(~before)
 
 
 def next_commits(read: DataFrame, group: str, committed_at=None) -> DataFrame:
@@ -51,26 +59,20 @@ def starting_offsets_json(points: list[tuple[str, int, int]]) -> str:
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and partition: committed offset, log end and unread records.
 
-    ``records`` must hold each record once. Every ``(group, topic)`` that ever
-    committed is paired with every partition of the topic (a small grid:
-    groups times partitions). Each record is matched against the grid rows of
-    its partition (a broadcast join when the grid is small) and counted
-    where it lies at or after the committed offset, with partial aggregation
-    before the shuffle.
+    ``records`` must hold each record once. The committed offsets of a
+    partition, from all groups, cut its log into ranges. Records are counted
+    once per range, and a group's lag is the sum of the ranges from its own
+    offset on, so the work doesn't grow with the number of groups.
     """
-    stats = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"),
-                                                      F.count(F.lit(1)).alias("_kf_total"))
-    pairs = commits.select("group_id", "topic").distinct()
-    grid = (pairs.join(stats, "topic")
-            .join(latest_commits(commits), ["group_id", "topic", "partition"], "left"))
-    committed = grid.where(F.col("committed_offset").isNotNull()).select(
-        "group_id", "topic", "partition", "committed_offset")
-    unread = (records.select("topic", "partition", "offset")
-              .join(broadcast_if_small(committed), ["topic", "partition"])
-              .where(F.col("offset") >= F.col("committed_offset"))
-              .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_kf_unread")))
-    out = grid.join(unread, ["group_id", "topic", "partition"], "left")
-    lag = F.when(F.col("committed_offset").isNull(), F.col("_kf_total")).otherwise(
-        F.coalesce(F.col("_kf_unread"), F.lit(0)))
-    return out.select("group_id", "topic", "partition", "committed_offset", "end_offset",
-                      lag.cast("bigint").alias("lag"))
+    latest = latest_commits(commits)
+    cuts = latest.groupBy("topic", "partition").agg(F.collect_set("committed_offset").alias("cuts"))
+    placed = records.select("topic", "partition", "offset").join(broadcast_if_small(cuts), ["topic", "partition"], "left")
+    start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset")))  # null before the first cut
+    ranges = placed.groupBy("topic", "partition", start.alias("start")).agg(F.max("offset").alias("last"), F.count(F.lit(1)).alias("rows"))
+    logs = ranges.groupBy("topic", "partition").agg((F.max("last") + 1).alias("end_offset"),
+                                                    F.collect_list(F.struct("start", "rows")).alias("ranges"))
+    grid = (commits.select("group_id", "topic").distinct().join(logs, "topic")
+            .join(latest, ["group_id", "topic", "partition"], "left"))
+    unread = F.filter("ranges", lambda r: F.col("committed_offset").isNull() | F.coalesce(r["start"] >= F.col("committed_offset"), F.lit(False)))
+    lag = F.aggregate(unread, F.lit(0).cast("bigint"), lambda total, r: total + r["rows"])
+    return grid.select("group_id", "topic", "partition", "committed_offset", "end_offset", lag.alias("lag"))

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import decode_utf8, utf8_ok
 from keyflow.functions.tokens import SPACE, split_tokens
 from keyflow.operators.offsets import consumer_lag as lag_per_partition
-from keyflow.operators.offsets import next_commits, records_after_commits
-from keyflow.operators.scan import ROWS_PER_BUCKET, plan_buckets, prefix_aggregate
+from keyflow.operators.offsets import next_commits, records_after_commits, resume_points
+from keyflow.operators.ordering import number_by_range
 from keyflow.session import run_folder
 from keyflow.sinks.lists import list_contents
 from keyflow.sinks.tables import MergedTable
-from keyflow.sinks.topic import append_log
+from keyflow.sinks.topic import publish, published
 from keyflow.sources.files import read_table
-from keyflow.sources.topic import RECORD_COLUMNS, distinct_records, read_log
+from keyflow.sources.topic import RECORD_COLUMNS, distinct_records
 
 TABLE = "topic_records"
 TOPIC = "test"
@@ -72,20 +72,25 @@ def word_occurrences(records: DataFrame) -> DataFrame:
                        F.posexplode(split_tokens("text", SPACE)).alias("pos", "word"))
 
 
-def running_word_counts(occurrences: DataFrame, buckets=None) -> DataFrame:
-    """Each occurrence's running count of its word, in log order."""
-    order = ["timestamp", "partition", "offset", "pos"]
-    out = prefix_aggregate(occurrences, ["word"], order, F.lit(1), how="count", out="running_cnt",
-                           buckets=buckets, bucket_value=F.unix_micros("timestamp"))
-    return out.select("partition", "offset", F.col("pos").cast("int"), "word", "running_cnt")
+def running_word_counts(occurrences: DataFrame) -> DataFrame:
+    """Each occurrence's running count of its word, in log order.
+
+    Occurrences are dealt out in ranges of word and place in the log, so a frequent word is counted by many tasks.
+    """
+    numbered = number_by_range(occurrences, ["word"], ["timestamp", "partition", "offset", "pos"], "before")
+    return numbered.select("partition", "offset", F.col("pos").cast("int"), "word", (F.col("before") + 1).alias("running_cnt"))
 
 
-def running_word_count(spark: SparkSession, tables: str,
-                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """For every word occurrence of the test topic, that word's count so far."""
-    raw = read_table(spark, tables, TABLE).where(F.col("topic") == TOPIC)
-    buckets = plan_buckets(raw, F.unix_micros("timestamp"), rows_per_bucket)
-    return running_word_counts(word_occurrences(distinct_records(raw)), buckets)
+def running_word_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """For every word occurrence of the test topic, that word's count so far.
+
+    Records whose value is not valid UTF-8 have no words and go to ``<output>/quarantine`` with their raw bytes.
+    """
+    out = output or run_folder(spark, "running_word_count")
+    records = _records(spark, tables)
+    (records.where(~utf8_ok("value")).select("partition", "offset", "key", "value")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    return running_word_counts(word_occurrences(records))
 
 
 def topic_to_list(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,8 +106,9 @@ def resume_from_committed_offsets(spark: SparkSession, tables: str, output: str
     (next offset per partition) is appended to ``<output>/commits``.
     """
     out = output or run_folder(spark, "resume_from_committed_offsets")
-    commits = read_table(spark, tables, "committed_offsets")
-    read = records_after_commits(_records(spark, tables), commits, RESUME_GROUP, TOPIC)
+    points = resume_points(read_table(spark, tables, "committed_offsets"), RESUME_GROUP, TOPIC)
+    log = read_table(spark, tables, TABLE).where(F.col("topic") == TOPIC)
+    read = distinct_records(records_after_commits(log, points))
     read.select("partition", "offset", "key", "value", "timestamp", "topic").write.mode(
         "overwrite").parquet(f"{out}/read")
     done = spark.read.parquet(f"{out}/read")
@@ -157,17 +163,14 @@ def latest_value_per_key(spark: SparkSession, tables: str, output: str | None =
     return current_values(table.read(spark)).select("partition", "key", "value", "offset", "timestamp")
 
 
-ROUND_TRIP_TOPIC = "test-copy"
-
-
-def topic_round_trip(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def topic_round_trip(spark: SparkSession, tables: str, output: str | None = None, format: str = "parquet",
+                     sink: dict[str, str] | None = None, source: dict[str, str] | None = None) -> DataFrame:
     """Publish the test topic's keys and values to a new topic, read it back, count pairs.
 
-    Without a broker the new topic is a log folder in the consumer schema
-    (see :func:`keyflow.sinks.topic.append_log`); with one, use
-    :func:`keyflow.sinks.topic.write_topic` and :func:`keyflow.sources.topic.read_topic`.
+    ``format`` and the options of its writer (``sink``) and reader (``source``) say where the new topic is, for example
+    ``kafka`` with ``kafka.bootstrap.servers`` and ``topic`` or ``subscribe``. By default it is a folder of Parquet files.
     """
-    out = output or run_folder(spark, "topic_round_trip")
-    append_log(_records(spark, tables).select("key", "value"), out, ROUND_TRIP_TOPIC)
-    back = read_log(spark, out, ROUND_TRIP_TOPIC)
+    folder = {"path": output or run_folder(spark, "topic_round_trip")} if sink is None else {}
+    publish(_records(spark, tables), format, **(sink or folder))
+    back = published(spark, format, **(source or folder))
     return back.groupBy("key", "value").agg(F.count(F.lit(1)).alias("cnt"))

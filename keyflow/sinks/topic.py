@@ -1,40 +1,33 @@
-"""Publishing keyed records to a topic, or to a log folder in the same schema."""
+"""Publishing keyed records to a topic, and reading back what was published."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-LOG_PARTITIONS = 8
 
+def publish(records: DataFrame, format: str = "kafka", **options: str) -> None:
+    """Append ``key`` and ``value`` (bytes or text) to a topic with Spark's writer for ``format``.
 
-def write_topic(df: DataFrame, servers: str, topic: str) -> None:
-    """Publish ``key`` and ``value`` (bytes or text) to a broker topic."""
-    (df.select("key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+    For Kafka the options are ``kafka.bootstrap.servers`` and ``topic``. A format that keeps files, such as Parquet,
+    takes a folder as ``path`` and needs no broker.
+    """
+    records.select("key", "value").write.format(format).mode("append").options(**options).save()
 
 
-def start_topic_stream(df: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Publish a stream's ``key`` and ``value`` to a broker topic, exactly once per batch
-    as far as the connector allows (its writes are at least once; keys let consumers
-    deduplicate)."""
-    return (df.select("key", "value").writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())
+def published(spark: SparkSession, format: str = "kafka", **options: str) -> DataFrame:
+    """``key`` and ``value`` of all records of a topic, from its earliest offsets.
 
+    Takes the options of Spark's reader for ``format``: for Kafka ``kafka.bootstrap.servers`` and ``subscribe``, for
+    files ``path``.
+    """
+    return spark.read.format(format).options(**options).load().select("key", "value")
 
-def append_log(df: DataFrame, path: str, topic: str, partitions: int = LOG_PARTITIONS) -> None:
-    """Append ``key``/``value`` records to the log folder ``path`` as topic ``topic``.
 
-    A keyed record's partition follows its key (a hash of the key bytes);
-    records without a key are spread by the task that writes them. Offsets
-    are unique and increasing within each task, so they rise along every
-    partition written by one task and never repeat; gaps are allowed, as in
-    any compacted log. Nothing is shuffled.
+def publish_stream(records: DataFrame, checkpoint: str, format: str = "kafka", **options: str) -> StreamingQuery:
+    """Publish a stream's ``key`` and ``value`` like :func:`publish`.
+
+    After a failure Kafka may get records of the last micro-batch again, files don't.
     """
-    part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions)))
-    part = F.coalesce(part, F.pmod(F.spark_partition_id(), F.lit(partitions))).cast("int")
-    out = df.select("key", "value", F.lit(topic).alias("topic"), part.alias("partition"),
-                    F.monotonically_increasing_id().alias("offset"),
-                    F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"))
-    out.write.mode("append").parquet(path)
+    return (records.select("key", "value").writeStream.format(format).options(**options)
+            .option("checkpointLocation", checkpoint).start())

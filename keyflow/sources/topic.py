@@ -63,12 +63,6 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, starting: str |
     return reader.load().select(*RECORD_COLUMNS)
 
 
-def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """A captured log (Parquet in the consumer schema), optionally one topic of it."""
-    df = spark.read.parquet(path)
-    return df.where(F.col("topic") == topic) if topic else df
-
-
 def distinct_records(df: DataFrame) -> DataFrame:
     """Each record once: copies delivered twice are equal in every field."""
     return df.distinct()

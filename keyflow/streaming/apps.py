@@ -26,7 +26,7 @@ from keyflow.functions.weights import seeded_weight
 from keyflow.streaming import stateful
 from keyflow.streaming.clocked import with_ticks
 from keyflow.streaming.jobs import (clocked_session_lines, clocked_window_reports, feed_windows, record_lines,
-                                    sliding_token_counts)
+                                    running_word_totals, sliding_token_counts)
 
 
 # Columns that order weighted rows within a micro-batch.
@@ -77,12 +77,7 @@ def sliding_number_frequency(lines: DataFrame) -> DataFrame:
 
 def running_word_count(records: DataFrame) -> DataFrame:
     """For every word occurrence of the log, ``(word,count so far)``."""
-    occ = (records.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"),
-                          decode_utf8("value").alias("text"))
-           .select("partition", "offset", "ts_us", F.posexplode(split_tokens("text", SPACE)).alias("pos", "word")))
-    counted = stateful.running_counts(occ, "word", ["ts_us", "partition", "offset", "pos"],
-                                      ["partition", "offset", "pos", "word"])
-    return counted.withColumn("line", pair_text("word", "running_cnt"))
+    return running_word_totals(records).withColumn("line", pair_text("word", "running_cnt"))
 
 
 def tumbling_count_report(weighted: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.reports import count_report, pair_text, time_report
-from keyflow.functions.text import decode_utf8
+from keyflow.functions.text import decode_utf8, utf8_ok
 from keyflow.functions.tokens import SPACE, split_tokens
 from keyflow.operators.windows import session_bounds, session_column
 from keyflow.sinks.tables import MergedTable
@@ -271,19 +271,26 @@ def topic_to_lists(records: DataFrame, push, checkpoint: str, quarantine: str, l
     return w.start()
 
 
-def running_word_count_stream(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Per-occurrence running word counts of a log stream, appended to ``out``.
+def running_word_totals(records: DataFrame) -> DataFrame:
+    """For every word occurrence of a log stream, that word's count so far: ``partition, offset, pos, word, running_cnt``.
 
-    Values that are not valid UTF-8 give no tokens. Within a micro-batch the
-    occurrences are ordered by timestamp, partition, offset and position;
-    across micro-batches, by arrival.
+    Copies of a record count once, and values that are not valid UTF-8 give no words (see :func:`undecodable`). Within a
+    micro-batch the occurrences are ordered by timestamp, partition, offset and position; across micro-batches, by arrival.
     """
-    occ = (records.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"),
-                          decode_utf8("value").alias("text"))
-           .select("partition", "offset", "ts_us", F.posexplode(split_tokens("text", SPACE)).alias("pos", "word")))
-    counted = stateful.running_counts(occ, "word", ["ts_us", "partition", "offset", "pos"],
-                                      ["partition", "offset", "pos", "word"])
-    return start_files(counted, out, checkpoint)
+    once = records.dropDuplicates(["topic", "partition", "offset"])
+    text = once.select("partition", "offset", F.unix_micros("timestamp").alias("ts_us"), decode_utf8("value").alias("text"))
+    words = text.select("partition", "offset", "ts_us", F.posexplode(split_tokens("text", SPACE)).alias("pos", "word"))
+    return stateful.running_counts(words, "word", ["ts_us", "partition", "offset", "pos"], ["partition", "offset", "pos", "word"])
+
+
+def running_word_count_stream(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """:func:`running_word_totals`, appended to ``out``."""
+    return start_files(running_word_totals(records), out, checkpoint)
+
+
+def undecodable(records: DataFrame) -> DataFrame:
+    """The records of a log stream whose value is not valid UTF-8, to be set aside as they are."""
+    return records.where(~utf8_ok("value")).select("topic", "partition", "offset", "key", "value")
 
 
 # The windows over the line feed: 10 seconds of the clock, sessions that end after 10 idle seconds, and three lines.
@@ -313,6 +320,30 @@ def feed_window_stage(weighted: DataFrame, out: str, checkpoint: str, ts: str, o
             .trigger(availableNow=True).start())
 
 
+def message_window_reports(weighted: DataFrame, ts: str, order: str | list[str]) -> DataFrame:
+    """A user function over each key's tumbling windows of messages: 10 seconds of ``ts``, and every three messages.
+
+    It gets a closed window's messages in order and writes their weights and a report line: ``kind, key,
+    window_start, window_end, n, weights, total``, with the line as ``report``.
+    """
+    def report(window, messages):
+        weights = [m["weight"] for m in messages]
+        yield window["kind"], window["key"], window["start"], window["end"], window["n"], weights, sum(w or 0 for w in weights)
+
+    found = stateful.keyed_windows(weighted, "key", ts, order, None, [stateful.Shape("time", "time", 10), stateful.Shape("count", "count", 3)],
+                                   report, ["weight"], "kind string, key string, start long, until long, n long, weights array<int>, total long")
+    rows = found.withColumns({"window_start": F.timestamp_micros("start"), "window_end": F.timestamp_micros("until")})
+    line = F.when(F.col("n").isNull(), time_report("key", "total", "window_start", "window_end")).otherwise(count_report("key", "total"))
+    return rows.select("kind", "key", "window_start", "window_end", "n", "weights", line.alias("report"))
+
+
+def message_window_stage(weighted: DataFrame, out: str, checkpoint: str, ts: str, order: str | list[str]) -> StreamingQuery:
+    """:func:`message_window_reports` written to ``out`` (see :func:`read_batches`), with the report lines printed."""
+    both = fan_out({"table": parquet_output(out), "console": print_lines(F.col("report"))})
+    return (message_window_reports(weighted, ts, order).writeStream.foreachBatch(both).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def record_lines(records: DataFrame) -> DataFrame:
     """The decodable values of a log stream as lines, each record once."""
     once = records.select("topic", "partition", "offset", "value").dropDuplicates(["topic", "partition", "offset"])

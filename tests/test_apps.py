@@ -57,9 +57,12 @@ def test_equal_lines_draw_their_own_weights(spark, scratch):
 def test_running_word_count_app(spark, scratch):
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows = [(None, v, "test", 0, i, base + dt.timedelta(seconds=i), 0) for i, v in enumerate([b"a b", b"a", b"\xff"])]
+    rows.append(rows[1])  # delivered twice
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
     df = spark.createDataFrame(rows, schema)
     df.coalesce(1).write.parquet(f"{scratch}/in/p0")
     out = apps.running_word_count(stream_table(spark, f"{scratch}/in", df.schema)).select("line")
     jobs.finish(jobs.start_files(out, f"{scratch}/out", f"{scratch}/ck"))
     assert sorted(r["line"] for r in spark.read.parquet(f"{scratch}/out").collect()) == ["(a,1)", "(a,2)", "(b,1)"]
+    jobs.finish(jobs.start_files(jobs.undecodable(stream_table(spark, f"{scratch}/in", df.schema)), f"{scratch}/bad", f"{scratch}/ck-bad"))
+    assert [bytes(r["value"]) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [b"\xff"]

@@ -4,13 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from keyflow.operators.offsets import consumer_lag, latest_commits, records_after_commits, starting_offsets_json
+from keyflow.operators.offsets import consumer_lag, latest_commits, records_after_commits, resume_points, starting_offsets_json
 from keyflow.sinks.files import write_delimited
 from keyflow.sinks.lists import ListTable, list_contents, push_lists
 from keyflow.sinks.tables import PIECES, MergedTable
-from keyflow.sinks.topic import append_log
+from keyflow.sinks.topic import publish, publish_stream, published
 from keyflow.sources.files import read_lines
-from keyflow.sources.topic import read_log
 
 UTC = dt.timezone.utc
 REC = "record_id long, arrival_seq long, key string"
@@ -140,12 +139,16 @@ def test_delimited_output_keeps_tokens(spark, scratch):
 
 def test_topic_log_round_trip(spark, scratch):
     df = spark.createDataFrame([(b"k", b"v"), (None, b"\xff"), (b"k", b"v"), (None, None)], "key binary, value binary")
-    append_log(df, f"{scratch}/log", "t2", partitions=3)
-    back = read_log(spark, f"{scratch}/log", "t2")
+    publish(df.limit(0), "parquet", path=f"{scratch}/log")
+    publish(df, "parquet", path=f"{scratch}/log")
+    back = published(spark, "parquet", path=f"{scratch}/log")
     assert back.count() == 4
-    assert back.select("partition", "offset").distinct().count() == 4
     counts = {(r["key"], r["value"]): r["c"] for r in back.groupBy("key", "value").agg(F.count("*").alias("c")).collect()}
     assert counts == {(b"k", b"v"): 2, (None, b"\xff"): 1, (None, None): 1}
+    query = publish_stream(spark.readStream.schema(df.schema).parquet(f"{scratch}/log"), f"{scratch}/ck", "parquet", path=f"{scratch}/copy")
+    query.processAllAvailable()
+    query.stop()
+    assert published(spark, "parquet", path=f"{scratch}/copy").count() == 4
 
 
 def _commits(spark, rows):
@@ -161,13 +164,15 @@ def test_offsets_resume_and_lag(spark):
     assert latest == {("g", 0): 3, ("g", 1): 9, ("h", 1): 2}
     recs = spark.createDataFrame([("t", 0, o) for o in (1, 2, 3, 4, 6)] + [("t", 1, o) for o in (0, 2, 9, 10)]
                                  + [("t", 2, 0)], "topic string, partition int, offset long")
-    read = records_after_commits(recs, commits, "g", "t")
+    points = resume_points(commits, "g", "t")
+    assert points == [("t", 0, 3), ("t", 1, 9)]
+    read = records_after_commits(recs, points)
     assert sorted((r["partition"], r["offset"]) for r in read.collect()) == [(0, 3), (0, 4), (0, 6), (1, 9), (1, 10), (2, 0)]
     lag = {(r["group_id"], r["partition"]): (r["committed_offset"], r["end_offset"], r["lag"])
            for r in consumer_lag(recs, commits).collect()}
     assert lag == {("g", 0): (3, 7, 3), ("g", 1): (9, 11, 2), ("g", 2): (None, 1, 1),
                    ("h", 0): (None, 7, 5), ("h", 1): (2, 11, 3), ("h", 2): (None, 1, 1)}
-    assert starting_offsets_json([("t", 0, 3), ("t", 1, 9)]) == '{"t": {"0": 3, "1": 9}}'
+    assert starting_offsets_json(points) == '{"t": {"0": 3, "1": 9}}'
 
 
 def test_late_records_side_output(spark, data_dir, scratch):
