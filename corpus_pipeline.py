@@ -27,8 +27,8 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in some language; those that are empty or have no letter go."""
-    found = identify_languages(docs, train_languages(docs))
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    found = identify_languages(docs.select("doc_id", "text"), train_languages(docs))
+    return _without(docs, found.where("lang_pred = 'und'"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def item_errors(text: str, items: tuple[tuple[int, str], ...], percent: int) ->
             start, most = at + 1 - end, len(item) * percent // 100
             if start >= 0 and text.startswith(item, start):
                 found[index] = 0
-            elif tried.get(index, -1) != start:
+            elif tried.get(index) != start:
                 tried[index] = start
                 errors = least_errors(item, text[max(0, start - most):start + len(item) + most])
                 if errors <= most:

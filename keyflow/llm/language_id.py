@@ -14,6 +14,7 @@ from keyflow.llm.segments import row_slices, text_buffer
 from keyflow.llm.tables import SCHEMA, add_tables, table_row
 
 SLOT_BITS = 18  # of the table of letter trigrams
+SLICE_BYTES = 250_000  # of text handled at once
 STEPS = 8
 FARTHEST = 20.0  # natural log by which one word may speak against a language
 
@@ -46,7 +47,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         for batch in batches:
             names = np.array(batch.column(1).to_pylist(), dtype=object)
             data, bounds = text_buffer(batch.column(0))
-            for first, last in row_slices(bounds):
+            for first, last in row_slices(bounds, SLICE_BYTES):
                 part = data[bounds[first]:bounds[last]]
                 slots, words, rows = _trigrams(part, bounds[first:last + 1] - bounds[first])
                 ends = np.append(words, len(slots))[rows]
@@ -93,21 +94,24 @@ def language_shares(likely: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``languages``.
+    """The columns of ``docs`` other than its text, with ``lang_pred``, ``score`` and ``languages`` added.
 
     ``known`` comes from ``train_languages``. ``lang_pred`` is the language with the largest share in the
     text, ``score`` that share, and ``languages`` all that were selected, largest first. A text that is null or
     has no letter is ``und`` with a score of 0 and no languages, and so is every text if nothing is known.
+
+    Texts go to Python once and don't come back, so join the result to them by id where both are needed. A column of
+    ``docs`` that has the name of an added one is left out.
     """
     names = sorted(known)
-    counts = np.array([known[n] for n in names], dtype=np.float64).reshape(len(names), -1)
+    counts = np.array([known[n] for n in names], dtype=np.float64).reshape(len(names), 1 << SLOT_BITS)
     table = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def predict(column: pa.Array) -> tuple[list, list, list]:
         data, bounds = text_buffer(column)
         shares = np.zeros((len(column), len(names)))
-        for first, last in row_slices(bounds):
+        for first, last in row_slices(bounds, SLICE_BYTES):
             slots, words, rows = _trigrams(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
             filled = np.flatnonzero(np.diff(rows))
             if names and len(filled):
@@ -133,10 +137,10 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], text_col:
                 [*columns, pa.array(found, pa.string()), pa.array(score, pa.float64()), pa.array(lists, pa.list_(pa.string()))],
                 [*(n for n in batch.schema.names if n != "_text"), *ADDED])
 
-    rest = docs.drop(*ADDED)
+    rest = docs.drop(*ADDED, text_col)
     kinds = StringType(), DoubleType(), ArrayType(StringType())
     schema = StructType([*rest.schema.fields, *map(StructField, ADDED, kinds)])
-    return rest.withColumn("_text", F.col(text_col).cast("string")).mapInArrow(run, schema)
+    return docs.select(*rest.columns, F.col(text_col).cast("string").alias("_text")).mapInArrow(run, schema)
 
 
 ADDED = ("lang_pred", "score", "languages")

@@ -10,7 +10,7 @@ import pytest
 from keyflow.llm.chat import conversation_digests
 from keyflow.llm.edit_match import find_items, least_errors
 from keyflow.llm.jobs import document_languages, read_tokenizer
-from keyflow.llm.language_id import language_shares
+from keyflow.llm.language_id import identify_languages, language_shares, train_languages
 from keyflow.llm.lattice_score import score_texts, spellings_log10
 from keyflow.llm.line_dedup import remove_repeated_passages
 from keyflow.llm.ngram_join import similar_texts
@@ -170,3 +170,17 @@ def test_packing_round_trip(docs, empty):
         ids = b"".join(got[got.doc_id == row.doc_id].sort_values("start")["ids"])
         assert ids == np.array(tokenizer.encode(row.text or "", add_special_tokens=False).ids + [1], "<u4").tobytes()
     assert pack_pieces(token_pieces(empty, read_tokenizer())).count() == 0
+
+
+def test_item_without_its_first_character_at_the_start_of_a_text(spark):
+    item = prose(77, 20)
+    docs = spark.createDataFrame([(1, item[1:] + " and more"), (2, item[3:])], "doc_id long, text string")
+    found = find_items(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.errors) for r in found) == [(1, 1), (2, 3)]
+
+
+def test_languages_without_labels_or_rows(docs, empty):
+    assert train_languages(docs.withColumn("lang", docs.source.substr(9, 1)).where("false")) == {}
+    found = identify_languages(docs.withColumnRenamed("n", "score"), {}).collect()
+    assert len(found) == docs.count() and {(r.lang_pred, r.score, tuple(r.languages)) for r in found} == {("und", 0.0, ())}
+    assert identify_languages(empty, {}).count() == 0
