@@ -14,10 +14,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import tree_layout as tree
+from keyflow.operators.ordering import number_by_range
 from keyflow.session import materialize
 
 _STEPS = pa.list_(pa.struct([("left", pa.string()), ("right", pa.string())]))
@@ -33,21 +34,6 @@ def row_digest(*columns: str | Column) -> Column:
     return F.sha2(F.concat(*parts).cast("binary"), 256)
 
 
-def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` with their place ``pos`` in their ``grp`` along ``order`` and the group's size ``size``.
-
-    Ranges of the order go to different tasks, also within one group; each task counts its rows, and the counts of
-    the tasks before are added.
-    """
-    sorted_rows = rows.repartitionByRange("grp", *order).sortWithinPartitions("grp", *order)
-    placed = materialize(sorted_rows.withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()), "manifest-order")
-    ranges = placed.groupBy("grp", "part").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("rows"))
-    whole = Window.partitionBy("grp")
-    before = F.coalesce(F.sum("rows").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranges = ranges.select("grp", "part", (before - F.col("first")).alias("shift"), F.sum("rows").over(whole).alias("size"))
-    return placed.join(ranges, ["grp", "part"]).withColumn("pos", F.col("row") + F.col("shift")).drop("part", "row", "shift")
-
-
 def _layer(nodes: DataFrame, keep: list[str]) -> DataFrame:
     """Blocks over ``nodes`` (``grp, pos, size, digest``): ``grp, block, size, height, count, nodes, top`` and arrays of ``keep``."""
     block = F.floor(F.col("pos") / tree.LEAVES).alias("block")
@@ -126,10 +112,10 @@ def audit_rows(rows: DataFrame, group_col: str, key_col: str, digest_col: str, c
     claim = F.unhex(claim_col) if claim_col else F.lit(None).cast("binary")
     leaves = materialize(rows.select(group.alias("grp"), F.col(key_col).alias("key"), F.unhex(digest_col).alias("digest"), claim.alias("claim"),
                                      F.monotonically_increasing_id().alias("copy")), "manifest-leaves")
-    layers = _tree(_numbered(leaves, ["key", "digest", "copy"]), ["key", "claim"])
+    layers = _tree(number_by_range(leaves, ["grp"], ["key", "digest", "copy"]), ["key", "claim"])
     ended = [layer.where(F.col("size") <= tree.LEAVES).select("grp", F.col("top").alias("digest")) for layer in layers]
     subroots = reduce(DataFrame.union, ended)
-    names = _numbered(subroots.select(F.lit("").alias("grp"), F.col("grp").alias("name"), "digest"), ["name"])
+    names = number_by_range(subroots.select(F.lit("").alias("grp"), F.col("grp").alias("name"), "digest"), ["grp"], ["name"])
     top_layers = _tree(names, ["name"])
     top = top_layers[-1].select(F.lower(F.hex("top")).alias("root")).first()
     none = F.array().cast(_STEPS_SQL)
