@@ -144,6 +144,18 @@ def test_repeated_passages_go(spark, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_inside_others_and_sorted_lists_go(spark):
+    # Texts made up for this test: a passage that also stands alone, and a list in alphabetical order.
+    inner, left, right = (f"{prose(2000 + i, 60)} " for i in range(3))
+    names = " ".join(sorted(prose(2010, 300).split())) + " "
+    own = [f"{prose(2020 + i, 20)} " for i in range(10)]
+    texts = [own[0] + inner + own[1], own[2] + left + inner + right + own[3], own[4] + left + inner + right + own[5],
+             own[6] + names + own[7], own[8] + names + own[9]]
+    want = [texts[0], own[2] + left + right + own[3], own[4] + own[5], texts[3], own[8] + own[9]]
+    docs = spark.createDataFrame([(i, text, "s", 1, "h", 2) for i, text in enumerate(texts)], SCHEMA)
+    assert [r.text for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == want
+
+
 def test_short_passages_go_up_to_their_ends(spark):
     # Texts made up for this test: 50 to 80 words in one to four sentences, and Chinese characters without spaces.
     draw, rows, want = random.Random(8), [], {}
