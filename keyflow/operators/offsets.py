@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.ordering import number_by_range
+from keyflow.operators.scan import ROWS_PER_BUCKET, plan_buckets, prefix_aggregate
 from keyflow.operators.sizing import broadcast_if_small
 
 
@@ -76,3 +78,41 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     unread = F.filter("ranges", lambda r: F.col("committed_offset").isNull() | F.coalesce(r["start"] >= F.col("committed_offset"), F.lit(False)))
     lag = F.aggregate(unread, F.lit(0).cast("bigint"), lambda total, r: total + r["rows"])
     return grid.select("group_id", "topic", "partition", "committed_offset", "end_offset", lag.alias("lag"))
+
+
+def commit_delays(records: DataFrame, commits: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``group_id, topic, partition, offset, wait_us``: how long each record waited for each group of its topic.
+
+    ``records`` must hold each record once. A group is done with a record at its earliest commit of a larger
+    offset, whatever it commits later; ``wait_us`` is null without one. Commits and records are walked
+    through together from the log's end, so neither is compared with all of the other.
+    """
+    keys = ["group_id", "topic", "partition"]
+    groups = broadcast_if_small(commits.select("group_id", "topic").distinct())
+    # A commit covers the offsets below it, so it comes just before the last of them.
+    read = records.join(groups, "topic").select(
+        *keys, (-F.col("offset")).alias("back"), F.lit(1).alias("is_record"), F.unix_micros("timestamp").alias("sent"),
+        F.lit(None).cast("bigint").alias("done"))
+    done = commits.select(*keys, (1 - F.col("next_offset")).alias("back"), F.lit(0).alias("is_record"),
+                          F.lit(None).cast("bigint").alias("sent"), F.unix_micros("committed_at").alias("done"))
+    both = read.unionByName(done)
+    walked = prefix_aggregate(both, keys, ["back", "is_record"], "done", how="min", out="first_done",
+                              buckets=plan_buckets(both, F.col("back"), rows_per_bucket), bucket_value=F.col("back"))
+    return walked.where("is_record = 1").select(*keys, (-F.col("back")).alias("offset"), (F.col("first_done") - F.col("sent")).alias("wait_us"))
+
+
+def delay_report(delays: DataFrame) -> DataFrame:
+    """Per group and partition: records done and pending, and the median, 99th percentile and largest wait.
+
+    A percentile is the smallest wait that at least this share of the done records doesn't exceed.
+    """
+    keys = ["group_id", "topic", "partition"]
+    ranked = number_by_range(delays.withColumn("pending", F.col("wait_us").isNull()), [*keys, "pending"], ["wait_us", "offset"], "before", "size")
+
+    def percentile(share: int) -> Column:
+        last = F.expr(f"(size * {share} + 99) div 100") - 1
+        return F.max(F.when(F.col("before") == last, F.col("wait_us")))
+
+    return ranked.groupBy(*keys).agg(
+        F.count("wait_us").alias("done_records"), F.count_if("pending").alias("pending_records"),
+        percentile(50).alias("median_wait_us"), percentile(99).alias("p99_wait_us"), F.max("wait_us").alias("max_wait_us"))

@@ -100,3 +100,32 @@ SELECT partition, key, value, "offset", timestamp FROM (
   QUALIFY row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) = 1)
 WHERE value IS NOT NULL
 """
+
+# Waits of every record for the first commit past it, per consumer group and partition.
+CONSUMER_DELAY_SQL = r"""
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+waits AS (
+  SELECT g.group_id, r.topic, r."partition", r."offset",
+         epoch_us(min(c.committed_at)) - epoch_us(any_value(r."timestamp")) AS wait
+  FROM rec r JOIN (SELECT DISTINCT group_id, topic FROM committed_offsets) g USING (topic)
+  LEFT JOIN committed_offsets c ON c.group_id = g.group_id AND c.topic = r.topic
+       AND c."partition" = r."partition" AND c.next_offset > r."offset"
+  GROUP BY ALL)
+SELECT group_id, topic, "partition", count(wait)::BIGINT AS done_records, (count(*) - count(wait))::BIGINT AS pending_records,
+       quantile_disc(wait, 0.5)::BIGINT AS median_wait_us, quantile_disc(wait, 0.99)::BIGINT AS p99_wait_us,
+       max(wait)::BIGINT AS max_wait_us
+FROM waits GROUP BY ALL
+"""
+
+# Audit messages with the latest test-topic record of their key at that time.
+ENRICH_AUDIT_SQL = r"""
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM topic_records),
+pairs AS (
+  SELECT a."partition", a."offset", a."timestamp", a.key, a.value, t."partition" AS test_partition, t."offset" AS test_offset,
+         t."timestamp" AS test_timestamp, t.value AS test_value,
+         row_number() OVER (PARTITION BY a."partition", a."offset"
+                            ORDER BY t."timestamp" DESC NULLS LAST, t."partition" DESC, t."offset" DESC) AS nth
+  FROM rec a LEFT JOIN rec t ON t.topic = 'test' AND t.key = a.key AND t."timestamp" <= a."timestamp"
+  WHERE a.topic = 'audit')
+SELECT * EXCLUDE (nth) FROM pairs WHERE nth = 1
+"""
