@@ -33,9 +33,9 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that repeat earlier ones; those with nothing else go."""
-    found = remove_repeated_passages(docs)
+    found = remove_repeated_passages(docs, removed_col="_removed")
     counted = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return found.where("removed_chars = 0 or trim(text) <> ''").withColumns(counted).select(docs.columns)
+    return found.where("_removed = 0 or trim(text) <> ''").withColumns(counted).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

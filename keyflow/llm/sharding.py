@@ -48,8 +48,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
 
     Returns ``id_col, size, text_crc32, shard, slot``. A record's size is its UTF-8 length plus
     ``overhead``; a null text has no bytes and the checksum 0, as an empty one. Records are ordered by a
-    hash of their text, so equal texts stay together in one shard unless they outgrow it. Ids may be null
-    or repeated. An empty table gives an empty result.
+    hash of their text, so equal texts mostly share a shard; a border between two shards may divide them, which
+    keeps the sizes equal. Ids may be null or repeated. An empty table gives an empty result.
 
     Splitters cut the order into ranges. A range that turns out larger than planned, such as one text with
     very many copies, is subdivided by record, so no task holds much more than its share. Exact byte counts

@@ -39,10 +39,10 @@ def test_language_drops_texts_without_letters(spark, empty):
 
 def test_repeated_passages_go_and_lengths_follow(spark, empty):
     shared, own = prose(50, 80) + " ", [prose(60 + i, 40) + " " for i in range(4)]
-    docs = table(spark, [own[0] + shared + own[1], own[2] + shared + own[3], shared, None, ""])
+    docs = table(spark, [own[0] + shared + own[1], own[2] + shared + own[3], shared, None, ""]).selectExpr("*", "7 AS removed_chars")
     kept = {r.doc_id: r for r in stages.without_repeated_passages(spark, docs, "").collect()}
     assert sorted(kept) == [0, 1, 3, 4]  # the third text has nothing of its own
-    assert kept[1].text == own[2] + own[3] and kept[1].n_chars == len(kept[1].text)
+    assert kept[1].text == own[2] + own[3] and kept[1].n_chars == len(kept[1].text) and kept[1].removed_chars == 7
     assert ids(stages.without_repeated_passages(spark, empty, "")) == []
 
 
