@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from keyflow.llm import vector_join
 from keyflow.llm.chat import conversation_digests
 from keyflow.llm.edit_match import find_items, least_errors
 from keyflow.llm.jobs import document_languages, read_tokenizer
@@ -61,6 +62,22 @@ def test_similar_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "LEAST_BLOCK", 16)
+    rng = np.random.default_rng(6)
+    found = rng.normal(size=(40, 6))[rng.integers(0, 40, 600)] + rng.normal(size=(600, 6)) * 0.25
+    rows = [(i, v.tolist()) for i, v in enumerate(found)]
+    got = {r.vec_id: r.n_links for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    unit = found / np.linalg.norm(found, axis=1, keepdims=True)
+    assert got == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
+def test_more_vectors_are_not_sent_to_more_tasks():
+    for total in (20_000, 100_000, 500_000):
+        pivots, block = vector_join._layout(total)
+        assert pivots + -(-total // block) <= 25
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
