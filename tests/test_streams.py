@@ -331,6 +331,15 @@ def test_windows_of_all_kinds_and_user_functions_survive_restarts(spark, scratch
     assert len(held) == len(want) and dict(held) == {w: [r[0] for r in rows] for w, rows in want.items()}
 
 
+def test_printed_lines_come_to_the_driver_compressed(spark, capsys, monkeypatch):
+    rows = spark.range(2000).select(F.concat(F.lit("key:5 value: 9| window_start :2026-03-02 10:00:"), "id").alias("line"))
+    fetched, kind = [], type(rows)
+    fetch = kind.toLocalIterator
+    monkeypatch.setattr(kind, "toLocalIterator", lambda self, *a: (fetched.append(len(r[0])) or r for r in fetch(self, *a)))
+    jobs.print_lines(F.col("line"))(rows, 0)
+    assert len(capsys.readouterr().out) == sum(len(r.line) + 1 for r in rows.collect()) > 5 * sum(fetched)
+
+
 def test_start_at_a_time(spark):
     """Each partition starts at its first record of that time or later and then takes older stamps too."""
     from keyflow.sources.topic import from_offsets, parse_start, start_offsets, start_options
