@@ -340,6 +340,38 @@ def test_printed_lines_come_to_the_driver_compressed(spark, capsys, monkeypatch)
     assert len(capsys.readouterr().out) == sum(len(r.line) + 1 for r in rows.collect()) > 5 * sum(fetched)
 
 
+def test_message_windows_survive_cuts_and_repeated_batches(spark, scratch):
+    import random
+
+    from keyflow.streaming.message_windows import last_batch, open_windows
+    draw, now, rows = random.Random(4), 0, []
+    for i in range(80):
+        now += draw.choice([0, 1, 1, 4, 9])
+        rows.append((i, draw.choice("abc"), draw.choice([None, 1, 2, 5]), now))
+    base = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    stored = [(seq, key, weight, base + dt.timedelta(seconds=at)) for seq, key, weight, at in rows]
+    _replay_clocked(spark, scratch, stored, lambda s: jobs.message_window_stage(s, f"{scratch}/out", f"{scratch}/ck", "arrival_ts", ["arrival_ts", "seq"]),
+                    parts=4, schema="seq long, key string, weight int, arrival_ts timestamp")
+    want = {}
+    for key in "abc":
+        own = [r for r in rows if r[1] == key]
+        for r in own:
+            want.setdefault(("time", key, r[3] // 10 * 10, None), []).append(r[2])
+        for n in range(3, len(own) + 1, 3):
+            want["count", key, None, n] = [r[2] for r in own[n - 3:n]]
+
+    def reports():
+        return [((r["kind"], r["key"], r["window_start"] and _since(r["window_start"], base), r["n"]), r["weights"])
+                for r in jobs.read_batches(spark, f"{scratch}/out").collect()]
+
+    assert len(reports()) == len(want) and dict(reports()) == want
+    assert last_batch(open_windows(f"{scratch}/out-open"), spark) == 4
+    # A new checkpoint delivers everything again as batch 0, which the table of open windows knows already.
+    again = stream_table(spark, f"{scratch}/in", spark.createDataFrame([], "seq long, key string, weight int, arrival_ts timestamp").schema)
+    jobs.finish(jobs.message_window_stage(again, f"{scratch}/out", f"{scratch}/ck-new", "arrival_ts", ["arrival_ts", "seq"]))
+    assert len(reports()) == len(want)
+
+
 def test_start_at_a_time(spark):
     """Each partition starts at its first record of that time or later and then takes older stamps too."""
     from keyflow.sources.topic import from_offsets, parse_start, start_offsets, start_options
