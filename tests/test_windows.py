@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions.reports import count_report, time_report
+from keyflow.operators import scan
 from keyflow.operators.scan import Buckets, plan_buckets, prefix_aggregate
 from keyflow.operators.windows import (apply_window, count_window_contents, count_window_sum,
                                        session_sum, time_window_sum, window_contents)
+from keyflow.plans import records
 
 UTC = dt.timezone.utc
 
@@ -179,3 +181,18 @@ def test_split_scan_keeps_null_order_values(spark, descending):
         assert got == [1, 2, 3, 4, 5, 6]
         firsts = {r["seq"] for r in out.collect() if r["n"] <= 2}
         assert firsts == ({None} if not descending else {4, 3})
+
+
+def _scanned(monkeypatch) -> list:
+    """The tables that split scans write from now on."""
+    found, write = [], scan.materialize
+    monkeypatch.setattr(scan, "materialize", lambda df, name: found.append(write(df, name)) or found[-1])
+    return found
+
+
+def test_count_sessions_move_only_needed_columns(spark, monkeypatch):
+    found = _scanned(monkeypatch)
+    kept = spark.range(1, 41).selectExpr("id AS arrival_seq", "id AS record_id", "CAST(id % 3 AS STRING) AS key", "1 AS weight", "repeat('x', 50) AS unused")
+    got = records.count_sessions(kept, buckets=scan.plan_buckets(kept, F.col("arrival_seq"), 10)).collect()
+    assert sorted((r.key, r.records) for r in got) == [("0", 13), ("1", 14), ("2", 13)]
+    assert found and not any({"record_id", "unused"} & set(df.columns) for df in found)
