@@ -15,7 +15,7 @@ from keyflow.functions.tokens import SPACE, split_tokens
 from keyflow.operators.offsets import consumer_lag as lag_per_partition
 from keyflow.operators.offsets import commit_delays, delay_report, next_commits, records_after_commits, resume_points
 from keyflow.operators.ordering import number_by_range
-from keyflow.operators.scan import ROWS_PER_BUCKET, plan_buckets, prefix_aggregate
+from keyflow.operators.scan import ROWS_PER_BUCKET, Buckets, plan_buckets, prefix_aggregate
 from keyflow.session import run_folder
 from keyflow.sinks.lists import list_contents
 from keyflow.sinks.tables import MergedTable
@@ -132,21 +132,23 @@ def consumer_delay_report(spark: SparkSession, tables: str, rows_per_bucket: int
     return delay_report(commit_delays(_records(spark, tables, None), read_table(spark, tables, "committed_offsets"), rows_per_bucket))
 
 
-def with_value_at(records: DataFrame, changes: DataFrame, prefix: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def with_value_at(records: DataFrame, changes: DataFrame, prefix: str, buckets: Buckets | None = None) -> DataFrame:
     """``records`` with the record of ``changes`` that held their key's value at their time.
 
     That is the one with the same key and the largest timestamp at or before the record's; ties go to the larger
     partition, then offset. Adds its partition, offset, timestamp and value under ``prefix``, null without a match. A match
-    without a value means that the key was deleted. Records without a key match nothing.
+    without a value means that the key was deleted. Records without a key match nothing. ``buckets`` are ranges of the
+    timestamps in microseconds.
     """
     found = ["timestamp", "partition", "offset", "value"]
     columns = ["partition", "offset", "timestamp", "key", "value"]
     change = F.struct(*found)
     ours = records.select(*columns, F.lit(1).alias("_ours"), F.lit(None).cast(changes.select(change).schema[0].dataType).alias("_change"))
-    theirs = changes.select(*columns, F.lit(0).alias("_ours"), change.alias("_change"))
-    both = ours.unionByName(theirs).where(F.col("key").isNotNull()).withColumn("_at", F.unix_micros("timestamp"))
+    # A change travels once, as what is looked up; only its key and timestamp are needed beside it.
+    theirs = changes.select("timestamp", "key", F.lit(0).alias("_ours"), change.alias("_change"))
+    both = ours.unionByName(theirs, allowMissingColumns=True).where(F.col("key").isNotNull()).withColumn("_at", F.unix_micros("timestamp"))
     matched = prefix_aggregate(both, ["key"], ["_at", "_ours"], "_change", how="max", out="_match",
-                               buckets=plan_buckets(both, F.col("_at"), rows_per_bucket), bucket_value=F.col("_at")).where("_ours = 1")
+                               buckets=buckets, bucket_value=F.col("_at")).where("_ours = 1")
     every = matched.select(*columns, "_match").unionByName(
         ours.where(F.col("key").isNull()).select(*columns, F.col("_change").alias("_match")))
     return every.select(*columns, *[F.col("_match")[c].alias(prefix + c) for c in ("partition", "offset", "timestamp", "value")])
@@ -154,7 +156,9 @@ def with_value_at(records: DataFrame, changes: DataFrame, prefix: str, rows_per_
 
 def enrich_audit_messages(spark: SparkSession, tables: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Messages of the audit topic with the value that their key had in the test topic at that moment."""
-    return with_value_at(_records(spark, tables, "audit"), _records(spark, tables), "test_", rows_per_bucket)
+    log = read_table(spark, tables, TABLE).where(F.col("topic").isin("audit", TOPIC))
+    buckets = plan_buckets(log, F.unix_micros("timestamp"), rows_per_bucket)  # of the log as it is, before copies are removed
+    return with_value_at(_records(spark, tables, "audit"), _records(spark, tables), "test_", buckets)
 
 
 def dedup_topic_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

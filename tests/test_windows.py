@@ -8,7 +8,7 @@ from keyflow.operators import scan
 from keyflow.operators.scan import Buckets, plan_buckets, prefix_aggregate
 from keyflow.operators.windows import (apply_window, count_window_contents, count_window_sum,
                                        session_sum, time_window_sum, window_contents)
-from keyflow.plans import records
+from keyflow.plans import records, topics
 
 UTC = dt.timezone.utc
 
@@ -196,3 +196,13 @@ def test_count_sessions_move_only_needed_columns(spark, monkeypatch):
     got = records.count_sessions(kept, buckets=scan.plan_buckets(kept, F.col("arrival_seq"), 10)).collect()
     assert sorted((r.key, r.records) for r in got) == [("0", 13), ("1", 14), ("2", 13)]
     assert found and not any({"record_id", "unused"} & set(df.columns) for df in found)
+
+
+def test_values_at_a_time_move_once(spark, monkeypatch):
+    found = _scanned(monkeypatch)
+    log = spark.range(40).selectExpr("0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp", "CAST('k' AS BINARY) AS key",
+                                     "CAST(CAST(id AS STRING) AS BINARY) AS value")
+    audit, changes = log.where("offset % 4 = 3"), log.where("offset % 4 = 1")
+    got = topics.with_value_at(audit, changes, "test_", scan.plan_buckets(log, F.unix_micros("timestamp"), 10)).collect()
+    assert sorted((r.offset, r.test_offset, bytes(r.test_value)) for r in got) == [(i, i - 2, str(i - 2).encode()) for i in range(3, 40, 4)]
+    assert found[0].where("_ours = 0").count() == 10 and found[0].where("_ours = 0 AND value IS NOT NULL").isEmpty()
