@@ -66,7 +66,8 @@ class ListTable:
         brought keeps its place.
         """
         columns = dict.fromkeys(["list_key", "value", *self.record, *self.order])
-        self._pushes.merge(batch.select(*columns, F.lit(batch_id).cast("long").alias("batch")))
+        rows = batch.select(*columns, F.lit(batch_id).cast("long").alias("batch"))
+        self._pushes.merge(self._pushes.without_known(rows))  # what a push in part has brought is not stored again
 
     def read(self, spark: SparkSession, snapshot: DataFrame) -> DataFrame:
         """All lists: the elements of ``snapshot``, there before the first push, and those pushed since."""

@@ -181,3 +181,14 @@ def test_late_records_side_output(spark, data_dir, scratch):
     flags = late_arrival_flags(spark, os.path.join(data_dir, "sf0.001"), output=scratch)
     late = spark.read.parquet(f"{scratch}/late")
     assert late.count() == flags.where("late").count() > 0
+
+
+def test_a_batch_pushed_again_is_not_stored_again(spark, scratch):
+    lists = ListTable(f"{scratch}/lists")
+    batch = spark.range(10).selectExpr("'l' AS list_key", "CAST(id AS STRING) AS value", "'t' AS topic", "0 AS partition", "id AS offset",
+                                       "timestamp_seconds(id) AS timestamp")
+    for part in (batch.where("offset % 2 = 0"), batch, batch):
+        lists.push(part, 0)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/lists").count() == 10
+    old = spark.createDataFrame([("l", 0, "old")], "list_key string, position long, value string")
+    assert [r.value for r in lists.read(spark, old).orderBy("position").collect()] == [*map(str, range(9, -1, -1)), "old"]
