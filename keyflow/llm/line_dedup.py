@@ -22,6 +22,7 @@ MARK = "\x01"
 UNSPACED = r"[\x01\x{3000}-\x{9fff}]"  # texts with these can't be cut by marks
 WORD_END = r"(?<=[ \n\t\x{3000}-\x{9fff}])"  # each Chinese or Japanese character is a word
 REACH = 24  # words compared at first beyond each end of a passage
+BLOCK = 128  # words of an earlier copy that are read together
 
 
 def split_words(text: Column) -> Column:
@@ -56,16 +57,20 @@ def _hashes(values: Column, parts: Column) -> Column:
     return F.transform(parts, lambda part: F.xxhash64(F.slice(values, part["first"] + 1, part["last"] - part["first"])))
 
 
+def fingerprint(lines: Column) -> Column:
+    """A number that chunks with equal lines share. Others may share it too, so it only proposes copies."""
+    return F.xxhash64(lines)
+
+
 def _chunks_of(starts: Column, lines: Column) -> Column:
     rolling = F.transform(lines, lambda line, i: F.xxhash64(line, F.get(lines, i + 1)))
     return F.transform(_with(rolling, _parts), lambda c: F.struct(
         F.get(starts, c["first"])["first"].alias("first"), F.get(starts, c["last"] - 1)["last"].alias("last"),
-        F.xxhash64(F.slice(lines, c["first"] + 1, c["last"] - c["first"])).alias("hash"),
-        F.get(lines, c["first"]).bitwiseAND(F.lit(2**31 - 1)).cast("int").alias("check")))
+        fingerprint(F.slice(lines, c["first"] + 1, c["last"] - c["first"])).alias("hash")))
 
 
 def line_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per chunk: ``id``, ``first`` and ``last`` word (exclusive), the ``hash`` of its lines, and bits of its first line.
+    """One row per chunk: ``id``, ``first`` and ``last`` word (exclusive), and the ``hash`` of its lines.
 
     A line starts at a word whose hash is below its neighbours'. A chunk starts at a line where the hash rolling
     over two lines is below its neighbours. Chunks thus have two lines or more, unless the text has only one.
@@ -83,10 +88,6 @@ def _agreeing(ours: Column, theirs: Column) -> Column:
     return (F.array_position(F.array_append(same, F.lit(False)), F.lit(False)) - 1).cast("int")
 
 
-def _place(doc: Column, at: Column, ahead: bool) -> Column:
-    return F.struct(doc.alias("id"), at.alias("at"), F.lit(ahead).alias("ahead"))
-
-
 def _numbered_runs(ranges: DataFrame) -> DataFrame:
     """``ranges`` with a ``run`` number: ranges of a text that overlap or adjoin share one."""
     by_text = Window.partitionBy("id").orderBy("first", "last")
@@ -95,65 +96,117 @@ def _numbered_runs(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_text.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def _compared(docs: DataFrame, ends: DataFrame, id_col: str, text_col: str, reach: int) -> DataFrame:
-    """``ends`` with ``more``: how many of the next ``reach`` words both copies share there."""
-    places = ends.select(F.explode(F.array("ours", "theirs")).alias("place")).groupBy("place.id").agg(F.collect_set("place").alias("places"))
+def _stretches(later: DataFrame) -> DataFrame:
+    """Repeated chunks joined where both copies go on: ``id, first, last`` stand ``shift`` words further on in the text ``source``."""
+    before = F.lag(F.struct("source", "shift", "last")).over(Window.partitionBy("id").orderBy("first"))
+    apart = (~before.eqNullSafe(F.struct("source", "shift", F.col("first").alias("last")))).cast("int")
+    total = F.sum("apart").over(Window.partitionBy("id").orderBy("first").rowsBetween(Window.unboundedPreceding, 0))
+    return later.withColumn("apart", apart).withColumn("stretch", total).groupBy("id", "stretch").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("source").alias("source"), F.min("shift").alias("shift"))
+
+
+def _place(doc: Column, first: Column, last: Column) -> Column:
+    return F.struct(doc.alias("id"), first.cast("int").alias("first"), last.cast("int").alias("last"))
+
+
+def _bodies(stretches: DataFrame) -> DataFrame:
+    """Pairs of places that compare whole stretches.
+
+    The earlier copy is read in blocks that start at multiples of ``BLOCK``, so it is read once for all its later copies.
+    ``skip`` is the number of words in the block ahead of the copy.
+    """
+    start, end = F.col("first") + F.col("shift"), F.col("last") + F.col("shift")
+    cut = stretches.withColumn("block", F.explode(F.sequence(start - start % BLOCK, end - 1, F.lit(BLOCK))))
+    first, last = F.greatest(start, "block"), F.least(end, F.col("block") + BLOCK)
+    return cut.select(_place(F.col("id"), first - F.col("shift"), last - F.col("shift")).alias("ours"),
+                      _place(F.col("source"), F.col("block"), F.col("block") + BLOCK).alias("theirs"),
+                      (first - F.col("block")).cast("int").alias("skip"), F.lit(None).cast("boolean").alias("ahead"))
+
+
+def _ends(ends: DataFrame, reach: int) -> DataFrame:
+    """Pairs of places that compare the ``reach`` words beyond each end."""
+    def beyond(doc: str, at: str) -> Column:
+        return _place(F.col(doc), F.when(F.col("ahead"), F.greatest(F.col(at) - reach, F.lit(0))).otherwise(F.col(at)),
+                      F.when(F.col("ahead"), F.col(at)).otherwise(F.col(at) + reach))
+
+    return ends.select(beyond("id", "at").alias("ours"), beyond("source", "source_at").alias("theirs"), F.lit(0).alias("skip"), "ahead")
+
+
+def _read(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``pairs`` with the words of both places, ``our_text`` and ``their_text``. A place without words gives null."""
+    theirs = pairs.select(F.col("theirs").alias("ours")).distinct()
+    wanted = pairs.unionByName(theirs, allowMissingColumns=True).groupBy("ours.id").agg(F.collect_list(F.struct(*pairs.columns)).alias("places"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
-        broadcast_if_small(materialize(places, "places")), "id")
-    at = F.col("place.at")
-    nearest = F.when(F.col("place.ahead"), F.reverse(F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach))))).otherwise(
-        F.slice("words", at + 1, reach))
+        broadcast_if_small(materialize(wanted, "places")), "id")
     words = with_computed(texts, "words", bare_words(F.col("text")))
-    near = F.transform(nearest, lambda w: F.hash(w))
-    around = materialize(words.select("words", F.explode("places").alias("place")).select("place", near.alias("near")), "around")
-    return (ends.join(around.select(F.col("place").alias("ours"), F.col("near").alias("our_words")), "ours")
-            .join(around.select(F.col("place").alias("theirs"), F.col("near").alias("their_words")), "theirs")
-            .select(*ends.columns, _agreeing(F.col("our_words"), F.col("their_words")).alias("more")))
+    first, last = F.col("place.ours.first"), F.least("place.ours.last", F.size("words"))
+    text = F.when(last > first, F.array_join(F.slice("words", first + 1, F.greatest(last - first, F.lit(0))), " "))
+    read = materialize(words.select("words", F.explode("places").alias("place")).select("place.*", text.alias("our_text")), "read")
+    other = read.where("theirs is null").select(F.col("ours").alias("theirs"), F.col("our_text").alias("their_text"))
+    return read.join(other, "theirs")
 
 
-def _grown(docs: DataFrame, ends: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, first, last`` of the words by which each end grows. Ends that agree throughout are compared further on."""
-    reach, done = REACH, []
+def _equal_part() -> Column:
+    """Whether our text is what stands in theirs after ``skip`` words."""
+    size = F.col("ours.last") - F.col("ours.first")
+    upto = F.call_function("substring_index", "their_text", F.lit(" "), F.col("skip") + size)
+    return F.call_function("substring_index", upto, F.lit(" "), -size) == F.col("our_text")
+
+
+def _copied(docs: DataFrame, stretches: DataFrame, ends: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, first, last`` of all words that equal those of an earlier copy: in the stretches and beyond the ends.
+
+    Ends that agree throughout are compared further on.
+    """
+    reach, done, pairs = REACH, [], _bodies(stretches).unionByName(_ends(ends, REACH))
     while True:
-        compared = materialize(_compared(docs, ends, id_col, text_col, reach), "compared")
-        done.append(compared.where(F.col("more") < reach))
-        ends = compared.where(F.col("more") == reach).drop("more")
+        ours, theirs = (F.when(F.col("ahead"), F.reverse(F.split(c, " "))).otherwise(F.split(c, " ")) for c in ("our_text", "their_text"))
+        more = F.when(F.col("ahead").isNotNull(), F.coalesce(_agreeing(ours, theirs), F.lit(0))).when(
+            _equal_part(), F.col("ours.last") - F.col("ours.first")).otherwise(0)
+        compared = materialize(_read(docs, pairs, id_col, text_col).select("ours", "theirs", "ahead", more.alias("more")), "compared")
+        further = F.coalesce(F.col("ahead").isNotNull() & (F.col("more") == reach), F.lit(False))
+        done.append(compared.where(~further & (F.col("more") > 0)))
+        at = [F.when(F.col("ahead"), F.col(f"{c}.last")).otherwise(F.col(f"{c}.first")) for c in ("ours", "theirs")]
+        ends = compared.where(further).select("ours.id", at[0].alias("at"), F.col("theirs.id").alias("source"), at[1].alias("source_at"), "ahead")
         if ends.isEmpty():
             break
         reach *= 8
-    every = reduce(DataFrame.unionAll, done)
-    at, ahead = F.col("ours.at"), F.col("ours.ahead")
-    return every.select("ours.id", F.when(ahead, at - F.col("more")).otherwise(at).alias("first"),
-                        F.when(ahead, at).otherwise(at + F.col("more")).alias("last"))
+        pairs = _ends(ends, reach)
+    first = F.when(F.col("ahead"), F.col("ours.last") - F.col("more")).otherwise(F.col("ours.first"))
+    return reduce(DataFrame.unionAll, done).select("ours.id", first.alias("first"), (first + F.col("more")).alias("last"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, passages``: per text, the word ranges ``first, last`` that repeat earlier ones, in order and apart.
 
-    A chunk is a repeat if an equal one stands in a text of smaller id, or earlier in the same text. The words
-    around both copies are compared by their hashes, so texts are read but never moved.
+    A chunk may be a repeat if one with an equal hash stands in a text of smaller id, or earlier in the same text.
+    Only words whose bytes equal those of that earlier copy count, within the chunks and beyond them.
     """
-    same = ["hash", "check"]
     chunks = materialize(line_chunks(docs, id_col, text_col), "chunks")
-    often = chunks.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").select(*same)
-    copies = materialize(chunks.join(often, same, "left_semi"), "copies")
-    origin = copies.groupBy(*same).agg(F.min(F.struct("id", "first")).alias("origin"))
-    later = copies.join(origin, same).where(F.struct("id", "first") != F.col("origin")).select("id", "first", "last", "origin")
-    head = _place(F.col("origin.id"), F.col("origin.first"), True)
-    tail = _place(F.col("origin.id"), F.col("origin.first") + F.col("last") - F.col("first"), False)
-    runs = materialize(_numbered_runs(later).groupBy("id", "run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.min_by(head, "first").alias("head"), F.max_by(tail, "last").alias("tail")), "runs")
-    ends = runs.select(F.inline(F.array(
-        F.struct(_place(F.col("id"), F.col("first"), True).alias("ours"), F.col("head").alias("theirs")),
-        F.struct(_place(F.col("id"), F.col("last"), False).alias("ours"), F.col("tail").alias("theirs")))))
-    pieces = runs.select("id", "first", "last").unionAll(_grown(docs, ends, id_col, text_col))
+    often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    copies = materialize(chunks.join(often, "hash", "left_semi"), "copies")
+    origin = copies.groupBy("hash").agg(F.min(F.struct("id", "first")).alias("origin"))
+    later = copies.join(origin, "hash").where(F.struct("id", "first") != F.col("origin")).select(
+        "id", "first", "last", F.col("origin.id").alias("source"), (F.col("origin.first") - F.col("first")).alias("shift"))
+    stretches = materialize(_stretches(later), "stretches")
+    head = F.struct("source", (F.col("first") + F.col("shift")).alias("source_at"))
+    tail = F.struct("source", (F.col("last") + F.col("shift")).alias("source_at"))
+    runs = _numbered_runs(stretches).groupBy("id", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min_by(head, "first").alias("head"), F.max_by(tail, "last").alias("tail"))
+    ends = runs.select("id", F.inline(F.array(
+        F.struct(F.col("first").alias("at"), F.col("head.source"), F.col("head.source_at"), F.lit(True).alias("ahead")),
+        F.struct(F.col("last").alias("at"), F.col("tail.source"), F.col("tail.source_at"), F.lit(False).alias("ahead"))))).where(
+        "not ahead or (at > 0 and source_at > 0)")  # nothing stands ahead of a text's first word
+    pieces = _copied(docs, stretches, ends, id_col, text_col)
     whole = _numbered_runs(pieces).groupBy("id", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return whole.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("passages"))
 
 
 def _without_passages(words: Column, passages: Column, min_chars: int) -> Column:
     """The text of the words outside of all passages that have ``min_chars`` characters."""
-    long = F.filter(passages, lambda p: F.length(F.array_join(F.slice(words, p["first"] + 1, p["last"] - p["first"]), "")) >= min_chars)
+    # Each word but the last has a character at least, so passages of many words need no look at their text.
+    long = F.filter(passages, lambda p: (p["last"] - p["first"] > min_chars) | (
+        F.length(F.array_join(F.slice(words, p["first"] + 1, p["last"] - p["first"]), "")) >= min_chars))
     start = F.struct(F.lit(0).alias("first"), F.lit(0).alias("last"))
     end = F.struct(F.size(words).alias("first"), F.size(words).alias("last"))
     return F.array_join(F.flatten(F.zip_with(

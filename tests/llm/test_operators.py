@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from keyflow.llm import vector_join
+from keyflow.llm import line_dedup, vector_join
 from keyflow.llm.chat import conversation_digests
 from keyflow.llm.edit_match import find_items, least_errors
 from keyflow.llm.jobs import document_languages, read_tokenizer
@@ -187,6 +188,14 @@ def test_short_passages_go_up_to_their_ends(spark):
     assert {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()} == want
 
 
+def test_only_equal_bytes_go(spark, monkeypatch):
+    # Texts made up for this test. All their chunks share one hash, though no words are copied.
+    monkeypatch.setattr(line_dedup, "fingerprint", lambda lines: F.lit(7).cast("long"))
+    texts = [" ".join(f"{word}{i}" for word in prose(3000 + i, 90).split()) for i in range(3)]
+    docs = spark.createDataFrame([(i, text, "s", 1, "h", 2) for i, text in enumerate(texts)], SCHEMA)
+    assert [r.text for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == texts
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
