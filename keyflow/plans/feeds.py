@@ -8,7 +8,7 @@ stamps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.tokens import WHITESPACE, split_tokens
@@ -18,6 +18,7 @@ from keyflow.sources.files import read_table
 
 TABLE = "socket_lines"
 SLIDE_SIZE, SLIDE_EVERY = "5 seconds", "1 second"
+BLOCK = 4096  # sliding windows of one token that are counted together
 # The texts the number feeder sends: the integers one to ten.
 VALID_NUMBERS = ("1", "2", "3", "4", "5", "6", "7", "8", "9", "10")
 # Relative standard deviation asked of the distinct-count sketch.
@@ -76,11 +77,35 @@ def _sliding_token_counts(spark: SparkSession, tables: str, feed: str, token: st
 
 def sliding_counts(toks: DataFrame, ts: str, token: str, size: str = SLIDE_SIZE,
                    slide: str = SLIDE_EVERY) -> DataFrame:
-    """Occurrences of each token per sliding window (batch form)."""
-    out = toks.groupBy(F.window(ts, size, slide).alias("_kf_w"), token).agg(
-        F.count(F.lit(1)).alias("cnt"))
-    return out.select(F.col("_kf_w.start").alias("window_start"), F.col("_kf_w.end").alias("window_end"),
-                      token, "cnt")
+    """Occurrences of each token per sliding window (batch form).
+
+    An occurrence is shuffled and sorted once, not once for each window that it falls into: it adds one from its first
+    window on and takes it away after its last. A frequent token's windows are dealt out in blocks.
+    """
+    at, width, step = F.unix_micros(ts), _micros(size), _micros(slide)
+    spans = toks.where(F.col(ts).isNotNull()).select(
+        token, (_whole(at - width, step) + 1).alias("_first"), _whole(at, step).alias("_last"))
+    blocks = F.sequence(_whole(F.col("_first"), F.lit(BLOCK)), _whole(F.col("_last"), F.lit(BLOCK)))
+    dealt = spans.select("*", F.explode(blocks).alias("_block")).repartition(token, "_block")
+    start = F.greatest("_first", F.col("_block") * BLOCK)
+    end = F.least(F.col("_last") + 1, (F.col("_block") + 1) * BLOCK)
+    changes = dealt.select(token, "_block", F.inline(F.array(
+        F.struct(start.alias("_at"), F.lit(1).alias("_change")), F.struct(end.alias("_at"), F.lit(-1).alias("_change")))))
+    along = Window.partitionBy(token, "_block").orderBy("_at")
+    so_far = F.sum("_change").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counts = changes.select(token, "_at", so_far.alias("cnt"), F.lead("_at").over(along).alias("_next"))
+    out = counts.where("cnt > 0 AND _next > _at").select(token, "cnt", F.explode(F.sequence("_at", F.col("_next") - 1)).alias("_window"))
+    return out.select(F.timestamp_micros(F.col("_window") * step).alias("window_start"),
+                      F.timestamp_micros(F.col("_window") * step + width).alias("window_end"), token, "cnt")
+
+
+def _micros(interval: str) -> Column:
+    return F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {interval})")
+
+
+def _whole(value: Column, unit: Column) -> Column:
+    """How many whole ``unit`` lie below ``value``, in integers."""
+    return ((value - F.pmod(value, unit)) / unit).cast("bigint")
 
 
 def sliding_word_count(spark: SparkSession, tables: str) -> DataFrame:
