@@ -225,6 +225,24 @@ def test_running_word_count_stream_matches_batch(spark, scratch):
     assert ("a", 4) in {(w, c) for _, _, _, w, c in got}
 
 
+def test_running_word_count_stream_spreads_a_frequent_word(spark, scratch, monkeypatch):
+    """Counts go on after a restart, and no task gets all occurrences of a word, not even through Python."""
+    def state(*args):
+        raise AssertionError("a word's occurrences of a micro-batch went to one task")
+
+    monkeypatch.setattr(jobs.stateful, "running_totals", state)
+    schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    for part in range(3):
+        rows = [(b"a a b" if i % 2 else b"a", "test", 0, i, base + dt.timedelta(seconds=i)) for i in range(part * 50, part * 50 + 50)]
+        df = spark.createDataFrame([*rows, rows[0]], schema)
+        df.write.parquet(f"{scratch}/in/p{part}")
+        jobs.finish(jobs.running_word_count_stream(stream_table(spark, f"{scratch}/in", df.schema), f"{scratch}/out", f"{scratch}/ck"))
+    got = jobs.read_batches(spark, f"{scratch}/out").orderBy("offset", "pos").collect()
+    assert [r["running_cnt"] for r in got if r["word"] == "a"] == list(range(1, 226))
+    assert [r["running_cnt"] for r in got if r["word"] == "b"] == list(range(1, 76))
+
+
 def test_sliding_token_counts_stream_matches_batch(spark, scratch):
     from keyflow.functions.tokens import WHITESPACE
     from keyflow.plans.feeds import sliding_counts
