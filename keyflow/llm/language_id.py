@@ -93,6 +93,34 @@ def language_shares(likely: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def _languages_of(column: pa.Array, names: list[str], table: np.ndarray) -> tuple[list, list, list]:
+    """The language, score and list of languages of each text, by the ``table`` of trigrams of ``names``.
+
+    Memory beyond the texts themselves is that for one slice of them, however many texts come at once.
+    """
+    data, bounds = text_buffer(column)
+    shares = np.zeros((len(column), len(names)))
+    plain = np.zeros(len(column), bool)
+    for first, last in row_slices(bounds, SLICE_BYTES):
+        part, edges = data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
+        plain[first:last] = _no_ascii_letter(part, edges)
+        slots, words, rows = _trigrams(part, edges)
+        filled = np.flatnonzero(np.diff(rows))
+        if names and len(filled):
+            against = np.stack([np.add.reduceat(logs[slots], words) for logs in table], axis=1).astype(np.float64)
+            against -= against.max(axis=1, keepdims=True)
+            likely = np.exp(np.maximum(against, -FARTHEST))
+            shares[first + filled] = language_shares(likely, rows[filled])
+    best = shares.argmax(axis=1) if names else np.zeros(len(column), int)
+    score = np.minimum(shares.max(axis=1, initial=0), 1)
+    found = [names[i] if s > 0 else "und" for i, s in zip(best, score)]
+    for row in np.flatnonzero(plain & (score > 0)):
+        if not any(map(str.isalpha, column[int(row)].as_py())):
+            found[row], score[row], shares[row] = "und", 0, 0
+    lists = [[names[i] for i in np.argsort(-row, kind="stable") if row[i] > 0] for row in shares]
+    return found, score.tolist(), lists
+
+
 def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` other than its text, with ``lang_pred``, ``score`` and ``languages`` added.
 
@@ -108,30 +136,9 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], text_col:
     table = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def predict(column: pa.Array) -> tuple[list, list, list]:
-        data, bounds = text_buffer(column)
-        shares = np.zeros((len(column), len(names)))
-        for first, last in row_slices(bounds, SLICE_BYTES):
-            slots, words, rows = _trigrams(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
-            filled = np.flatnonzero(np.diff(rows))
-            if names and len(filled):
-                against = np.stack([np.add.reduceat(logs[slots], words) for logs in shared.value], axis=1).astype(np.float64)
-                against -= against.max(axis=1, keepdims=True)
-                likely = np.exp(np.maximum(against, -FARTHEST))
-                shares[first + filled] = language_shares(likely, rows[filled])
-        best = shares.argmax(axis=1) if names else np.zeros(len(column), int)
-        score = np.minimum(shares.max(axis=1, initial=0), 1)
-        found = [names[i] if s > 0 else "und" for i, s in zip(best, score)]
-        plain = np.flatnonzero(_no_ascii_letter(data, bounds) & (score > 0))
-        for row in plain:
-            if not any(map(str.isalpha, column[int(row)].as_py())):
-                found[row], score[row], shares[row] = "und", 0, 0
-        lists = [[names[i] for i in np.argsort(-row, kind="stable") if row[i] > 0] for row in shares]
-        return found, score.tolist(), lists
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, score, lists = predict(batch.column("_text"))
+            found, score, lists = _languages_of(batch.column("_text"), names, shared.value)
             columns = [c for n, c in zip(batch.schema.names, batch.columns) if n != "_text"]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(found, pa.string()), pa.array(score, pa.float64()), pa.array(lists, pa.list_(pa.string()))],
