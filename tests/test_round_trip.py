@@ -4,7 +4,7 @@ import datetime as dt
 import glob
 
 from keyflow.functions.reports import format_utc
-from keyflow.plans.words import read_numbered_lines
+from keyflow.plans.words import TEXT_FOLDERS, read_numbered_lines, text_file_round_trip
 from keyflow.sinks.files import write_text_per_group
 
 
@@ -23,6 +23,16 @@ def test_lines_survive_other_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_many_files_share_few_folders(spark, scratch):
+    """Listing takes a task per folder, so their number must not grow with the files."""
+    rows = spark.range(900).selectExpr("id % 300 AS file_id", "CAST(id DIV 300 + 1 AS INT) AS line_no", "concat(id, ' ') AS value")
+    rows.withColumn("path", rows.value).write.parquet(f"{scratch}/text_lines.parquet")
+    back = text_file_round_trip(spark, scratch, f"{scratch}/out")
+    assert len(glob.glob(f"{scratch}/out/*=*")) <= TEXT_FOLDERS
+    assert len(glob.glob(f"{scratch}/out/*/file_id=*/part-*")) == 300
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
 def test_report_times_are_utc_in_any_zone(spark):
     times = [dt.datetime(2026, 11, 1, 6, 30, 0, 7000, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 8, 2, 30, tzinfo=dt.timezone.utc)]
     df = spark.createDataFrame([(t,) for t in times], "ts timestamp")
