stream_running_weight_sum: keep totals in Spark's own aggregate state

Symptom: running weight totals of a stream took far more CPU time than sorting and adding up the records needs.
Evidence: on 1.45 million records, Python workers took 102 of 145 CPU seconds; each key cost several calls to the state store and an Arrow batch of its own.
Fix: a streaming aggregate keeps each key's total, and one window per micro-batch counts each record's sum back from it. Output is in one folder for each micro-batch; read it with read_batches. A checkpoint of the former query can't be continued.
Effect: at 1 GB of input CPU 1712 -> 1060 s, shuffle 0.93 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.57 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 10808 -> 8350 s, shuffle 7.32 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 9.65 GB, longest task 140 -> 164 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1672 -> 1026 s, shuffle 0.90 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.51 GB, longest task 32 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -9,7 +9,7 @@ stopped by the caller.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,14 +27,22 @@ from keyflow.streaming.clocked import clocked_sessions, clocked_windows
 from keyflow.streaming.message_windows import apply_function, ended_windows, last_batch, open_windows
 
 
-def start_files(df: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
-                interval: str = "1 second", name: str | None = None) -> StreamingQuery:
-    """Append ``df`` to Parquet files at ``path`` (exactly once via the sink's log)."""
-    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+def start_files(df: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow", interval: str = "1 second",
+                name: str | None = None, each: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Append ``df`` to Parquet files at ``path`` (exactly once via the sink's log).
+
+    With ``each``, the rows written are those it makes of a micro-batch's new and updated ones (see :func:`read_batches`).
+    """
+    if each:
+        output = parquet_output(path)
+        w = df.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: output(each(batch), batch_id))
+    else:
+        w = df.writeStream.outputMode("append").format("parquet").option("path", path)
+    w = w.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if trigger == "availableNow" else w.trigger(processingTime=interval)
-    return w.outputMode("append").start()
+    return w.start()
 
 
 def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
@@ -68,10 +76,12 @@ def dedupe_stage(raw: DataFrame, out: str, checkpoint: str, id_col: str = "recor
 
 
 def running_sum_stage(kept: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Per-record running weight totals per key, appended to ``out``."""
-    sums = stateful.running_totals(kept.select("arrival_seq", "record_id", "key", "weight"),
-                                   "key", "arrival_seq", "weight", keep=["arrival_seq", "record_id", "key"])
-    return start_files(sums, out, checkpoint)
+    """Per-record running weight totals per key, written to ``out`` (see :func:`read_batches`)."""
+    def sums(batch: DataFrame) -> DataFrame:
+        return stateful.running_totals(batch, "key", "arrival_seq", "weight", keep=["arrival_seq", "record_id", "key"], total="total")
+
+    rows = kept.select("arrival_seq", "record_id", "key", "weight")
+    return start_files(stateful.with_totals(rows, "key", "weight", "total"), out, checkpoint, each=sums)
 
 
 def count_window_stage(kept: DataFrame, out: str, checkpoint: str, size: int, slide: int | None = None,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import StructType
@@ -46,13 +46,35 @@ def _order_key(order: str | list[str]) -> Callable:
     return lambda row: [row[c] for c in columns]
 
 
+def with_totals(stream: DataFrame, key: str, value: str | None, total: str) -> DataFrame:
+    """``stream`` and, for each key in a micro-batch, one more row that has only the key and its ``total`` so far.
+
+    The totals are a streaming aggregate, so Spark updates its state without Python. Start the query in update mode and
+    give each micro-batch to :func:`running_totals`.
+    """
+    state_on_disk(stream.sparkSession)
+    return stream.unionByName(stream.groupBy(key).agg(F.sum(_amount(value)).alias(total)), allowMissingColumns=True)
+
+
+def _amount(value: str | None) -> Column:
+    return (F.lit(1) if value is None else F.coalesce(value, F.lit(0))).cast("long")
+
+
 def running_totals(stream: DataFrame, key: str, order: str | list[str], value: str | None, out: str = "running_sum",
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, total: str | None = None) -> DataFrame:
     """For every row, its key's total of ``value`` so far (nulls add nothing), or its number of rows without one.
 
     One output row per input row, with the columns ``keep``. A key's total never expires.
+
+    Without ``total``, each row of a stream goes through Python. Where a query handles whole micro-batches, pass those of
+    :func:`with_totals` with the name of their ``total``: Spark then counts back from it.
     """
-    keep = keep or [c for c in stream.columns if c != value]
+    keep = keep or [c for c in stream.columns if c not in (value, total)]
+    if total:
+        newest_first = [F.desc(c) for c in ([order] if isinstance(order, str) else order)]
+        above = Window.partitionBy(key).orderBy(F.desc_nulls_last(total), *newest_first).rowsBetween(Window.unboundedPreceding, -1)
+        counted = stream.withColumn(out, F.sum(F.coalesce(total, -_amount(value))).over(above))
+        return counted.where(F.col(total).isNull()).select(*keep, out)
     position, result = _order_key(order), Row(*keep, out)
 
     class Totals(StatefulProcessor):

@@ -82,6 +82,22 @@ def test_running_totals_survive_restart(spark, scratch):
     assert got == {"a": [1, 3, 6, 10, 15, 21, 28], "b": [10, 30], "c": [9]}
 
 
+def test_running_totals_are_kept_without_python(spark, scratch):
+    """Null weights, a missing key, equal weights and a key that rests for a while; only Spark's aggregate has state."""
+    schema = "arrival_seq long, record_id long, key string, weight int"
+    parts = [[(1, 1, "a", None), (2, 2, None, 4), (3, 3, "a", 5), (4, 4, "b", -7)], [(5, 5, "b", 7), (6, 6, None, None), (7, 7, "b", 7)],
+             [(8, 8, "a", 5), (9, 9, None, 1), (10, 10, "", 0)]]
+    for i, part in enumerate(parts):
+        df = spark.createDataFrame(part, schema)
+        df.write.parquet(f"{scratch}/in/p{i}")
+        query = jobs.running_sum_stage(stream_table(spark, f"{scratch}/in", df.schema), f"{scratch}/out", f"{scratch}/ck")
+        jobs.finish(query)
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    got = jobs.read_batches(spark, f"{scratch}/out").orderBy("arrival_seq").collect()
+    assert [tuple(r) for r in got] == [(1, 1, "a", 0), (2, 2, None, 4), (3, 3, "a", 5), (4, 4, "b", -7), (5, 5, "b", 0), (6, 6, None, 4),
+                                       (7, 7, "b", 7), (8, 8, "a", 10), (9, 9, None, 5), (10, 10, "", 0)]
+
+
 @pytest.mark.parametrize("size,slide,want", [
     (3, 3, {("a", 3): 6, ("a", 6): 15}),
     (3, 2, {("a", 2): 3, ("a", 4): 9, ("a", 6): 15, ("b", 2): 30}),
