@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.session import materialize
+
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
@@ -71,9 +73,10 @@ def distinct_records(df: DataFrame) -> DataFrame:
 def start_offsets(log: DataFrame, starting: dt.datetime) -> DataFrame:
     """For each partition of a captured log, the smallest offset (``first``) of a record stamped ``starting`` or later.
 
-    Partitions without such a record have no row.
+    Partitions without such a record have no row. The offsets are worked out once and stored, since a stream that starts
+    from them (see :func:`from_offsets`) reads them again for each micro-batch.
     """
-    return log.where(F.col("timestamp") >= F.lit(starting)).groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+    return materialize(log.where(F.col("timestamp") >= F.lit(starting)).groupBy("topic", "partition").agg(F.min("offset").alias("first")), "starts")
 
 
 def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:

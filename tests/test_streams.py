@@ -406,6 +406,19 @@ def test_message_windows_survive_cuts_and_repeated_batches(spark, scratch):
     assert len(reports()) == len(want)
 
 
+def test_start_offsets_read_the_log_once(spark, scratch):
+    """Streams join the offsets in every micro-batch, which must not read the log again. Copies and missing starts change nothing."""
+    from keyflow.sources.topic import from_offsets, start_offsets
+    base = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    rows = [("t", p, o, base + dt.timedelta(seconds=s)) for p, o, s in [(0, 0, 1), (0, 1, 9), (0, 1, 9), (0, 2, 3), (1, 0, 2)]]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp").write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    starts = start_offsets(log, base + dt.timedelta(seconds=5))
+    assert not set(starts.inputFiles()) & set(log.inputFiles())
+    assert sorted((r.partition, r.offset) for r in from_offsets(log, starts).collect()) == [(0, 1), (0, 1), (0, 2)]
+    assert from_offsets(log, start_offsets(log, base + dt.timedelta(seconds=10))).count() == 0
+
+
 def test_start_at_a_time(spark):
     """Each partition starts at its first record of that time or later and then takes older stamps too."""
     from keyflow.sources.topic import from_offsets, parse_start, start_offsets, start_options
