@@ -9,13 +9,15 @@ from keyflow.session import materialize
 
 
 def number_by_range(rows: DataFrame, keys: list[str], order: list[str], pos: str = "pos", size: str = "size",
-                    earlier: DataFrame | None = None) -> DataFrame:
+                    earlier: DataFrame | None = None, sizes: bool = False) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Add each row's place ``pos`` (from 0) among the rows of its ``keys`` along ``order``, and their number ``size``.
 
     Ranges of the whole order go to different tasks, so a key with most of the rows is spread over many. Each task
     numbers its own rows, and the counts of the ranges before are added. ``order`` must tell all rows of a key apart.
 
     ``earlier`` has ``keys`` and ``total``, the number of rows that a key had before these; places then go on from there.
+
+    With ``sizes``, also returns a table of ``keys`` and ``size``, for which the rows are not read again.
     """
     cut = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = materialize(cut.withColumn("_kf_part", F.spark_partition_id()).withColumn("_kf_row", F.monotonically_increasing_id()), "ordered")
@@ -28,5 +30,8 @@ def number_by_range(rows: DataFrame, keys: list[str], order: list[str], pos: str
         known = earlier.select(F.struct(F.lit(0), *keys).alias("_kf_known"), "total")
         ranges = (ranges.join(known, ranges["_kf_key"].eqNullSafe(known["_kf_known"]), "left")
                   .withColumn("_kf_shift", F.col("_kf_shift") + F.coalesce("total", F.lit(0))).drop("_kf_known", "total"))
+    # Stored, so that Spark knows how small they are before it would shuffle the rows for the join.
+    ranges = materialize(ranges, "ranges")
     same = keyed["_kf_key"].eqNullSafe(ranges["_kf_key"]) & (keyed["_kf_part"] == ranges["_kf_range"])
-    return keyed.join(ranges, same).select(*rows.columns, (F.col("_kf_row") + F.col("_kf_shift")).alias(pos), size)
+    numbered = keyed.join(ranges, same).select(*rows.columns, (F.col("_kf_row") + F.col("_kf_shift")).alias(pos), size)
+    return (numbered, ranges.select(*[F.col("_kf_key")[k].alias(k) for k in keys], size).distinct()) if sizes else numbered

@@ -40,11 +40,10 @@ def list_contents(snapshot: DataFrame, pushes: DataFrame, order: list[str]) -> D
     ``order`` must tell all pushes to a list apart. Pushes are numbered in ranges of the order, so a long list is no
     task's alone.
     """
-    new = number_by_range(pushes.select("list_key", "value", *order), ["list_key"], order)
-    pushed = new.groupBy("list_key").agg(F.count(F.lit(1)).alias("pushed"))
+    new, pushed = number_by_range(pushes.select("list_key", "value", *order), ["list_key"], order, sizes=True)
     old = snapshot.select("list_key", "position", "value").distinct().join(pushed, "list_key", "left")
     return new.select("list_key", (F.col("size") - 1 - F.col("pos")).alias("position"), "value").unionByName(
-        old.select("list_key", (F.col("position") + F.coalesce("pushed", F.lit(0))).alias("position"), "value"))
+        old.select("list_key", (F.col("position") + F.coalesce("size", F.lit(0))).alias("position"), "value"))
 
 
 @dataclass(frozen=True)

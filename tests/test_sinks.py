@@ -97,6 +97,18 @@ def test_list_contents(spark):
                    ("l_words", 3, "x"), ("l_words", 4, "old0"), ("l_words", 5, "old1")]
 
 
+def test_list_contents_reads_pushes_once(spark):
+    """Once put in order, pushed values are read only for their places, and they stay where they are. Lists may lack a name or pushes."""
+    snapshot = spark.createDataFrame([("l", 0, "old"), (None, 0, "x"), ("m", 3, "y")], "list_key string, position long, value string")
+    pushes = spark.createDataFrame([("l", 0, "a"), ("l", 1, None), (None, 2, "b"), ("n", 3, "c")], "list_key string, offset long, value string")
+    lists = list_contents(snapshot, pushes, ["offset"])
+    plan = lists._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([line for line in plan if "FileScan" in line and "_kf_part#" in line]) == 1
+    assert not [line for line in plan if "Exchange hashpartitioning" in line and "_kf_part#" in line]
+    got = {(r.list_key, r.position, r.value) for r in lists.collect()}
+    assert got == {("l", 0, None), ("l", 1, "a"), ("l", 2, "old"), (None, 0, "b"), (None, 0, "x"), ("m", 3, "y"), ("n", 0, "c")}
+
+
 class FileListClient:
     """A stand-in list store kept in a local JSON file, for the test only."""
 
